@@ -10,8 +10,12 @@ in :mod:`audiolake.operators`, :mod:`audiolake.plans` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from audiolake.operators import admission, catalog, usage
+from audiolake.functions import columns
+from audiolake.operators import admission, audio, catalog, indexing, metadata, usage
+from audiolake.plans import ingest
+from audiolake.session import scratch_path
 from audiolake.sources import requests, storage
 from audiolake.sources.tables import read_table
 
@@ -136,3 +140,106 @@ def check_quota(spark: SparkSession, root: str, quota_bytes: int | None = None)
 
 def resolve_removals(spark: SparkSession, root: str) -> DataFrame:
     return admission.resolve_removals(_removes(spark, root), _t(spark, root, "manifest_entries"))
+
+
+# Clips and audio --------------------------------------------------------------
+
+def _clips(spark: SparkSession, root: str) -> DataFrame:
+    return _t(spark, root, "clips")
+
+
+def index_rows(spark: SparkSession, root: str) -> DataFrame:
+    return indexing.index_rows(_clips(spark, root))
+
+
+def _indexed(spark: SparkSession, root: str) -> DataFrame:
+    return audio.indexed_clips(_clips(spark, root))
+
+
+def classify_audio(spark: SparkSession, root: str) -> DataFrame:
+    return _indexed(spark, root).select("storage_name", "row_idx", "kind")
+
+
+def path_stem(spark: SparkSession, root: str) -> DataFrame:
+    return (_clips(spark, root).select(F.col("audio_filename").alias("value")).distinct()
+            .withColumn("stem", columns.path_stem(F.col("value"))))
+
+
+def _names(spark: SparkSession, root: str) -> DataFrame:
+    clips = _clips(spark, root)
+    return audio.name_audio(audio.naming_inputs(clips, indexing.index_rows(clips)))
+
+
+def name_audio(spark: SparkSession, root: str) -> DataFrame:
+    return _names(spark, root).select("storage_name", "row_idx", "stem", "file_path")
+
+
+def filename_collisions(spark: SparkSession, root: str) -> DataFrame:
+    return audio.filename_collisions(_names(spark, root))
+
+
+def resolve_audio_paths(spark: SparkSession, root: str) -> DataFrame:
+    clips = _clips(spark, root)
+    inputs = audio.naming_inputs(clips, indexing.index_rows(clips))
+    return audio.resolve_audio_paths(inputs, _t(spark, root, "source_audio"))
+
+
+def decode_audio(spark: SparkSession, root: str) -> DataFrame:
+    clips = _clips(spark, root)
+    files = audio.audio_files(clips, indexing.index_rows(clips), _t(spark, root, "source_audio"))
+    return audio.decode_audio(files)
+
+
+def downmix_mono(spark: SparkSession, root: str) -> DataFrame:
+    return audio.downmix_mono(_indexed(spark, root))
+
+
+def quantize_pcm16(spark: SparkSession, root: str) -> DataFrame:
+    return audio.quantize_pcm16(_indexed(spark, root))
+
+
+def pack_wav(spark: SparkSession, root: str) -> DataFrame:
+    return audio.pack_wav(_indexed(spark, root))
+
+
+def sanitize_metadata(spark: SparkSession, root: str) -> DataFrame:
+    return metadata.sanitize_metadata(_indexed(spark, root))
+
+
+def _ingested(spark: SparkSession, root: str, codec: str = "auto") -> DataFrame:
+    """Run the ingest into a fresh folder under the checkpoint root; read its result back."""
+    out = scratch_path(spark, "ingest")
+    paths = ingest.write_ingest(spark, _clips(spark, root), _t(spark, root, "source_audio"),
+                                out, codec=codec)
+    return spark.read.parquet(paths["audio"])
+
+
+def ingest_dataset(spark: SparkSession, root: str) -> DataFrame:
+    return _ingested(spark, root).select(*ingest.RESULT_COLUMNS)
+
+
+def transcode_audio(spark: SparkSession, root: str) -> DataFrame:
+    return (_ingested(spark, root).filter(F.col("status") == "converted")
+            .select("storage_name", "row_idx", "codec", "sample_rate", "sample_count",
+                    F.octet_length("audio_bytes").cast("bigint").alias("size_bytes"),
+                    "audio_path"))
+
+
+def ingest_stats(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_stats(_ingested(spark, root))
+
+
+def empty_extractions(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.empty_extractions(ingest.ingest_stats(_ingested(spark, root)))
+
+
+def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.quarantine_rows(_ingested(spark, root))
+
+
+def externalize_audio(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.externalize_audio(_ingested(spark, root))
+
+
+def progress_checkpoints(spark: SparkSession, root: str, interval: int = 100) -> DataFrame:
+    return ingest.progress_checkpoints(_ingested(spark, root), interval)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,9 +45,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "No checkpoint folder: set spark.checkpoint.dir to a folder that every "
-            "executor can reach")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "No checkpoint folder: set spark.checkpoint.dir to a folder that every "
+                "executor can reach")
+        # A single-machine session has no shared storage to point at; its own
+        # scratch folder is reachable by every task.
+        configured = tempfile.mkdtemp(prefix="audiolake-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
