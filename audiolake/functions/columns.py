@@ -85,9 +85,14 @@ def format_eta(seconds: Column) -> Column:
         F.concat(hours.cast("string"), F.lit("h "), minutes.cast("string"), F.lit("m")))
 
 
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since the epoch; zone-less times are read as UTC (the session zone)."""
+    return F.unix_micros(ts.cast("timestamp"))
+
+
 def seconds_between(later: Column, earlier: Column) -> Column:
     """Difference of two timestamps in (fractional) seconds."""
-    return (F.unix_micros(later) - F.unix_micros(earlier)).cast("double") / F.lit(1e6)
+    return (epoch_micros(later) - epoch_micros(earlier)).cast("double") / F.lit(1e6)
 
 
 def subset_names(card_data: Column) -> Column:

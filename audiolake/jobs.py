@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiolake.functions import columns
-from audiolake.operators import admission, audio, catalog, indexing, metadata, usage
+from audiolake.operators import (admission, audio, audit_reports, catalog, indexing, metadata,
+                                 progress, usage)
 from audiolake.plans import ingest
 from audiolake.session import scratch_path
-from audiolake.sources import requests, storage
+from audiolake.sources import audit_log, requests, storage
 from audiolake.sources.tables import read_table
 
 # Extra bytes allowed above current usage in the quota checks of these jobs.
@@ -243,3 +244,75 @@ def externalize_audio(spark: SparkSession, root: str) -> DataFrame:
 
 def progress_checkpoints(spark: SparkSession, root: str, interval: int = 100) -> DataFrame:
     return ingest.progress_checkpoints(_ingested(spark, root), interval)
+
+
+# Progress events ---------------------------------------------------------------
+
+# Notice interval of the throttle jobs, in rows.
+NOTICE_INTERVAL = 1_000
+
+
+def _events(spark: SparkSession, root: str) -> DataFrame:
+    return progress.distinct_events(_t(spark, root, "progress_events"))
+
+
+def progress_eta(spark: SparkSession, root: str) -> DataFrame:
+    return progress.progress_eta(_events(spark, root))
+
+
+def upsert_progress_records(spark: SparkSession, root: str) -> DataFrame:
+    return progress.upsert_progress_records(_events(spark, root)).drop("event_id")
+
+
+def latest_progress(spark: SparkSession, root: str) -> DataFrame:
+    return progress.latest_progress(_events(spark, root))
+
+
+def run_summary(spark: SparkSession, root: str) -> DataFrame:
+    return progress.run_summary(_events(spark, root))
+
+
+def stalled_runs(spark: SparkSession, root: str) -> DataFrame:
+    return progress.stalled_runs(_events(spark, root))
+
+
+def event_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return progress.event_lag_quantiles(_events(spark, root))
+
+
+def throttle_by_count(spark: SparkSession, root: str) -> DataFrame:
+    return progress.throttle_by_count(_events(spark, root), NOTICE_INTERVAL)
+
+
+def throttle_by_milestone(spark: SparkSession, root: str) -> DataFrame:
+    return progress.throttle_by_milestone(_events(spark, root), NOTICE_INTERVAL)
+
+
+# Audit log -----------------------------------------------------------------------
+
+def _audit(spark: SparkSession, root: str) -> DataFrame:
+    return audit_log.read_audit_log(_t(spark, root, "audit_lines"))
+
+
+def read_audit_log(spark: SparkSession, root: str) -> DataFrame:
+    return audit_log.read_audit_log(_t(spark, root, "audit_lines"), extra_strings=False)
+
+
+def audit_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return audit_log.audit_quarantine(_t(spark, root, "audit_lines"))
+
+
+def audit_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    return audit_reports.audit_daily_counts(_audit(spark, root))
+
+
+def failure_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return audit_reports.failure_breakdown(_audit(spark, root))
+
+
+def dataset_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    return audit_reports.dataset_lifecycle(_audit(spark, root))
+
+
+def storage_change_timeline(spark: SparkSession, root: str) -> DataFrame:
+    return audit_reports.storage_change_timeline(_audit(spark, root))

@@ -65,3 +65,34 @@ SELECT storage_name, source_file, file_row,
          AS row_idx
 FROM (SELECT DISTINCT storage_name, source_file, file_row FROM clips)
 """
+
+
+def prefix_sum(df: DataFrame, group: str | None, order: list[str], value: str, out: str,
+               partitions: int | None = None) -> DataFrame:
+    """Running sum of ``value`` within ``group`` by ``order`` (which must be unique).
+
+    Rows are range-partitioned on the ordering and checkpointed; each
+    partition's block of a group is summed locally, block totals give each
+    block its starting offset, and a window over the block adds the rest.
+    No group is ever held by a single task.
+    """
+    spark = df.sparkSession
+    n = partitions or shuffle_partitions(spark)
+    grouped = group is not None
+    g = group if grouped else "_all"
+    if not grouped:
+        df = df.withColumn(g, F.lit(0))
+    cols = [g, *order]
+    ranged = materialize(df.repartitionByRange(n, *cols)
+                         .withColumn("_part", F.spark_partition_id()))
+    totals = ranged.groupBy("_part", g).agg(F.sum(value).alias("_block"))
+    before = Window.partitionBy(g).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", g, F.coalesce(F.sum("_block").over(before), F.lit(0))
+                            .alias("_offset"))
+    inside = Window.partitionBy("_part", g).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    summed = (ranged.withColumn("_local", F.sum(value).over(inside))
+              .join(offsets, ["_part", g])
+              .withColumn(out, F.col("_offset") + F.col("_local"))
+              .drop("_part", "_local", "_offset"))
+    return summed if grouped else summed.drop(g)
