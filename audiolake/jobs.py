@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiolake.functions import columns
-from audiolake.operators import (admission, audio, audit_reports, catalog, indexing, metadata,
-                                 progress, usage)
-from audiolake.plans import ingest
+from audiolake.operators import (admission, audio, audit_reports, catalog, clip_reports,
+                                 indexing, manifest, metadata, progress, usage)
+from audiolake.plans import ingest, sync
 from audiolake.session import scratch_path
 from audiolake.sources import audit_log, requests, storage
 from audiolake.sources.tables import read_table
@@ -316,3 +316,101 @@ def dataset_lifecycle(spark: SparkSession, root: str) -> DataFrame:
 
 def storage_change_timeline(spark: SparkSession, root: str) -> DataFrame:
     return audit_reports.storage_change_timeline(_audit(spark, root))
+
+
+# Clip reports ------------------------------------------------------------------
+
+def check_audio_column(spark: SparkSession, root: str, audio_column: str = "audio") -> DataFrame:
+    clips = _clips(spark, root)
+    audio.check_audio_column(clips, audio_column)
+    return clip_reports.check_audio_rows(clips.withColumnRenamed(audio_column, "audio"))
+
+
+def capped_count(spark: SparkSession, root: str) -> DataFrame:
+    return clip_reports.capped_count(_clips(spark, root))
+
+
+def clip_durations(spark: SparkSession, root: str) -> DataFrame:
+    return clip_reports.clip_durations(_clips(spark, root))
+
+
+def duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return clip_reports.duration_quantiles(_clips(spark, root))
+
+
+def audio_kind_mix(spark: SparkSession, root: str) -> DataFrame:
+    return clip_reports.audio_kind_mix(_clips(spark, root))
+
+
+def duplicate_audio(spark: SparkSession, root: str) -> DataFrame:
+    clips = _clips(spark, root)
+    return clip_reports.duplicate_audio(clips, indexing.index_rows(clips))
+
+
+def speaker_counts_approx(spark: SparkSession, root: str) -> DataFrame:
+    return clip_reports.speaker_counts_approx(_clips(spark, root))
+
+
+def metadata_locale_mix(spark: SparkSession, root: str) -> DataFrame:
+    return clip_reports.metadata_locale_mix(_clips(spark, root))
+
+
+# Manifest and batch sync ---------------------------------------------------------
+
+def history_churn(spark: SparkSession, root: str) -> DataFrame:
+    return manifest.history_churn(_t(spark, root, "manifest_history"))
+
+
+def rebuild_manifest(spark: SparkSession, root: str) -> DataFrame:
+    return manifest.rebuild_manifest(_t(spark, root, "manifest_history"))
+
+
+def _add_decisions(spark: SparkSession, root: str) -> DataFrame:
+    return sync.add_decisions(
+        requests.scan_requests(_t(spark, root, "request_files")),
+        _t(spark, root, "source_datasets"), _t(spark, root, "source_files"),
+        _t(spark, root, "manifest_entries"), _t(spark, root, "stored_files"),
+        quota_from_usage(spark, root))
+
+
+def _remove_decisions(spark: SparkSession, root: str) -> DataFrame:
+    return sync.remove_decisions(requests.scan_requests(_t(spark, root, "request_files")),
+                                 _t(spark, root, "manifest_entries"),
+                                 _t(spark, root, "stored_files"))
+
+
+def sync_adds(spark: SparkSession, root: str) -> DataFrame:
+    return sync.sync_adds(_add_decisions(spark, root))
+
+
+def sync_removes(spark: SparkSession, root: str) -> DataFrame:
+    return sync.sync_removes(_remove_decisions(spark, root))
+
+
+def purge_removed(spark: SparkSession, root: str) -> DataFrame:
+    removed = _remove_decisions(spark, root).filter(F.col("status") == "removed")
+    return sync.purge_list(_t(spark, root, "stored_files"), removed)
+
+
+def space_freed(spark: SparkSession, root: str) -> DataFrame:
+    removed = _remove_decisions(spark, root).filter(F.col("status") == "removed")
+    return usage.space_freed(_t(spark, root, "stored_files"), removed)
+
+
+def append_audit(spark: SparkSession, root: str) -> DataFrame:
+    return sync.audit_events(_add_decisions(spark, root), _remove_decisions(spark, root))
+
+
+def _applied(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    return sync.apply_requests(requests.scan_requests(_t(spark, root, "request_files")),
+                               _t(spark, root, "source_datasets"),
+                               _t(spark, root, "manifest_entries"),
+                               _t(spark, root, "stored_files"))
+
+
+def apply_requests(spark: SparkSession, root: str) -> DataFrame:
+    return _applied(spark, root)[0]
+
+
+def commit_manifest(spark: SparkSession, root: str) -> DataFrame:
+    return _applied(spark, root)[1]
