@@ -251,7 +251,7 @@ PATH_STEM_SQL = """
 WITH v AS (SELECT DISTINCT audio_filename AS value FROM clips),
 p AS (
   SELECT value,
-         list_filter(string_split(value, '/'), x -> x <> '' AND x <> '.') AS parts
+         list_filter(string_split(value, '/'), lambda x: x <> '' AND x <> '.') AS parts
   FROM v
 )
 SELECT value,

@@ -84,9 +84,9 @@ p AS (
 )
 SELECT hf_id, revision,
        COALESCE(list_filter(
-         list_transform(items, x -> CASE WHEN json_type(x) = 'OBJECT'
+         list_transform(items, lambda x: CASE WHEN json_type(x) = 'OBJECT'
                                          THEN json_extract_string(x, '$.config_name') END),
-         n -> n IS NOT NULL AND n <> ''), []::VARCHAR[]) AS subsets
+         lambda n: n IS NOT NULL AND n <> ''), []::VARCHAR[]) AS subsets
 FROM p
 """
 

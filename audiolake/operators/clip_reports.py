@@ -127,7 +127,7 @@ CLIP_DURATIONS_SQL = f"""
 WITH c AS {_DISTINCT_CLIPS},
 d AS (
   SELECT storage_name,
-         COALESCE(list_min(list_transform(audio.samples, ch -> len(ch))), 0)::DOUBLE
+         COALESCE(list_min(list_transform(audio.samples, lambda ch: len(ch))), 0)::DOUBLE
            / audio.sampling_rate AS seconds
   FROM c
   WHERE audio IS NOT NULL AND audio.samples IS NOT NULL AND audio.sampling_rate > 0
@@ -182,10 +182,11 @@ WITH c AS (
          row_number() OVER (PARTITION BY storage_name ORDER BY source_file, file_row) - 1 AS row_idx
   FROM {_DISTINCT_CLIPS}
 ), g AS (
-  SELECT b, MIN((storage_name, row_idx)) AS f, COUNT(*)::BIGINT AS copies,
-         COUNT(DISTINCT storage_name)::BIGINT AS datasets, octet_length(b)::BIGINT AS size_bytes
+  SELECT b, arg_min(storage_name, (storage_name, row_idx)) AS first_storage_name,
+         arg_min(row_idx, (storage_name, row_idx))::BIGINT AS first_row_idx,
+         COUNT(*)::BIGINT AS copies, COUNT(DISTINCT storage_name)::BIGINT AS datasets,
+         octet_length(b)::BIGINT AS size_bytes
   FROM c WHERE b IS NOT NULL GROUP BY b HAVING COUNT(*) >= 2
 )
-SELECT f[1] AS first_storage_name, f[2]::BIGINT AS first_row_idx, size_bytes, copies, datasets
-FROM g
+SELECT first_storage_name, first_row_idx, size_bytes, copies, datasets FROM g
 """
