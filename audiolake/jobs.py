@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from audiolake.functions import columns
 from audiolake.operators import (admission, audio, audit_reports, catalog, clip_reports,
                                  indexing, manifest, metadata, progress, usage)
-from audiolake.plans import ingest, sync
+from audiolake.plans import export, ingest, sync
 from audiolake.session import scratch_path
 from audiolake.sources import audit_log, requests, storage
 from audiolake.sources.tables import read_table
@@ -414,3 +414,14 @@ def apply_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def commit_manifest(spark: SparkSession, root: str) -> DataFrame:
     return _applied(spark, root)[1]
+
+
+def export_clip_files(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest, then export the file-per-row layout; returns the written files."""
+    out = scratch_path(spark, "export")
+    paths = ingest.write_ingest(spark, _clips(spark, root), _t(spark, root, "source_audio"),
+                                f"{out}/ingest")
+    listing = export.export_clip_files(spark.read.parquet(paths["audio"]),
+                                       spark.read.json(paths["metadata"]), f"{out}/files")
+    listing.write.parquet(f"{out}/listing")
+    return spark.read.parquet(f"{out}/listing")
