@@ -60,20 +60,18 @@ def sanitize_metadata(clips_indexed: DataFrame) -> DataFrame:
                                 binary_text(F.col("meta_blob")).alias("meta_text"))
 
 
-def metadata_records(clips: DataFrame, labels: DataFrame, result: DataFrame) -> DataFrame:
+def metadata_records(clips: DataFrame, result: DataFrame) -> DataFrame:
     """One JSON record per kept row: every source column, audio replaced by its path.
 
-    ``labels`` maps clip keys to ``row_idx``; ``result`` holds ``status`` and
-    ``audio_path`` by ``(storage_name, row_idx)``. The audio payload column is
-    not read here.
+    ``result`` holds the clip keys with ``row_idx``, ``status`` and
+    ``audio_path``. The audio payload column of ``clips`` is not read here.
     """
     others = [f for f in clips.schema.fields if f.name not in ("audio", "storage_name")]
     rows = clips.select("storage_name", *[json_safe(F.col(f.name), f.dataType).alias(f.name)
                                           for f in others]).dropDuplicates(CLIP_KEYS)
-    kept = result.filter(F.col("status") != "rejected").select("storage_name", "row_idx",
+    kept = result.filter(F.col("status") != "rejected").select(*CLIP_KEYS, "row_idx",
                                                                "audio_path")
-    joined = rows.join(labels, CLIP_KEYS).join(kept, ["storage_name", "row_idx"])
+    joined = rows.join(kept, CLIP_KEYS)
     record = F.struct(F.col("audio_path").alias("audio"), *[F.col(f.name) for f in others])
     return joined.select("storage_name", "row_idx",
                          F.to_json(record, {"ignoreNullFields": "false"}).alias("json"))
-

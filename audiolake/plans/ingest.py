@@ -2,16 +2,18 @@
 
 Plan, per the cost of each step at scale:
 
-1. Row indices and output names are computed on a narrow projection (keys,
-   kind and name columns only); audio payloads are not read for them.
-2. Payloads are decoded, mixed down and encoded where they are read, in one
-   Arrow pass per partition, before any shuffle. Only path-referenced clips
-   join ``source_audio`` to fetch their file.
-3. The encoded output (much smaller than the decoded input) shuffles once by
-   row key to meet its index and name; copies of a row collapse there.
-4. The result is written once, partitioned by dataset; statistics, rejects
-   and metadata records are derived from that table, so nothing is
-   transcoded twice.
+1. The audio payload is read once. One Arrow pass per input partition
+   (``mapInArrow``) decodes, mixes down and encodes float samples and embedded
+   files where they lie, before any shuffle, and carries the few naming
+   columns along. Its output, much smaller than the decoded input, is staged
+   once to storage, which also cuts the lineage for the steps below.
+2. Clips that reference a file are converted from the staged rows joined to
+   ``source_audio`` by exact path; only those rows and files take part.
+3. Row indices and output names come from the staged table's narrow columns
+   (keys, kind, names), so no step after the first reads audio again.
+4. The encoded output shuffles once by row key to meet its index and name;
+   copies of a row collapse there. The result is written once, partitioned by
+   dataset; statistics, rejects and metadata records are derived from it.
 """
 
 from __future__ import annotations
@@ -24,10 +26,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from audiolake.functions import codec as codecs
-from audiolake.operators.audio import (audio_kind, check_audio_column, name_audio,
-                                       naming_inputs)
+from audiolake.operators.audio import audio_kind, check_audio_column, name_audio
 from audiolake.operators.indexing import CLIP_KEYS, index_rows
 from audiolake.operators.metadata import metadata_records
+from audiolake.session import scratch_path
 
 CONVERTED_SCHEMA = (
     "storage_name string, source_file string, file_row int, kind string, status string, "
@@ -51,6 +53,7 @@ def _channels(samples: pa.Array, i: int) -> list[np.ndarray] | None:
 
 
 def _converter(codec: str):
+    """Arrow-batch converter; path clips without their file yet come out ``pending``."""
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = batch.num_rows
@@ -77,7 +80,7 @@ def _converter(codec: str):
                     except codecs.DecodeError as exc:
                         st, r, e = "rejected", None, str(exc)
                 elif kind == "path":
-                    st = "missing"
+                    st = "pending" if found[i] is None else "missing"
                 status.append(st)
                 rate.append(r)
                 count.append(c)
@@ -89,50 +92,101 @@ def _converter(codec: str):
                  pa.array(rate, pa.int32()), pa.array(count, pa.int64()),
                  pa.array([codec if b is not None else None for b in payload], pa.string()),
                  pa.array(payload, pa.binary()), batch.column("source_path"),
-                 pa.array(error, pa.string())],
-                names=["storage_name", "source_file", "file_row", "kind", "status", "sample_rate",
-                       "sample_count", "codec", "audio_bytes", "source_path", "error"])
+                 pa.array(error, pa.string()), batch.column("audio_filename"),
+                 batch.column("name_filename"), batch.column("name_path")],
+                names=STAGED_COLUMNS)
     return convert
 
 
-def convert_clips(clips: DataFrame, source_audio: DataFrame, codec: str = "auto") -> DataFrame:
-    """Decode, mix down and encode every clip row where it is read (copies included)."""
-    codec = codecs.resolve_codec(codec)
-    kind = audio_kind(F.col("audio"))
-    base = clips.select(*CLIP_KEYS, kind.alias("kind"),
+STAGED_COLUMNS = ["storage_name", "source_file", "file_row", "kind", "status", "sample_rate",
+                  "sample_count", "codec", "audio_bytes", "source_path", "error",
+                  "audio_filename", "name_filename", "name_path"]
+STAGED_SCHEMA = (CONVERTED_SCHEMA + ", audio_filename string, name_filename string, "
+                 "name_path string")
+_CONVERT_INPUT = [*CLIP_KEYS, "kind", "samples", "sampling_rate", "data", "found", "source_path",
+                  "audio_filename", "name_filename", "name_path"]
+
+
+def _clip_inputs(clips: DataFrame) -> DataFrame:
+    """The columns the converter reads, for every clip row (copies included)."""
+    return clips.select(*CLIP_KEYS, audio_kind(F.col("audio")).alias("kind"),
                         F.col("audio.samples").alias("samples"),
                         F.col("audio.sampling_rate").alias("sampling_rate"),
-                        F.col("audio.bytes").alias("data"), F.col("audio.path").alias("_path"))
-    direct = (base.filter(kind != "path").drop("_path")
-              .withColumn("found", F.lit(None).cast("boolean"))
-              .withColumn("source_path", F.lit(None).cast("string")))
-    files = source_audio.select(F.col("path").alias("_path"), F.col("content").alias("data"))
-    referenced = (base.filter(kind == "path").drop("data")
-                  .join(files, "_path", "left")
-                  .withColumn("found", F.col("data").isNotNull())
-                  .withColumn("source_path", F.when(~F.col("found"), F.col("_path")))
-                  .drop("_path"))
-    cols = [*CLIP_KEYS, "kind", "samples", "sampling_rate", "data", "found", "source_path"]
-    return (direct.select(*cols).unionByName(referenced.select(*cols))
-            .mapInArrow(_converter(codec), CONVERTED_SCHEMA))
-
-
-def row_labels(clips: DataFrame, index: DataFrame | None = None) -> DataFrame:
+                        F.col("audio.bytes").alias("data"),
+                        F.lit(None).cast("boolean").alias("found"),
+                        F.lit(None).cast("string").alias("source_path"),
+                        "audio_filename", F.col("audio.filename").alias("name_filename"),
+                        F.col("audio.path").alias("name_path"))
+
+
+def stage_clips(clips: DataFrame, codec: str = "auto") -> DataFrame:
+    """One pass over the payload: convert what the row itself holds.
+
+    Float samples and embedded files are converted here; clips that reference a
+    file come out ``pending``. The naming columns ride along, so nothing later
+    has to read the audio column again.
+    """
+    codec = codecs.resolve_codec(codec)
+    return _clip_inputs(clips).mapInArrow(_converter(codec), STAGED_SCHEMA)
+
+
+def convert_referenced(staged: DataFrame, source_audio: DataFrame, codec: str = "auto") -> DataFrame:
+    """Convert the ``pending`` clips with their file from ``source_audio`` (exact path)."""
+    codec = codecs.resolve_codec(codec)
+    files = source_audio.select(F.col("path").alias("name_path"), F.col("content").alias("data"))
+    pending = (staged.filter(F.col("status") == "pending")
+               .select(*CLIP_KEYS, "kind", "audio_filename", "name_filename", "name_path")
+               .join(files, "name_path", "left")
+               .select(*CLIP_KEYS, "kind", F.lit(None).cast("array<array<float>>").alias("samples"),
+                       F.lit(None).cast("int").alias("sampling_rate"), "data",
+                       F.col("data").isNotNull().alias("found"),
+                       F.when(F.col("data").isNull(), F.col("name_path")).alias("source_path"),
+                       "audio_filename", "name_filename", "name_path"))
+    return pending.mapInArrow(_converter(codec), STAGED_SCHEMA)
+
+
+def convert_clips(clips: DataFrame, source_audio: DataFrame, codec: str = "auto") -> DataFrame:
+    """Lazy conversion of every clip row, for callers that hold a bounded batch.
+
+    The staged form reads the payload twice here (once for the pending rows),
+    which is fine for a persisted micro-batch; the batch ingest stages to
+    storage instead.
+    """
+    staged = stage_clips(clips, codec)
+    direct = staged.filter(F.col("status") != "pending")
+    return direct.unionByName(convert_referenced(staged, source_audio, codec))
+
+
+def labels_from_staged(staged: DataFrame) -> DataFrame:
     """Every distinct clip's ``row_idx`` and, for clips with audio, its output file."""
-    index = index if index is not None else index_rows(clips)
-    inputs = naming_inputs(clips, index)
-    names = name_audio(inputs).select(*CLIP_KEYS, "stem", "file_path")
-    return inputs.select(*CLIP_KEYS, "row_idx").join(names, CLIP_KEYS, "left")
+    inputs = (staged.select(*CLIP_KEYS, "kind", "audio_filename",
+                            F.col("name_filename").alias("_filename"),
+                            F.col("name_path").alias("_path"))
+              .dropDuplicates(CLIP_KEYS))
+    index = index_rows(inputs)
+    named_inputs = inputs.join(index, CLIP_KEYS)
+    names = name_audio(named_inputs).select(*CLIP_KEYS, "stem", "file_path")
+    return named_inputs.select(*CLIP_KEYS, "row_idx").join(names, CLIP_KEYS, "left")
 
 
 def ingest_frame(clips: DataFrame, source_audio: DataFrame, codec: str = "auto",
-                 audio_column: str = "audio") -> DataFrame:
-    """The full ingest result with encoded audio, one row per distinct clip (lazy)."""
+                 audio_column: str = "audio", stage_dir: str | None = None) -> DataFrame:
+    """The full ingest result with encoded audio, one row per distinct clip.
+
+    The payload pass is written once to ``stage_dir`` (a fresh folder under
+    the checkpoint root by default); everything after it reads that table.
+    """
     check_audio_column(clips, audio_column)
     if audio_column != "audio":
         clips = clips.withColumnRenamed(audio_column, "audio")
-    labels = row_labels(clips)
-    converted = convert_clips(clips, source_audio, codec)
+    spark = clips.sparkSession
+    stage_dir = stage_dir or scratch_path(spark, "ingest-stage")
+    stage_clips(clips, codec).write.mode("overwrite").parquet(stage_dir)
+    staged = spark.read.parquet(stage_dir)
+    labels = labels_from_staged(staged)
+    converted = (staged.filter(F.col("status") != "pending")
+                 .unionByName(convert_referenced(staged, source_audio, codec))
+                 .drop("audio_filename", "name_filename", "name_path"))
     joined = converted.join(labels, CLIP_KEYS).dropDuplicates(CLIP_KEYS)
     return joined.withColumn(
         "audio_path",
@@ -140,6 +194,12 @@ def ingest_frame(clips: DataFrame, source_audio: DataFrame, codec: str = "auto",
                F.concat(F.col("storage_name"), F.lit("/"), F.col("file_path"))))
 
 
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def write_ingest(spark: SparkSession, clips: DataFrame, source_audio: DataFrame, out_dir: str,
                  codec: str = "auto", audio_column: str = "audio") -> dict[str, str]:
     """Run the ingest and write its sinks under ``out_dir``; returns their paths.
@@ -148,14 +208,17 @@ def write_ingest(spark: SparkSession, clips: DataFrame, source_audio: DataFrame,
     bytes, partitioned by dataset. ``metadata``: one JSON record per kept row
     with the audio replaced by its path. ``rejects``: rows whose audio did not
     decode, with the reason. ``stats``: per-dataset counters. Each sink is
-    overwritten per dataset partition, so a rerun gives the same files.
+    overwritten per dataset partition, so a rerun gives the same files. The
+    staging folder this run creates is removed at the end.
     """
     out = out_dir.rstrip("/")
     paths = {k: f"{out}/{k}" for k in ("audio", "metadata", "rejects", "stats")}
-    result = ingest_frame(clips, source_audio, codec, audio_column)
-    (result.drop("source_file", "file_row", "file_path")
+    stage_dir = scratch_path(spark, "ingest-stage")
+    result = ingest_frame(clips, source_audio, codec, audio_column, stage_dir)
+    (result.drop("file_path")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("storage_name").parquet(paths["audio"]))
+    _remove_own_folder(spark, stage_dir)
     stored = spark.read.parquet(paths["audio"])
     narrow = stored.drop("audio_bytes")
     (narrow.filter(F.col("status") == "rejected")
@@ -164,8 +227,7 @@ def write_ingest(spark: SparkSession, clips: DataFrame, source_audio: DataFrame,
     ingest_stats(stored).write.mode("overwrite").parquet(paths["stats"])
     if audio_column != "audio":
         clips = clips.withColumnRenamed(audio_column, "audio")
-    labels = row_labels(clips).select(*CLIP_KEYS, "row_idx")
-    (metadata_records(clips, labels, narrow)
+    (metadata_records(clips, narrow)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("storage_name").json(paths["metadata"]))
     return paths

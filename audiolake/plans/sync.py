@@ -175,21 +175,21 @@ def _components(edges: DataFrame) -> DataFrame:
     Each vertex ends with the smallest vertex id of its component. Every round
     moves labels one hop and is checkpointed; rounds stop when nothing changes.
     """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"),
-                                                           F.col("a").alias("b")))
+    both = materialize(edges.select("a", "b")
+                       .unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+                       .distinct())
     labels = materialize(both.select(F.col("a").alias("v")).distinct()
                          .withColumn("label", F.col("v")))
     while True:
         proposed = (both.join(labels.withColumnRenamed("v", "b"), "b")
                     .groupBy(F.col("a").alias("v")).agg(F.min("label").alias("_p")))
-        updated = materialize(labels.join(proposed, "v", "left")
-                              .select("v", F.least("label", F.coalesce("_p", "label"))
-                                      .alias("label")))
-        changed = (updated.join(labels.withColumnRenamed("label", "_old"), "v")
-                   .filter(F.col("label") != F.col("_old")).limit(1).count())
-        labels = updated
-        if not changed:
-            return labels
+        new_label = F.least("label", F.coalesce("_p", "label"))
+        labels = materialize(labels.join(proposed, "v", "left")
+                             .select("v", new_label.alias("label"),
+                                     (new_label != F.col("label")).alias("_changed")))
+        if labels.filter("_changed").limit(1).count() == 0:
+            return labels.drop("_changed")
+        labels = labels.drop("_changed")
 
 
 FOLD_SCHEMA = ("record string, seq bigint, action string, storage_name string, status string, "

@@ -91,7 +91,8 @@ def process_batch(batch: DataFrame, batch_id: int, source_audio: DataFrame, out_
         .otherwise(F.concat(F.lit("audio/"), F.col("row_idx").cast("string"), F.lit("/"),
                             F.col("name"))))
 
-    converted = convert_clips(numbered.drop("row_idx"), source_audio, codec)
+    converted = convert_clips(numbered.drop("row_idx"), source_audio, codec).drop(
+        "audio_filename", "name_filename", "name_path")
     result = (converted.join(named.select(*CLIP_KEYS, "row_idx", "name", "file_path"), CLIP_KEYS)
               .withColumn("audio_path",
                           F.when(F.col("status") == "converted",
