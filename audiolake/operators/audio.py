@@ -259,3 +259,60 @@ SELECT value,
             ELSE regexp_replace(COALESCE(parts[-1], ''), '(.)[.][^.]+$', '\\1') END AS stem
 FROM p
 """
+
+_STEM = """CASE WHEN {v} IS NULL THEN NULL ELSE regexp_replace(
+    COALESCE(list_filter(string_split({v}, '/'), lambda x: x <> '' AND x <> '.')[-1], ''),
+    '(.)[.][^.]+$', '\\1') END"""
+
+NAME_AUDIO_SQL = f"""
+WITH c AS (SELECT DISTINCT ON (storage_name, source_file, file_row) * FROM clips),
+i AS (
+  SELECT *,
+         (row_number() OVER (PARTITION BY storage_name ORDER BY source_file, file_row) - 1)::BIGINT
+           AS row_idx,
+         CASE WHEN audio IS NULL THEN 'other'
+              WHEN audio.samples IS NOT NULL THEN 'samples'
+              WHEN audio.bytes IS NOT NULL THEN 'embedded'
+              WHEN audio.path IS NOT NULL AND audio.path <> '' THEN 'path'
+              ELSE 'unknown' END AS kind
+  FROM c
+), s AS (
+  SELECT storage_name, row_idx,
+         CASE kind
+           WHEN 'samples' THEN COALESCE({_STEM.format(v="NULLIF(audio_filename, '')")},
+                                        row_idx::VARCHAR)
+           WHEN 'embedded' THEN COALESCE({_STEM.format(
+               v="COALESCE(NULLIF(audio_filename, ''), NULLIF(audio.filename, ''), "
+                 "NULLIF(audio.path, ''))")}, row_idx::VARCHAR)
+           ELSE {_STEM.format(v="audio.path")} END AS stem
+  FROM i WHERE kind IN ('samples', 'embedded', 'path')
+), n AS (
+  SELECT *, stem || '.mp3' AS name,
+         MIN(row_idx) OVER (PARTITION BY storage_name, stem || '.mp3') AS kept
+  FROM s
+)
+SELECT storage_name, row_idx, stem,
+       CASE WHEN row_idx = kept THEN 'audio/' || name
+            ELSE 'audio/' || row_idx::VARCHAR || '/' || name END AS file_path
+FROM n
+"""
+
+FILENAME_COLLISIONS_SQL = f"""
+SELECT storage_name, split_part(file_path, '/', -1) AS name, COUNT(*)::BIGINT AS rows,
+       MIN(row_idx)::BIGINT AS kept_row_idx
+FROM ({NAME_AUDIO_SQL}) GROUP BY ALL HAVING COUNT(*) >= 2
+"""
+
+RESOLVE_AUDIO_PATHS_SQL = f"""
+WITH c AS (SELECT DISTINCT ON (storage_name, source_file, file_row) * FROM clips),
+i AS (
+  SELECT *,
+         (row_number() OVER (PARTITION BY storage_name ORDER BY source_file, file_row) - 1)::BIGINT
+           AS row_idx
+  FROM c
+)
+SELECT i.storage_name, i.row_idx, i.audio.path AS path, a.path IS NOT NULL AS found, a.length
+FROM i LEFT JOIN source_audio a ON a.path = i.audio.path
+WHERE i.audio IS NOT NULL AND i.audio.samples IS NULL AND i.audio.bytes IS NULL
+  AND i.audio.path IS NOT NULL AND i.audio.path <> ''
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audiolake.operators.indexing import prefix_sum
+from audiolake.sources.audit_log import AUDIT_EVENTS_SQL
 
 LIFECYCLE_EVENTS = {"last_started": "download_started", "last_completed": "download_completed",
                     "last_failed": "download_failed", "last_removed": "dataset_removed"}
@@ -47,3 +48,41 @@ def storage_change_timeline(events: DataFrame) -> DataFrame:
                        "cumulative_change_bytes")
             .select("line_no", "timestamp", "change_bytes",
                     F.col("cumulative_change_bytes").cast("bigint")))
+
+
+AUDIT_DAILY_COUNTS_SQL = f"""
+SELECT timestamp::DATE AS day, event_type, COUNT(*)::BIGINT AS events,
+       COUNT(DISTINCT dataset)::BIGINT AS datasets
+FROM ({AUDIT_EVENTS_SQL}) WHERE timestamp IS NOT NULL GROUP BY ALL
+"""
+
+FAILURE_BREAKDOWN_SQL = f"""
+SELECT event_type, error_type, error, COUNT(*)::BIGINT AS events,
+       COUNT(DISTINCT dataset)::BIGINT AS datasets
+FROM ({AUDIT_EVENTS_SQL})
+WHERE event_type IN ('download_failed', 'validation_error') GROUP BY ALL
+"""
+
+DATASET_LIFECYCLE_SQL = f"""
+WITH g AS (
+  SELECT dataset,
+         MAX(timestamp) FILTER (WHERE event_type = 'download_started') AS last_started,
+         MAX(timestamp) FILTER (WHERE event_type = 'download_completed') AS last_completed,
+         MAX(timestamp) FILTER (WHERE event_type = 'download_failed') AS last_failed,
+         MAX(timestamp) FILTER (WHERE event_type = 'dataset_removed') AS last_removed
+  FROM ({AUDIT_EVENTS_SQL})
+  WHERE dataset IS NOT NULL AND timestamp IS NOT NULL GROUP BY dataset
+)
+SELECT *, COALESCE(last_completed IS NOT NULL
+                   AND (last_removed IS NULL OR last_completed > last_removed), false) AS present
+FROM g
+"""
+
+STORAGE_CHANGE_TIMELINE_SQL = f"""
+SELECT line_no, timestamp, change_bytes,
+       (SUM(change_bytes) OVER (ORDER BY timestamp, line_no
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::BIGINT
+         AS cumulative_change_bytes
+FROM ({AUDIT_EVENTS_SQL})
+WHERE event_type = 'storage_changed' AND timestamp IS NOT NULL AND change_bytes IS NOT NULL
+"""
