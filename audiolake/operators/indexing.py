@@ -67,15 +67,17 @@ FROM (SELECT DISTINCT storage_name, source_file, file_row FROM clips)
 """
 
 
-def prefix_sum(df: DataFrame, group: str | None, order: list[str], value: str, out: str,
-               partitions: int | None = None) -> DataFrame:
-    """Running sum of ``value`` within ``group`` by ``order`` (which must be unique).
+def prefix_sum(df: DataFrame, group: str | None, order: list[str], value: str | list[str],
+               out: str | list[str], partitions: int | None = None) -> DataFrame:
+    """Running sums of ``value`` columns within ``group`` by ``order`` (which must be unique).
 
     Rows are range-partitioned on the ordering and checkpointed; each
     partition's block of a group is summed locally, block totals give each
-    block its starting offset, and a window over the block adds the rest.
+    block its starting offsets, and a window over the block adds the rest.
     No group is ever held by a single task.
     """
+    values = [value] if isinstance(value, str) else list(value)
+    outs = [out] if isinstance(out, str) else list(out)
     spark = df.sparkSession
     n = partitions or shuffle_partitions(spark)
     grouped = group is not None
@@ -85,14 +87,20 @@ def prefix_sum(df: DataFrame, group: str | None, order: list[str], value: str, o
     cols = [g, *order]
     ranged = materialize(df.repartitionByRange(n, *cols)
                          .withColumn("_part", F.spark_partition_id()))
-    totals = ranged.groupBy("_part", g).agg(F.sum(value).alias("_block"))
+    totals = ranged.groupBy("_part", g).agg(*[F.sum(v).alias(f"_block{i}")
+                                              for i, v in enumerate(values)])
     before = Window.partitionBy(g).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_part", g, F.coalesce(F.sum("_block").over(before), F.lit(0))
-                            .alias("_offset"))
+    offsets = totals.select("_part", g, *[F.coalesce(F.sum(f"_block{i}").over(before), F.lit(0))
+                                          .alias(f"_offset{i}") for i in range(len(values))])
     inside = Window.partitionBy("_part", g).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    summed = (ranged.withColumn("_local", F.sum(value).over(inside))
-              .join(offsets, ["_part", g])
-              .withColumn(out, F.col("_offset") + F.col("_local"))
-              .drop("_part", "_local", "_offset"))
+    summed = ranged
+    for i, v in enumerate(values):
+        summed = summed.withColumn(f"_local{i}", F.sum(v).over(inside))
+    summed = summed.join(offsets, ["_part", g])
+    for i, o in enumerate(outs):
+        summed = summed.withColumn(o, F.col(f"_offset{i}") + F.col(f"_local{i}"))
+    drop = ["_part", *[f"_local{i}" for i in range(len(values))],
+            *[f"_offset{i}" for i in range(len(values))]]
+    summed = summed.drop(*drop)
     return summed if grouped else summed.drop(g)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from audiolake.functions import codec as codecs
 from audiolake.operators.audio import audio_kind, check_audio_column, name_audio
-from audiolake.operators.indexing import CLIP_KEYS, index_rows
+from audiolake.operators.indexing import CLIP_KEYS, index_rows, prefix_sum
 from audiolake.operators.metadata import metadata_records
 from audiolake.session import scratch_path
 
@@ -270,8 +270,9 @@ def externalize_audio(result: DataFrame) -> DataFrame:
 def progress_checkpoints(result: DataFrame, interval: int = 10_000) -> DataFrame:
     """Running kept-row and file counts at every kept row whose index is a multiple of ``interval``.
 
-    Rows are first counted per block of ``interval`` indices, ``(k-1)*I, k*I]``,
-    so the running sum runs over one row per block, not per clip.
+    Rows are first counted per block of ``interval`` indices, ``((k-1)*I, k*I]``,
+    and the running sums run over those block counts with the block-offset
+    scheme of :func:`prefix_sum`, so no dataset is summed by a single task.
     """
     kept = result.filter(F.col("status") != "rejected")
     idx = F.col("row_idx")
@@ -279,11 +280,8 @@ def progress_checkpoints(result: DataFrame, interval: int = 10_000) -> DataFrame
     blocks = kept.groupBy("storage_name", block.alias("block")).agg(
         F.count(F.lit(1)).alias("_kept"),
         F.count_if(F.col("status") == "converted").alias("_conv"))
-    upto = Window.partitionBy("storage_name").orderBy("block").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    running = blocks.select("storage_name", "block",
-                            F.sum("_kept").over(upto).alias("rows_done"),
-                            F.sum("_conv").over(upto).alias("_conv_done"))
+    running = prefix_sum(blocks, "storage_name", ["block"], ["_kept", "_conv"],
+                         ["rows_done", "_conv_done"])
     marks = kept.filter(idx % interval == 0).select(
         "storage_name", "row_idx", (idx / interval).cast("bigint").alias("block"))
     return (marks.join(running, ["storage_name", "block"])

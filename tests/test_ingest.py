@@ -137,3 +137,21 @@ def test_resume_covers_the_rest(clips):
 def test_missing_audio_column_fails(clips, source_audio):
     with pytest.raises(ValueError, match="audio"):
         ingest.ingest_frame(clips.withColumnRenamed("audio", "speech_audio"), source_audio)
+
+
+def test_progress_checkpoints_match_running_counts(clips, source_audio):
+    result = ingest.ingest_frame(clips, source_audio, codec="wav")
+    rows = result.select("storage_name", "row_idx", "status").collect()
+    got = {(r.storage_name, r.row_idx): (r.rows_done, r.files_done)
+           for r in ingest.progress_checkpoints(result, 2).collect()}
+    want = {}
+    for name in {r.storage_name for r in rows}:
+        kept = sorted((r.row_idx, r.status) for r in rows
+                      if r.storage_name == name and r.status != "rejected")
+        done = conv = 0
+        for idx, status in kept:
+            done += 1
+            conv += status == "converted"
+            if idx % 2 == 0:
+                want[(name, idx)] = (done, done + conv)
+    assert got == want

@@ -115,3 +115,15 @@ def test_eta_and_records(spark):
     assert eta[1].eta == "Unknown" and eta[1].eta_seconds is None
     rec = progress.upsert_progress_records(ev).first()
     assert rec.rows_done == 10_000 and rec.start_time == T0
+
+
+def test_merge_keeps_newer_records(spark):
+    first = _events(spark, [(1, 4, "started", 0, 10, 0), (2, 4, "running", 5, 10, 10)])
+    late = _events(spark, [(3, 4, "running", 3, 10, 5)])
+    stored = progress.upsert_progress_records(first)
+    merged = progress.merge_progress_records(stored, progress.upsert_progress_records(late))
+    rec = merged.first()
+    assert rec.rows_done == 5 and rec.event_id == 2 and rec.start_time == T0
+    newer = _events(spark, [(4, 4, "completed", 10, 10, 20)])
+    rec = progress.merge_progress_records(merged, progress.upsert_progress_records(newer)).first()
+    assert rec.status == "completed" and rec.start_time == T0
