@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from audiolake.functions import columns
 from audiolake.operators import (admission, audio, audit_reports, catalog, clip_reports,
                                  indexing, manifest, metadata, progress, usage)
-from audiolake.plans import export, ingest, sync
+from audiolake.plans import batch, export, ingest, sync
 from audiolake.session import scratch_path
 from audiolake.sources import audit_log, requests, storage
 from audiolake.sources.tables import read_table
@@ -425,3 +425,17 @@ def export_clip_files(spark: SparkSession, root: str) -> DataFrame:
                                        spark.read.json(paths["metadata"]), f"{out}/files")
     listing.write.parquet(f"{out}/listing")
     return spark.read.parquet(f"{out}/listing")
+
+
+def batch_sync(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the request batch end to end into a fresh folder; one outcome per request."""
+    import datetime as dt
+
+    tables = {t: _t(spark, root, t) for t in ("request_files", "source_datasets",
+                                              "manifest_entries", "stored_files", "clips",
+                                              "source_audio")}
+    latest = _t(spark, root, "request_files").agg(F.max("committed_at")).first()[0]
+    now = latest or dt.datetime(1970, 1, 1)
+    out = scratch_path(spark, "batch")
+    batch.run_batch(spark, tables, out, now)
+    return spark.read.parquet(f"{out}/history")
