@@ -119,7 +119,8 @@ def purge_list(stored_files: DataFrame, removed: DataFrame) -> DataFrame:
             .select(F.explode(directory_prefixes(F.col("path"))).alias("storage_name"),
                     "path", "length", "entry_kind")
             .join(names, "storage_name", "left_semi")
-            .dropDuplicates(["path"]))
+            .dropDuplicates(["path"])
+            .select("path", "storage_name", "length", "entry_kind"))
 
 
 def audit_events(adds: DataFrame, removes: DataFrame) -> DataFrame:
