@@ -9,13 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock (all stored times are zone-less
 # UTC), adaptive execution for runtime join choice, partition coalescing and
-# splitting of skewed join partitions.
+# splitting of skewed join partitions, Arrow batches bounded in bytes as well
+# as rows (a batch of long clips must fit a Python worker), and removal of
+# checkpoint files once nothing references them.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
