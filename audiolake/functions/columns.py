@@ -86,8 +86,9 @@ def format_eta(seconds: Column) -> Column:
 
 
 def epoch_micros(ts: Column) -> Column:
-    """Microseconds since the epoch; zone-less times are read as UTC (the session zone)."""
-    return F.unix_micros(ts.cast("timestamp"))
+    """Microseconds since the epoch of a zone-less (UTC) time, whatever the session zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, ts.cast("timestamp_ntz"))
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:
