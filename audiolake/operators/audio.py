@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from audiolake.functions import codec
 from audiolake.functions.columns import path_stem
@@ -44,6 +45,41 @@ def check_audio_column(df: DataFrame, audio_column: str = "audio") -> None:
     raise ValueError(f"audio column '{audio_column}' not found{hint}")
 
 
+AUDIO_STRUCT = ("struct<bytes:binary,path:string,filename:string,"
+                "samples:array<array<float>>,sampling_rate:int>")
+
+
+def to_audio_struct(df: DataFrame, column: str = "audio") -> DataFrame:
+    """Bring an audio column of any accepted shape to the one struct the operators read.
+
+    Raw ``binary`` becomes embedded bytes; a struct with ``array`` (one channel
+    of floats) and ``sampling_rate`` becomes mono samples; a struct with only
+    some of the fields gets the others as nulls. A null value stays null.
+    """
+    dtype = df.schema[column].dataType
+    c = F.col(column)
+    if isinstance(dtype, T.BinaryType):
+        value = F.struct(c.alias("bytes"), *[F.lit(None).alias(n) for n in
+                                             ("path", "filename", "samples", "sampling_rate")])
+    elif isinstance(dtype, T.StructType):
+        names = set(dtype.fieldNames())
+
+        def field(name, cast):
+            return (c[name] if name in names else F.lit(None)).cast(cast).alias(name)
+
+        samples = (c["samples"] if "samples" in names
+                   else F.when(c["array"].isNotNull(), F.array(c["array"]))
+                   if "array" in names else F.lit(None))
+        value = F.struct(field("bytes", "binary"), field("path", "string"),
+                         field("filename", "string"),
+                         samples.cast("array<array<float>>").alias("samples"),
+                         field("sampling_rate", "int"))
+    else:
+        raise ValueError(f"audio column '{column}' has an unsupported type {dtype.simpleString()}")
+    return df.withColumn(column, F.when(c.isNull(), F.lit(None)).otherwise(value)
+                         .cast(AUDIO_STRUCT))
+
+
 def indexed_clips(clips: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """Distinct clip rows with ``row_idx`` and ``kind``, all columns kept."""
     index = index if index is not None else index_rows(clips)

@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from audiolake.functions import codec as codecs
-from audiolake.operators.audio import audio_kind, check_audio_column, name_audio
+from audiolake.operators.audio import (audio_kind, check_audio_column, name_audio,
+                                       to_audio_struct)
 from audiolake.operators.indexing import CLIP_KEYS, index_rows, prefix_sum
 from audiolake.operators.metadata import metadata_records
 from audiolake.session import scratch_path
@@ -179,6 +180,9 @@ def ingest_frame(clips: DataFrame, source_audio: DataFrame, codec: str = "auto",
     check_audio_column(clips, audio_column)
     if audio_column != "audio":
         clips = clips.withColumnRenamed(audio_column, "audio")
+    clips = to_audio_struct(clips, "audio")
+    if "audio_filename" not in clips.columns:
+        clips = clips.withColumn("audio_filename", F.lit(None).cast("string"))
     spark = clips.sparkSession
     stage_dir = stage_dir or scratch_path(spark, "ingest-stage")
     stage_clips(clips, codec).write.mode("overwrite").parquet(stage_dir)

@@ -155,3 +155,23 @@ def test_progress_checkpoints_match_running_counts(clips, source_audio):
             if idx % 2 == 0:
                 want[(name, idx)] = (done, done + conv)
     assert got == want
+
+
+def test_other_audio_shapes(spark, source_audio):
+    wav = _wav([4, 4, 4])
+    raw = spark.createDataFrame([("r", "f", 0, wav), ("r", "f", 1, None)],
+                                "storage_name string, source_file string, file_row int, "
+                                "audio binary")
+    got = {r.row_idx: (r.status, r.sample_count) for r in
+           ingest.ingest_frame(raw, source_audio, codec="wav").collect()}
+    assert got == {0: ("converted", 3), 1: ("no_audio", None)}
+    arr = spark.createDataFrame([("a", "f", 0, ([0.5, -0.5], 8000))],
+                                "storage_name string, source_file string, file_row int, "
+                                "audio struct<array: array<float>, sampling_rate: int>")
+    row = ingest.ingest_frame(arr, source_audio, codec="wav").first()
+    assert (row.status, row.sample_rate, row.sample_count) == ("converted", 8000, 2)
+    partial = spark.createDataFrame([("p", "f", 0, (None, "/m/found.wav"))],
+                                    "storage_name string, source_file string, file_row int, "
+                                    "audio struct<bytes: binary, path: string>")
+    row = ingest.ingest_frame(partial, source_audio, codec="wav").first()
+    assert (row.status, row.audio_path) == ("converted", "p/audio/found.mp3")
