@@ -150,3 +150,27 @@ SELECT requested_by, COUNT(*)::BIGINT AS files,
        MIN(committed_at) AS first_at, MAX(committed_at) AS last_at
 FROM r GROUP BY requested_by
 """
+
+
+def read_request_dir(spark, root: str) -> DataFrame:
+    """Request files of a checked-out requests repository, in the ``request_files`` shape.
+
+    Every file under ``<root>/requests`` is read whole; paths are relative to
+    ``root``. Without commit metadata, ``seq`` follows modification time, then
+    path, and ``committed_at`` is the modification time.
+    """
+    from audiolake.operators.indexing import dense_index
+
+    base = root.rstrip("/")
+    files = (spark.read.option("recursiveFileLookup", True)
+             .text(f"{base}/requests", wholetext=True)
+             .select(F.regexp_extract(F.col("_metadata.file_path"), r"(requests/.*)$", 1)
+                     .alias("path"),
+                     F.col("value").alias("body"),
+                     F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+                     .alias("committed_at")))
+    order = dense_index(files.select("committed_at", "path"), None, ["committed_at", "path"],
+                        out="seq")
+    return (files.join(order, ["committed_at", "path"])
+            .select("seq", "path", "body", F.lit(None).cast("string").alias("requested_by"),
+                    F.lit(None).cast("bigint").alias("pr_number"), "committed_at"))

@@ -64,3 +64,19 @@ def test_scan_dataset_prunes_to_one_split(spark, scratch_dir):
     assert sorted(r.v for r in got.collect()) == [i for i in range(30) if i % 2 and i % 3]
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan
+
+
+def test_request_dir_reads_whole_files(spark, scratch_dir):
+    from audiolake.sources import requests
+
+    root = os.path.join(scratch_dir, "repo")
+    _touch(os.path.join(root, "requests", "add", "a.yaml"), b"hf_id: org/a\ndescription: d\n")
+    _touch(os.path.join(root, "requests", "remove", "b.yml"), b"hf_id: org/b\nreason: r\n")
+    _touch(os.path.join(root, "requests", "add", "notes.txt"), b"x")
+    files = requests.read_request_dir(spark, root)
+    path_of = {r.seq: r.path for r in files.collect()}
+    assert sorted(path_of) == [0, 1, 2]
+    scanned = {path_of[r.seq]: r for r in requests.scan_requests(files).collect()}
+    assert scanned["requests/add/a.yaml"].hf_id == "org/a"
+    assert scanned["requests/remove/b.yml"].action == "remove"
+    assert "requests/add/notes.txt" not in scanned
