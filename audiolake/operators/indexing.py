@@ -13,11 +13,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from audiolake.session import materialize, shuffle_partitions
+from audiolake.session import materialize
 
 CLIP_KEYS = ["storage_name", "source_file", "file_row"]
 
 
+def _by_range(df: DataFrame, cols: list[str], partitions: int | None) -> DataFrame:
+    """Range-partition on ``cols``.
+
+    Without a fixed count, adaptive execution merges neighbouring ranges up
+    to its advisory partition size, so a narrow key table is not spread over
+    every shuffle partition; merged ranges stay in key order.
+    """
+    if partitions:
+        return df.repartitionByRange(partitions, *cols)
+    return df.repartitionByRange(*cols)
+
+
 def dense_index(keys: DataFrame, group: str | None, order: list[str], out: str = "row_idx",
                 partitions: int | None = None) -> DataFrame:
     """Number the distinct rows of ``keys`` from 0 within ``group`` by ``order``.
@@ -27,14 +39,12 @@ def dense_index(keys: DataFrame, group: str | None, order: list[str], out: str =
     sorted keys are checkpointed, so the partition ids and positions that the
     numbering is built from stay fixed if a stage has to be recomputed.
     """
-    spark = keys.sparkSession
-    n = partitions or shuffle_partitions(spark)
     grouped = group is not None
     g = group if grouped else "_all"
     if not grouped:
         keys = keys.withColumn(g, F.lit(0))
     cols = [g, *order]
-    ranged = (keys.repartitionByRange(n, *cols)
+    ranged = (_by_range(keys, cols, partitions)
               .sortWithinPartitions(*cols)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()))
@@ -78,14 +88,12 @@ def prefix_sum(df: DataFrame, group: str | None, order: list[str], value: str |
     """
     values = [value] if isinstance(value, str) else list(value)
     outs = [out] if isinstance(out, str) else list(out)
-    spark = df.sparkSession
-    n = partitions or shuffle_partitions(spark)
     grouped = group is not None
     g = group if grouped else "_all"
     if not grouped:
         df = df.withColumn(g, F.lit(0))
     cols = [g, *order]
-    ranged = materialize(df.repartitionByRange(n, *cols)
+    ranged = materialize(_by_range(df, cols, partitions)
                          .withColumn("_part", F.spark_partition_id()))
     totals = ranged.groupBy("_part", g).agg(*[F.sum(v).alias(f"_block{i}")
                                               for i, v in enumerate(values)])

@@ -27,6 +27,31 @@ def test_dense_index_matches_row_number(spark):
     assert got == want
 
 
+def test_dense_index_with_adaptive_ranges(spark):
+    """Without a fixed count, merged neighbouring ranges still number each group exactly."""
+    keys = _keys(spark, seed=11)
+    conf = {"spark.sql.shuffle.partitions": "64",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+            "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+    saved = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        got = {(r.g, r.f, r.r): r.idx for r in
+               dense_index(keys, "g", ["f", "r"], out="idx").collect()}
+        parts = (keys.repartitionByRange("g", "f", "r")
+                 .select(F.spark_partition_id().alias("p")).distinct().count())
+    finally:
+        for k, v in saved.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert parts > 1
+    rank = {}
+    for row in sorted(keys.collect(), key=lambda x: (x.g, x.f, x.r)):
+        rank[(row.g, row.f, row.r)] = sum(1 for k in rank if k[0] == row.g)
+    assert got == rank
+
+
 def test_index_does_not_depend_on_file_split(spark, data_root):
     clips = spark.read.parquet(f"{data_root}/clips.parquet")
     a = {tuple(r[:3]): r.row_idx for r in index_rows(clips).collect()}
