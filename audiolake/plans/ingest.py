@@ -204,6 +204,16 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def _by_dataset(df: DataFrame) -> DataFrame:
+    """Gather a dataset's rows before a write partitioned by dataset.
+
+    Without it every task would write a file into every dataset folder.
+    Adaptive execution merges small datasets into one task and splits a
+    large one into advisory-sized tasks, so files per dataset follow its size.
+    """
+    return df.hint("rebalance", "storage_name")
+
+
 def write_ingest(spark: SparkSession, clips: DataFrame, source_audio: DataFrame, out_dir: str,
                  codec: str = "auto", audio_column: str = "audio") -> dict[str, str]:
     """Run the ingest and write its sinks under ``out_dir``; returns their paths.
@@ -219,7 +229,7 @@ def write_ingest(spark: SparkSession, clips: DataFrame, source_audio: DataFrame,
     paths = {k: f"{out}/{k}" for k in ("audio", "metadata", "rejects", "stats")}
     stage_dir = scratch_path(spark, "ingest-stage")
     result = ingest_frame(clips, source_audio, codec, audio_column, stage_dir)
-    (result.drop("file_path")
+    (_by_dataset(result.drop("file_path"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("storage_name").parquet(paths["audio"]))
     _remove_own_folder(spark, stage_dir)
@@ -231,7 +241,7 @@ def write_ingest(spark: SparkSession, clips: DataFrame, source_audio: DataFrame,
     ingest_stats(stored).write.mode("overwrite").parquet(paths["stats"])
     if audio_column != "audio":
         clips = clips.withColumnRenamed(audio_column, "audio")
-    (metadata_records(clips, narrow)
+    (_by_dataset(metadata_records(clips, narrow))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("storage_name").json(paths["metadata"]))
     return paths
