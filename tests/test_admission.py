@@ -146,3 +146,32 @@ def test_removals_purge_and_space(spark, data_root, tables, removes):
     before, after = usage(set()), usage(purged)
     assert (row.before_bytes, row.after_bytes, row.freed_bytes) == (before, after, before - after)
     assert row.freed_gb == _gb(before - after)
+
+
+def test_sync_adds_order_of_decisions(spark, data_root, tables):
+    everything = [r.asDict() for r in jobs.normalize_adds(spark, data_root).collect()]
+    unknown = set(_by_seq(jobs.unknown_datasets(spark, data_root)))
+    dup = _by_seq(jobs.duplicate_requests(spark, data_root))
+    kept = _by_seq(jobs.already_stored(spark, data_root))
+    subsets = _by_seq(jobs.check_subsets(spark, data_root))
+    quota = _by_seq(jobs.check_quota(spark, data_root))
+    got = _by_seq(jobs.sync_adds(spark, data_root))
+    assert set(got) == {a["seq"] for a in everything}
+    for a in everything:
+        s = a["seq"]
+        if a["error"] is not None:
+            status = "invalid"
+        elif s in unknown:
+            status = "unknown"
+        elif dup[s]["duplicate"]:
+            status = "duplicate"
+        elif kept[s]["stored"]:
+            status = "skipped"
+        else:
+            status = "ingest"
+        row = got[s]
+        assert row["status"] == status
+        assert row["storage_name"] == (None if a["error"] else _storage_name(a))
+        ingest = status == "ingest"
+        assert row["subset_warning"] == (ingest and s in subsets and subsets[s]["subset_missing"])
+        assert row["quota_warning"] == (ingest and quota[s]["over_quota"])
