@@ -212,7 +212,7 @@ def _ingested(spark: SparkSession, root: str, codec: str = "auto") -> DataFrame:
     out = scratch_path(spark, "ingest")
     paths = ingest.write_ingest(spark, _clips(spark, root), _t(spark, root, "source_audio"),
                                 out, codec=codec)
-    return spark.read.parquet(paths["audio"])
+    return ingest.read_sink(spark, paths, "audio")
 
 
 def ingest_dataset(spark: SparkSession, root: str) -> DataFrame:
@@ -421,8 +421,9 @@ def export_clip_files(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_path(spark, "export")
     paths = ingest.write_ingest(spark, _clips(spark, root), _t(spark, root, "source_audio"),
                                 f"{out}/ingest")
-    listing = export.export_clip_files(spark.read.parquet(paths["audio"]),
-                                       spark.read.json(paths["metadata"]), f"{out}/files")
+    listing = export.export_clip_files(ingest.read_sink(spark, paths, "audio"),
+                                       ingest.read_sink(spark, paths, "metadata"),
+                                       f"{out}/files")
     listing.write.parquet(f"{out}/listing")
     return spark.read.parquet(f"{out}/listing")
 

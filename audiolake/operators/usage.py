@@ -30,23 +30,22 @@ def dataset_sizes(stored_files: DataFrame) -> DataFrame:
 
 
 def storage_usage(stored_files: DataFrame) -> DataFrame:
-    """Per-dataset usage plus one total row carrying the dataset count."""
+    """Per-dataset usage plus one total row carrying the dataset count.
+
+    The total is a global aggregate over the per-dataset sizes, so it is
+    present even when nothing is stored; both branches share one shuffle.
+    """
     sizes = dataset_sizes(stored_files)
-    rolled = sizes.rollup("storage_name").agg(
-        F.sum("size_bytes").alias("size_bytes"),
-        F.sum("file_count").alias("file_count"),
-        F.count(F.lit(1)).alias("n"),
-        F.grouping_id().alias("gid"),
-    )
-    is_total = F.col("gid") == 1
-    return rolled.select(
-        F.when(is_total, F.lit(None).cast("string")).otherwise(F.col("storage_name"))
-        .alias("storage_name"),
-        is_total.alias("is_total"),
-        F.coalesce(F.col("size_bytes"), F.lit(0)).cast("bigint").alias("size_bytes"),
-        F.coalesce(F.col("file_count"), F.lit(0)).cast("bigint").alias("file_count"),
-        F.when(is_total, F.col("n")).cast("bigint").alias("dataset_count"),
-    )
+    per_dataset = sizes.select("storage_name", F.lit(False).alias("is_total"), "size_bytes",
+                               F.col("file_count").cast("bigint").alias("file_count"),
+                               F.lit(None).cast("bigint").alias("dataset_count"))
+    total = sizes.agg(
+        F.lit(None).cast("string").alias("storage_name"),
+        F.lit(True).alias("is_total"),
+        F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("bigint").alias("size_bytes"),
+        F.coalesce(F.sum("file_count"), F.lit(0)).cast("bigint").alias("file_count"),
+        F.count(F.lit(1)).cast("bigint").alias("dataset_count"))
+    return per_dataset.unionByName(total)
 
 
 def total_usage_bytes(stored_files: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from audiolake.operators import admission
 from audiolake.plans import ingest, sync
-from audiolake.session import materialize
+from audiolake.session import materialize, path_exists
 from audiolake.sources import requests
 
 MANIFEST_FIELDS = ["hf_id", "description", "revision", "subset", "split", "download_mode",
@@ -78,16 +78,19 @@ def history_operations(results: DataFrame, scanned: DataFrame, stats: DataFrame
 
 
 def append_history(operations: DataFrame, history_path: str) -> int:
-    """Append operations whose ``seq`` the history does not hold yet; returns how many."""
+    """Append operations whose ``seq`` the history does not hold yet; returns how many.
+
+    A new history is created even with nothing to append, so it always reads back.
+    """
     spark = operations.sparkSession
-    try:
-        existing = spark.read.parquet(history_path).select("seq")
+    present = path_exists(spark, history_path)
+    fresh = operations
+    if present:
+        existing = spark.read.schema(operations.schema).parquet(history_path).select("seq")
         fresh = operations.join(existing, "seq", "left_anti")
-    except Exception:
-        fresh = operations
     fresh = materialize(fresh)
     n = fresh.count()
-    if n:
+    if n or not present:
         fresh.write.mode("append").parquet(history_path)
     return n
 
@@ -111,7 +114,7 @@ def run_batch(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str,
     clips = tables["clips"].join(accepted.select("storage_name").distinct(), "storage_name",
                                  "left_semi")
     paths = ingest.write_ingest(spark, clips, tables["source_audio"], f"{out}/data", codec=codec)
-    stats = spark.read.parquet(paths["stats"])
+    stats = ingest.read_sink(spark, paths, "stats")
 
     append_history(history_operations(results, scanned, stats, now), f"{out}/history")
 

@@ -204,6 +204,26 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+# Column types of the four sinks, so a sink with no rows (nothing to ingest)
+# still reads back with its columns; ``storage_name`` is the folder partition.
+SINK_SCHEMAS = {
+    "audio": ("source_file string, file_row int, kind string, status string, sample_rate int, "
+              "sample_count bigint, codec string, audio_bytes binary, source_path string, "
+              "error string, row_idx bigint, stem string, audio_path string, "
+              "storage_name string"),
+    "metadata": "json string, row_idx bigint, storage_name string",
+    "rejects": "storage_name string, row_idx bigint, kind string, error string",
+    "stats": ("storage_name string, total_files bigint, audio_files bigint, json_files bigint, "
+              "downloaded_files bigint, rejected bigint, audio_bytes bigint"),
+}
+
+
+def read_sink(spark: SparkSession, paths: dict[str, str], name: str) -> DataFrame:
+    """One sink written by :func:`write_ingest`, with its columns even when empty."""
+    reader = spark.read.schema(SINK_SCHEMAS[name])
+    return reader.json(paths[name]) if name == "metadata" else reader.parquet(paths[name])
+
+
 def _by_dataset(df: DataFrame) -> DataFrame:
     """Gather a dataset's rows before a write partitioned by dataset.
 
@@ -233,7 +253,7 @@ def write_ingest(spark: SparkSession, clips: DataFrame, source_audio: DataFrame,
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("storage_name").parquet(paths["audio"]))
     _remove_own_folder(spark, stage_dir)
-    stored = spark.read.parquet(paths["audio"])
+    stored = read_sink(spark, paths, "audio")
     narrow = stored.drop("audio_bytes")
     (narrow.filter(F.col("status") == "rejected")
      .select("storage_name", "row_idx", "kind", "error")

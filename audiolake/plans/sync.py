@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from audiolake.functions.columns import download_mode, to_gib
 from audiolake.operators import admission
 from audiolake.operators.indexing import dense_index
-from audiolake.session import materialize
+from audiolake.session import materialize, path_exists
 from audiolake.sources.storage import directory_prefixes
 
 ADD_STATUSES = ("invalid", "unknown", "duplicate", "skipped", "ingest")
@@ -154,11 +154,8 @@ def append_audit(events: DataFrame, log_path: str, existing: DataFrame | None =
     The log is only appended to, so a replayed batch adds nothing twice.
     """
     spark = events.sparkSession
-    if existing is None:
-        try:
-            existing = spark.read.parquet(log_path)
-        except Exception:
-            existing = None
+    if existing is None and path_exists(spark, log_path):
+        existing = spark.read.schema(events.schema).parquet(log_path)
     fresh = events if existing is None else events.join(
         existing.select("seq", "ordinal"), ["seq", "ordinal"], "left_anti")
     fresh = materialize(fresh)

@@ -28,17 +28,24 @@ from pyspark.sql.streaming import StreamingQuery
 from audiolake.operators.audio import audio_kind, audio_stem
 from audiolake.operators.indexing import CLIP_KEYS
 from audiolake.plans.ingest import convert_clips
+from audiolake.session import path_exists
 
 ROWS_DIR = "rows"
 OFFSETS_DIR = "offsets"
 
 
-def _read_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
+# Columns read back from earlier batches; a batch with no rows leaves a folder
+# without data files, so the schema is given rather than inferred.
+OFFSETS_SCHEMA = ("storage_name string, next_idx bigint, "
+                  "last_key struct<source_file:string,file_row:int>, batch_id int")
+USED_NAMES_SCHEMA = "storage_name string, name string, batch_id int"
+
+
+def _read_before(spark: SparkSession, path: str, batch_id: int,
+                 schema: str) -> DataFrame | None:
+    if not path_exists(spark, path):
         return None
-    return df.filter(F.col("batch_id") < batch_id)
+    return spark.read.schema(schema).parquet(path).filter(F.col("batch_id") < batch_id)
 
 
 def process_batch(batch: DataFrame, batch_id: int, source_audio: DataFrame, out_dir: str,
@@ -49,7 +56,7 @@ def process_batch(batch: DataFrame, batch_id: int, source_audio: DataFrame, out_
     clips = batch.dropDuplicates(CLIP_KEYS)
     key = F.struct("source_file", "file_row")
 
-    previous = _read_before(spark, offsets_path, batch_id)
+    previous = _read_before(spark, offsets_path, batch_id, OFFSETS_SCHEMA)
     if previous is not None:
         latest = (previous.groupBy("storage_name")
                   .agg(F.max_by(F.struct("next_idx", "last_key"), "batch_id").alias("o"))
@@ -74,7 +81,7 @@ def process_batch(batch: DataFrame, batch_id: int, source_audio: DataFrame, out_
                                              F.concat(F.col("stem"), F.lit(".mp3"))))
     first_in_batch = F.min("row_idx").over(Window.partitionBy("storage_name", "name"))
     named = named.withColumn("_first", first_in_batch)
-    earlier = _read_before(spark, rows_path, batch_id)
+    earlier = _read_before(spark, rows_path, batch_id, USED_NAMES_SCHEMA)
     if earlier is not None:
         datasets = named.select("storage_name").distinct()
         used = (earlier.join(datasets, "storage_name", "left_semi")

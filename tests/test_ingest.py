@@ -109,6 +109,11 @@ def test_sinks_rerun_and_export(spark, clips, source_audio, scratch_dir):
     record = meta.filter((F.col("storage_name") == "ds") & (F.col("row_idx") == 1)).first()
     assert '"audio":"ds/audio/1/x.mp3"' in record.json
     assert "<1100 bytes of binary data (skipped)>" in record.json
+    for name in ingest.SINK_SCHEMAS:
+        inferred = (spark.read.json(paths[name]) if name == "metadata"
+                    else spark.read.parquet(paths[name]))
+        declared = ingest.read_sink(spark, paths, name)
+        assert sorted(inferred.dtypes) == sorted(declared.dtypes), name
     first = sorted((r.storage_name, r.row_idx, r.status, bytes(r.audio_bytes or b""))
                    for r in audio.collect())
     ingest.write_ingest(spark, clips, source_audio, out, codec="wav")
@@ -175,3 +180,16 @@ def test_other_audio_shapes(spark, source_audio):
                                     "audio struct<bytes: binary, path: string>")
     row = ingest.ingest_frame(partial, source_audio, codec="wav").first()
     assert (row.status, row.audio_path) == ("converted", "p/audio/found.mp3")
+
+
+def test_stream_batch_after_an_empty_one(spark, clips, source_audio, scratch_dir):
+    from audiolake.streaming import ingest as streaming
+
+    out = os.path.join(scratch_dir, "stream")
+    streaming.process_batch(clips.limit(0), 0, source_audio, out, codec="wav")
+    streaming.process_batch(clips, 1, source_audio, out, codec="wav")
+    got = sorted((r.storage_name, r.row_idx, r.status, r.audio_path)
+                 for r in streaming.ingest_stream_result(spark, out).collect())
+    want = sorted((r.storage_name, r.row_idx, r.status, r.audio_path)
+                  for r in ingest.ingest_frame(clips, source_audio, codec="wav").collect())
+    assert got == want
