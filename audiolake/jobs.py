@@ -51,6 +51,11 @@ def manifest_storage_reconcile(spark: SparkSession, root: str) -> DataFrame:
                                             _t(spark, root, "stored_files"))
 
 
+def orphan_storage_bytes(spark: SparkSession, root: str) -> DataFrame:
+    return usage.orphan_storage_bytes(_t(spark, root, "manifest_entries"),
+                                      _t(spark, root, "stored_files"))
+
+
 def manifest_size_drift(spark: SparkSession, root: str) -> DataFrame:
     return usage.manifest_size_drift(_t(spark, root, "manifest_entries"),
                                      _t(spark, root, "stored_files"))

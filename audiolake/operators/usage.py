@@ -96,6 +96,22 @@ def manifest_storage_reconcile(manifest_entries: DataFrame, stored_files: DataFr
         state.alias("state"))
 
 
+def orphan_storage_bytes(manifest_entries: DataFrame, stored_files: DataFrame) -> DataFrame:
+    """Per owner: dataset directories that no manifest entry names, their files and bytes.
+
+    The owner is the part of the directory name before the first ``__`` (the
+    account half of the source id). Directory sizes are aggregated before the
+    anti-join, so the join sees one row per directory however many files it holds.
+    """
+    named = manifest_entries.select("storage_name").distinct()
+    orphans = dataset_sizes(stored_files).join(named, "storage_name", "left_anti")
+    return (orphans
+            .groupBy(F.substring_index("storage_name", "__", 1).alias("owner"))
+            .agg(F.count(F.lit(1)).alias("orphan_datasets"),
+                 F.sum("file_count").cast("bigint").alias("orphan_files"),
+                 F.sum("size_bytes").cast("bigint").alias("orphan_bytes")))
+
+
 def audio_bytes_by_prefix(stored_files: DataFrame) -> DataFrame:
     """Bytes of files under each ``<name>/audio/`` folder, keyed by ``name``."""
     files = stored_files.filter(F.col("entry_kind") == "file")
@@ -201,6 +217,23 @@ SELECT COALESCE(m.storage_name, d.storage_name) AS storage_name,
 FROM m FULL OUTER JOIN d ON m.storage_name = d.storage_name
 """
 
+ORPHAN_STORAGE_BYTES_SQL = """
+WITH d AS (
+  SELECT split_part(path, '/', 1) AS storage_name,
+         COALESCE(SUM(CASE WHEN entry_kind = 'file' THEN length END), 0)::BIGINT AS size_bytes,
+         COUNT(*) FILTER (WHERE entry_kind = 'file') AS file_count
+  FROM stored_files WHERE contains(path, '/') GROUP BY 1
+)
+SELECT split_part(storage_name, '__', 1) AS owner,
+       COUNT(*) AS orphan_datasets,
+       SUM(file_count)::BIGINT AS orphan_files,
+       SUM(size_bytes)::BIGINT AS orphan_bytes
+FROM d
+WHERE storage_name NOT IN (SELECT storage_name FROM manifest_entries
+                           WHERE storage_name IS NOT NULL)
+GROUP BY 1
+"""
+
 MANIFEST_SIZE_DRIFT_SQL = """
 WITH f AS (
   SELECT storage_name, arg_min(size_bytes, seq) AS size_bytes

@@ -15,6 +15,7 @@ KEYS = {
     "storage_usage": ["storage_name", "is_total"], "source_summary": ["hf_id", "revision"],
     "capped_count": ["storage_name"], "catalog_status": ["seq"],
     "manifest_storage_reconcile": ["storage_name"], "manifest_size_drift": ["storage_name"],
+    "orphan_storage_bytes": ["owner"],
     "largest_datasets": ["rank"], "storage_by_month": ["month", "section"],
     "route_requests": ["seq"], "normalize_adds": ["seq"], "validate_removes": ["seq"],
     "request_storage_names": ["seq"], "subset_names": ["hf_id", "revision"],

@@ -12,7 +12,8 @@ PYTHON_NODES = re.compile(r"MapInArrow|MapInPandas|ArrowEvalPython|BatchEvalPyth
 
 # Jobs fully expressed in Spark SQL expressions: no Python worker takes part.
 NATIVE = ["scan_files", "storage_usage", "largest_datasets", "storage_by_month",
-          "manifest_storage_reconcile", "manifest_size_drift", "source_summary", "subset_names",
+          "manifest_storage_reconcile", "manifest_size_drift", "orphan_storage_bytes",
+          "source_summary", "subset_names",
           "catalog_status", "route_requests", "requester_activity", "index_rows",
           "classify_audio", "path_stem", "name_audio", "filename_collisions",
           "resolve_audio_paths", "downmix_mono", "quantize_pcm16", "audit_daily_counts",

@@ -80,3 +80,24 @@ def test_request_dir_reads_whole_files(spark, scratch_dir):
     assert scanned["requests/add/a.yaml"].hf_id == "org/a"
     assert scanned["requests/remove/b.yml"].action == "remove"
     assert "requests/add/notes.txt" not in scanned
+
+
+def test_orphan_storage_bytes_counts_unnamed_directories(spark):
+    files = spark.createDataFrame([
+        ("own__a__rev_main/", 0, "dir"),
+        ("own__a__rev_main/audio/0.mp3", 10, "file"),
+        ("own__b__rev_main/", 0, "dir"),
+        ("own__b__rev_main/audio/0.mp3", 7, "file"),
+        ("own__b__rev_main/json/0.json", 3, "file"),
+        ("own__c__rev_main/", 0, "dir"),
+        ("other__d__rev_main/audio/1.mp3", 5, "file"),
+        ("other__d__rev_main/audio/1.mp3", 5, "file"),
+        ("loose.txt", 99, "file"),
+    ], "path string, length bigint, entry_kind string")
+    entries = spark.createDataFrame(
+        [(0, "own__a__rev_main"), (1, "own__a__rev_main"), (2, None)],
+        "seq bigint, storage_name string")
+    got = {tuple(r) for r in usage.orphan_storage_bytes(entries, files).collect()}
+    # Directory c has no files and still counts; the repeated listing row counts twice,
+    # as the listing is taken as given; the loose root file belongs to no owner.
+    assert got == {("own", 2, 2, 10), ("other", 1, 2, 10)}
