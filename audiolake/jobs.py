@@ -212,12 +212,16 @@ def sanitize_metadata(spark: SparkSession, root: str) -> DataFrame:
     return metadata.sanitize_metadata(_indexed(spark, root))
 
 
-def _ingested(spark: SparkSession, root: str, codec: str = "auto") -> DataFrame:
-    """Run the ingest into a fresh folder under the checkpoint root; read its result back."""
+def _ingest_sinks(spark: SparkSession, root: str, codec: str = "auto") -> dict[str, str]:
+    """Run the ingest into a fresh folder under the checkpoint root; returns its sink paths."""
     out = scratch_path(spark, "ingest")
-    paths = ingest.write_ingest(spark, _clips(spark, root), _t(spark, root, "source_audio"),
-                                out, codec=codec)
-    return ingest.read_sink(spark, paths, "audio")
+    return ingest.write_ingest(spark, _clips(spark, root), _t(spark, root, "source_audio"),
+                               out, codec=codec)
+
+
+def _ingested(spark: SparkSession, root: str, codec: str = "auto") -> DataFrame:
+    """The stored audio table of a fresh ingest."""
+    return ingest.read_sink(spark, _ingest_sinks(spark, root, codec), "audio")
 
 
 def ingest_dataset(spark: SparkSession, root: str) -> DataFrame:
@@ -227,16 +231,16 @@ def ingest_dataset(spark: SparkSession, root: str) -> DataFrame:
 def transcode_audio(spark: SparkSession, root: str) -> DataFrame:
     return (_ingested(spark, root).filter(F.col("status") == "converted")
             .select("storage_name", "row_idx", "codec", "sample_rate", "sample_count",
-                    F.octet_length("audio_bytes").cast("bigint").alias("size_bytes"),
+                    "size_bytes",
                     "audio_path"))
 
 
 def ingest_stats(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.ingest_stats(_ingested(spark, root))
+    return ingest.read_sink(spark, _ingest_sinks(spark, root), "stats")
 
 
 def empty_extractions(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.empty_extractions(ingest.ingest_stats(_ingested(spark, root)))
+    return ingest.empty_extractions(ingest.read_sink(spark, _ingest_sinks(spark, root), "stats"))
 
 
 def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -210,7 +210,7 @@ SINK_SCHEMAS = {
     "audio": ("source_file string, file_row int, kind string, status string, sample_rate int, "
               "sample_count bigint, codec string, audio_bytes binary, source_path string, "
               "error string, row_idx bigint, stem string, audio_path string, "
-              "storage_name string"),
+              "size_bytes bigint, storage_name string"),
     "metadata": "json string, row_idx bigint, storage_name string",
     "rejects": "storage_name string, row_idx bigint, kind string, error string",
     "stats": ("storage_name string, total_files bigint, audio_files bigint, json_files bigint, "
@@ -249,7 +249,11 @@ def write_ingest(spark: SparkSession, clips: DataFrame, source_audio: DataFrame,
     paths = {k: f"{out}/{k}" for k in ("audio", "metadata", "rejects", "stats")}
     stage_dir = scratch_path(spark, "ingest-stage")
     result = ingest_frame(clips, source_audio, codec, audio_column, stage_dir)
-    (_by_dataset(result.drop("file_path"))
+    # The encoded size is kept beside the payload, so statistics and listings
+    # read a narrow column instead of the audio bytes.
+    sized = result.drop("file_path").withColumn(
+        "size_bytes", F.octet_length("audio_bytes").cast("bigint"))
+    (_by_dataset(sized)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("storage_name").parquet(paths["audio"]))
     _remove_own_folder(spark, stage_dir)
@@ -268,14 +272,17 @@ def write_ingest(spark: SparkSession, clips: DataFrame, source_audio: DataFrame,
 
 
 def ingest_stats(result: DataFrame) -> DataFrame:
-    """Per dataset: input rows, audio and JSON files written, rejects and audio bytes."""
+    """Per dataset: input rows, audio and JSON files written, rejects and audio bytes.
+
+    Reads the stored audio table's narrow columns (``size_bytes``, not the payload).
+    """
     status = F.col("status")
     return (result.groupBy("storage_name").agg(
         F.count(F.lit(1)).alias("total_files"),
         F.count_if(status == "converted").alias("audio_files"),
         F.count_if(status != "rejected").alias("json_files"),
         F.count_if(status == "rejected").alias("rejected"),
-        F.coalesce(F.sum(F.when(status == "converted", F.octet_length("audio_bytes"))), F.lit(0))
+        F.coalesce(F.sum(F.when(status == "converted", F.col("size_bytes"))), F.lit(0))
         .cast("bigint").alias("audio_bytes"))
         .withColumn("downloaded_files", F.col("audio_files") + F.col("json_files"))
         .select("storage_name", "total_files", "audio_files", "json_files", "downloaded_files",

@@ -2,6 +2,7 @@
 
 import io
 import os
+import re
 import wave
 
 import pytest
@@ -104,6 +105,15 @@ def test_sinks_rerun_and_export(spark, clips, source_audio, scratch_dir):
     assert stats["ds"].json_files == 9 and stats["ds"].rejected == 1
     assert stats["ds"].downloaded_files == 13
     assert spark.read.parquet(paths["rejects"]).count() == 1
+    sized = (audio.filter(F.col("storage_name") == "ds")
+             .select("status", "size_bytes", F.octet_length("audio_bytes").alias("n")).collect())
+    assert all(r.size_bytes == r.n for r in sized)
+    assert sum(r.size_bytes for r in sized if r.status == "converted") == stats["ds"].audio_bytes
+    restat = ingest.ingest_stats(ingest.read_sink(spark, paths, "audio"))
+    restat.collect()
+    plan = restat._jdf.queryExecution().executedPlan().toString()
+    schemas = re.findall(r"ReadSchema: (\S+)", plan)
+    assert schemas and all("audio_bytes" not in schema for schema in schemas)
     meta = spark.read.json(paths["metadata"])
     assert meta.count() == 11
     record = meta.filter((F.col("storage_name") == "ds") & (F.col("row_idx") == 1)).first()
