@@ -281,6 +281,12 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
     return progress.run_summary(_events(spark, root))
 
 
+def ingest_outcomes_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Progress of every run against the statistics of a fresh ingest of the clips."""
+    stats = ingest.read_sink(spark, _ingest_sinks(spark, root), "stats")
+    return progress.run_outcomes(_events(spark, root), stats)
+
+
 def stalled_runs(spark: SparkSession, root: str) -> DataFrame:
     return progress.stalled_runs(_events(spark, root))
 

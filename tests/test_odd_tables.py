@@ -44,7 +44,8 @@ KEYS = {
     "purge_removed": ["path"], "progress_checkpoints": ["storage_name", "row_idx"],
     "progress_eta": ["event_id"], "upsert_progress_records": ["run_id"],
     "latest_progress": ["storage_name"], "throttle_by_count": ["event_id"],
-    "throttle_by_milestone": ["event_id"], "run_summary": ["run_id"], "stalled_runs": ["run_id"],
+    "throttle_by_milestone": ["event_id"], "run_summary": ["run_id"],
+    "ingest_outcomes_by_run": ["run_id"], "stalled_runs": ["run_id"],
     "event_lag_quantiles": ["status"],
 }
 

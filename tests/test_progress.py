@@ -127,3 +127,30 @@ def test_merge_keeps_newer_records(spark):
     newer = _events(spark, [(4, 4, "completed", 10, 10, 20)])
     rec = progress.merge_progress_records(merged, progress.upsert_progress_records(newer)).first()
     assert rec.status == "completed" and rec.start_time == T0
+
+
+def test_run_outcomes_against_plain_fold(spark):
+    # Three runs of dataset "ds" (one reaches the stored counts, one stops early, one
+    # ties on event time) and one run of a dataset that was never ingested.
+    rows = [(1, 1, "started", 0, 6, 0), (2, 1, "running", 3, 6, 1), (3, 1, "completed", 6, 6, 2),
+            (4, 2, "started", 0, 6, 3), (5, 2, "running", 2, 6, 4),
+            (6, 3, "running", 4, 6, 5), (7, 3, "failed", 4, 6, 5)]
+    ev = _events(spark, rows).unionByName(spark.createDataFrame(
+        [(8, 4, "other", "org/other", "running", 5, 0, 9, None, T0, T0)], SCHEMA))
+    stats = spark.createDataFrame([("ds", 6, 12), ("unused", 1, 1)],
+                                  "storage_name string, total_files bigint, "
+                                  "downloaded_files bigint")
+    stored = {r.storage_name: (r.total_files, r.downloaded_files) for r in stats.collect()}
+    want = {}
+    for r in sorted(ev.collect(), key=lambda r: (r.run_id, r.event_time, r.event_id)):
+        prev = want.get(r.run_id)
+        rows_max = max(r.rows_done, prev[3] if prev else 0)
+        files_max = max(r.downloaded_files, prev[4] if prev else 0)
+        got_rows, got_files = stored.get(r.storage_name, (None, None))
+        want[r.run_id] = (r.storage_name, r.status, r.total_rows, rows_max, files_max,
+                          got_rows, got_files,
+                          None if got_rows is None else rows_max == got_rows,
+                          None if got_files is None else files_max == got_files)
+    got = {r.run_id: tuple(r)[1:] for r in progress.run_outcomes(ev, stats).collect()}
+    assert got == want
+    assert got[1][-2:] == (True, True) and got[3][1] == "failed" and got[4][-1] is None
