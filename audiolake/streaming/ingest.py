@@ -21,12 +21,12 @@ files: the output is exactly-once without a transactional table format.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from audiolake.operators.audio import audio_kind, audio_stem
-from audiolake.operators.indexing import CLIP_KEYS
+from audiolake.operators.indexing import CLIP_KEYS, index_rows
 from audiolake.plans.ingest import convert_clips
 from audiolake.session import path_exists
 
@@ -68,10 +68,11 @@ def process_batch(batch: DataFrame, batch_id: int, source_audio: DataFrame, out_
     else:
         clips = clips.withColumn("base", F.lit(None).cast("bigint"))
 
-    in_batch = Window.partitionBy("storage_name").orderBy("source_file", "file_row")
-    numbered = clips.withColumn(
-        "row_idx", F.coalesce(F.col("base"), F.lit(0)) + F.row_number().over(in_batch) - 1
-    ).drop("base").persist(StorageLevel.MEMORY_AND_DISK)
+    # Ranks inside the batch come from the range-partitioned index, so a dataset
+    # holding most of a batch is still numbered by many tasks.
+    numbered = (clips.join(index_rows(clips), CLIP_KEYS)
+                .withColumn("row_idx", F.coalesce(F.col("base"), F.lit(0)) + F.col("row_idx"))
+                .drop("base").persist(StorageLevel.MEMORY_AND_DISK))
 
     narrow = numbered.select(
         *CLIP_KEYS, "row_idx", audio_kind(F.col("audio")).alias("kind"),
@@ -79,8 +80,9 @@ def process_batch(batch: DataFrame, batch_id: int, source_audio: DataFrame, out_
                    F.col("audio.path"), F.col("row_idx")).alias("stem"))
     named = narrow.withColumn("name", F.when(F.col("kind").isin("samples", "embedded", "path"),
                                              F.concat(F.col("stem"), F.lit(".mp3"))))
-    first_in_batch = F.min("row_idx").over(Window.partitionBy("storage_name", "name"))
-    named = named.withColumn("_first", first_in_batch)
+    firsts = (named.filter(F.col("name").isNotNull()).groupBy("storage_name", "name")
+              .agg(F.min("row_idx").alias("_first")))
+    named = named.join(firsts, ["storage_name", "name"], "left")
     earlier = _read_before(spark, rows_path, batch_id, USED_NAMES_SCHEMA)
     if earlier is not None:
         datasets = named.select("storage_name").distinct()
