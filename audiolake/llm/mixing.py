@@ -93,24 +93,34 @@ def sampling_rates(cells: DataFrame, keep: float) -> DataFrame:
     return cells.withColumn("probability", F.least(F.lit(1.0), F.col("factor") * rate))
 
 
-def mix_to_targets(docs: DataFrame, keep: float = 0.5, evening: dict[str, float] | None = None,
-                   text: str = "text", doc_id: str = "doc_id", seed: int = 0) -> DataFrame:
-    """Add ``topic, tokens, probability, sampled`` to every document.
+def weigh(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", seed: int = 0) -> DataFrame:
+    """Add ``topic``, ``tokens`` and ``draw``, all that mixing needs of a text.
+
+    A ``topic`` in ``docs`` stays as it is. ``tokens`` counts the parts between
+    spaces, none for a null or empty text. ``draw`` is a number from 0 to 1 by
+    a seeded hash of the id, or of the text where the id is null.
+    """
+    if "topic" not in docs.columns:
+        docs = docs.withColumn("topic", F.coalesce(topic_of(F.col(text)), F.lit("general")))
+    spaces = F.length(text) - F.length(F.replace(F.col(text), F.lit(" "), F.lit("")))
+    key = F.coalesce(F.col(doc_id).cast("string"), F.col(text))
+    return (docs.withColumn("tokens", F.when(F.length(text) > 0, spaces + 1).otherwise(0).cast("long"))
+            .withColumn("draw", F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 53)) / F.lit(float(1 << 53))))
+
+
+def mix_to_targets(weighed: DataFrame, keep: float = 0.5, evening: dict[str, float] | None = None) -> DataFrame:
+    """Replace ``draw`` by ``probability`` and ``sampled`` in the result of :func:`weigh`.
 
     ``evening`` names the dimensions to rake over and how far each one's
-    shares are evened out; ``topic`` is found in the text unless ``docs`` has
-    that column. ``tokens`` counts runs of non-blank characters. Documents
-    are sampled independently by a seeded hash of their id (of their text
-    where the id is null), so repeated rows share one fate and a repeated run
-    gives the same sample. Null values of a dimension count as one value,
-    texts without words weigh nothing, and an empty table gives no rows.
+    shares are evened out. The sample holds about ``keep`` of all tokens;
+    repeated rows share one fate, and a repeated run gives the same sample.
+    Null values of a dimension count as one value, and an empty table gives no
+    rows. The table is read twice: store it first where that is cheaper than
+    finding topics again.
     """
     evening = evening or EVENING
     dims = list(evening)
-    if "topic" not in docs.columns:
-        docs = docs.withColumn("topic", F.coalesce(topic_of(F.col(text)), F.lit("general")))
-    docs = docs.withColumn("tokens", F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long"))
-    docs = docs.drop("probability", "sampled")
+    docs = weighed.drop("probability", "sampled")
     cells = materialize(docs.groupBy(*dims).agg(F.sum("tokens").alias("tokens")))
     raked = rake(cells, {d: evened_shares(cells, d, power) for d, power in evening.items()})
     rates = materialize(sampling_rates(raked, keep).select(
@@ -120,7 +130,5 @@ def mix_to_targets(docs: DataFrame, keep: float = 0.5, evening: dict[str, float]
     same_cell = F.lit(True)
     for d in dims:
         same_cell = same_cell & F.col(d).eqNullSafe(F.col(f"_{d}"))
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.coalesce(F.col(doc_id).cast("string"), F.col(text))),
-                  F.lit(1 << 53)) / F.lit(float(1 << 53))
-    return (docs.join(rates, same_cell).withColumn("sampled", draw < F.col("probability"))
-            .drop(*[f"_{d}" for d in dims]))
+    return (docs.join(rates, same_cell).withColumn("sampled", F.col("draw") < F.col("probability"))
+            .drop("draw", *[f"_{d}" for d in dims]))

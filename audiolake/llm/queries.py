@@ -15,8 +15,9 @@ from audiolake.sources.tables import read_table
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     """Half of all tokens, with the shares of sources and languages evened out."""
     docs = read_table(spark, root, "documents")
-    mixed = mixing.mix_to_targets(docs.select("doc_id", "text", "source", "lang"))
-    return mixed.select("doc_id", "source", "lang", "topic", "tokens", "probability", "sampled")
+    weighed = materialize(mixing.weigh(docs.select("doc_id", "text", "source", "lang")).drop("text"))
+    return mixing.mix_to_targets(weighed).select(
+        "doc_id", "source", "lang", "topic", "tokens", "probability", "sampled")
 
 
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:

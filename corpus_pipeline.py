@@ -35,7 +35,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A sample with half of all tokens, in which sources and languages weigh more evenly."""
-    return filter_by(docs, ["tokens", "probability", "sampled"], mixing.mix_to_targets, "sampled")
+    return filter_by(docs, ["tokens", "draw", "probability", "sampled"],
+                     lambda d: mixing.mix_to_targets(mixing.weigh(d)), "sampled")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
