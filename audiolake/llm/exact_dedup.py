@@ -26,20 +26,19 @@ def _by_content(docs: DataFrame, text: str, doc_id: str, keep: str,
     total = docs.count()
     hot = [r["digest"] for r in docs.groupBy(F.xxhash64(body).alias("digest")).count()
            .filter((F.col("count") * HOT_SHARE > total) & (F.col("count") > RUNS)).collect()]
-    run = F.lit(-1)
-    if hot:
-        run = F.when(F.xxhash64("_body").isin(hot),
-                     F.pmod(F.xxhash64(doc_id), F.lit(RUNS)).cast("int")).otherwise(-1)
+    run = F.when(F.xxhash64("_body").isin(hot), F.pmod(F.xxhash64(doc_id), F.lit(RUNS)).cast("int")).otherwise(-1)
+    # A constant run would be left out of the sort key, and the windows below then move all rows again.
+    keys = ["_body", "_run"] if hot else ["_body"]
     rows = docs.withColumn("_body", body)
     if normalise is None:
         # The sorted bytes are the text itself: move it once, with a mark for nulls.
         rows = rows.withColumn("_null", F.col(text).isNull()).drop(text)
-    rows = rows.withColumn("_run", run).repartitionByRange("_body", "_run")
+    rows = (rows.withColumn("_run", run) if hot else rows).repartitionByRange(*keys)
 
     def ranked(c):
         return F.col(c).asc_nulls_last() if keep == "smallest" else F.col(c).desc_nulls_last()
 
-    equals = Window.partitionBy("_body", "_run").orderBy(ranked(doc_id))
+    equals = Window.partitionBy(*keys).orderBy(ranked(doc_id))
     whole = equals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     marked = rows.select("*", (F.row_number().over(equals) == 1).alias("_kept"),
                          F.first(doc_id).over(whole).alias("_keep_id"),
