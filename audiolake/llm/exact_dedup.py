@@ -1,8 +1,8 @@
 """Exact duplicates by content sort.
 
-Texts are range-partitioned between sampled splitters and sorted, so equal
-texts lie next to each other; neighbours are compared in full and each run of
-equals keeps one row. A text that makes up a large share of all rows is dealt
+Texts are range-partitioned between sampled splitters and sorted, by their first
+characters, then by digest and content, so equal texts lie next to each other;
+neighbours are compared in full and each run of equals keeps one row. A text that makes up a large share of all rows is dealt
 over several runs, which are merged afterwards.
 """
 
@@ -28,17 +28,19 @@ def _by_content(docs: DataFrame, text: str, doc_id: str, keep: str,
            .filter((F.col("count") * HOT_SHARE > total) & (F.col("count") > RUNS)).collect()]
     run = F.when(F.xxhash64("_body").isin(hot), F.pmod(F.xxhash64(doc_id), F.lit(RUNS)).cast("int")).otherwise(-1)
     # A constant run would be left out of the sort key, and the windows below then move all rows again.
-    keys = ["_body", "_run"] if hot else ["_body"]
+    keys = ["_start", "_digest", *(["_run"] if hot else [])]
     rows = docs.withColumn("_body", body)
     if normalise is None:
         # The sorted bytes are the text itself: move it once, with a mark for nulls.
         rows = rows.withColumn("_null", F.col(text).isNull()).drop(text)
+    # Splitters are sampled from the texts' first bytes and digests: whole texts would fill the driver.
+    rows = rows.withColumn("_start", F.substring("_body", 1, 32)).withColumn("_digest", F.xxhash64("_body"))
     rows = (rows.withColumn("_run", run) if hot else rows).repartitionByRange(*keys)
 
     def ranked(c):
         return F.col(c).asc_nulls_last() if keep == "smallest" else F.col(c).desc_nulls_last()
 
-    equals = Window.partitionBy(*keys).orderBy(ranked(doc_id))
+    equals = Window.partitionBy(*keys, "_body").orderBy(ranked(doc_id))
     whole = equals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     marked = rows.select("*", (F.row_number().over(equals) == 1).alias("_kept"),
                          F.first(doc_id).over(whole).alias("_keep_id"),
