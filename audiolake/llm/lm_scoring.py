@@ -76,17 +76,23 @@ def _blocks(batches):
                               ("counts", pa.binary()), ("tokens", pa.binary())]))
 
 
+def _rows(batches):
+    """Rows one by one: a batch of blocks would be large as Python objects."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
 def _by_range(ranges: int):
     def run(batches):
         borders = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
-        for batch in batches:
-            for row in batch.to_pylist():
-                words, counts = np.frombuffer(row["words"], np.uint64), _unpack(row["counts"], "<i4", row["n_words"])
-                cuts = [0, *np.searchsorted(words, borders).tolist(), len(words)]
-                yield pa.RecordBatch.from_pydict({
-                    "block": pa.array([row["block"]] * ranges, pa.int64()), "range": pa.array(range(ranges), pa.int32()),
-                    "words": [words[a:b].tobytes() for a, b in zip(cuts, cuts[1:])],
-                    "counts": [counts[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]})
+        for row in _rows(batches):
+            words, counts = np.frombuffer(row["words"], np.uint64), _unpack(row["counts"], "<i4", row["n_words"])
+            cuts = [0, *np.searchsorted(words, borders).tolist(), len(words)]
+            yield pa.RecordBatch.from_pydict({
+                "block": pa.array([row["block"]] * ranges, pa.int64()), "range": pa.array(range(ranges), pa.int32()),
+                "words": [words[a:b].tobytes() for a, b in zip(cuts, cuts[1:])],
+                "counts": [counts[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]})
     return run
 
 
@@ -156,23 +162,22 @@ class Vocabulary:
 def _coded(vocabulary: Vocabulary):
     """One row per document: its classes, and all that depends on counts alone."""
     def run(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                words, parts = np.frombuffer(row["words"], np.uint64), sorted(row["parts"], key=lambda p: p["range"])
-                borders = [(i << 64) // len(parts) for i in range(1, len(parts))]
-                cuts = [0, *np.searchsorted(words, np.array(borders, np.uint64)).tolist(), len(words)]
-                counts = np.concatenate([_unpack(p["totals"], "<i8", b - a) for p, a, b in zip(parts, cuts, cuts[1:])])
-                kind, inside = vocabulary.describe(words, counts)
-                token = _unpack(row["tokens"], "<u4", sum(row["lengths"]))
-                starts = np.cumsum(row["lengths"]) - row["lengths"]
-                base = np.log10(counts + 1) - np.log10(vocabulary.n_tokens + vocabulary.n_types + 1)
-                classes = np.split(kind.astype(np.uint8)[token], starts[1:])
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": pa.array(row["doc_ids"], pa.int64()), "learn": pa.array(row["learn"], pa.bool_()),
-                    "n_tokens": pa.array(row["lengths"], pa.int64()),
-                    "n_known": np.add.reduceat((counts > 0)[token], starts, dtype=np.int64),
-                    "base_score": np.add.reduceat(base[token], starts), "inside": np.add.reduceat(inside[token], starts),
-                    "classes": pa.array([c.tobytes() for c in classes], pa.binary())})
+        for row in _rows(batches):
+            words, parts = np.frombuffer(row["words"], np.uint64), sorted(row["parts"], key=lambda p: p["range"])
+            borders = [(i << 64) // len(parts) for i in range(1, len(parts))]
+            cuts = [0, *np.searchsorted(words, np.array(borders, np.uint64)).tolist(), len(words)]
+            counts = np.concatenate([_unpack(p["totals"], "<i8", b - a) for p, a, b in zip(parts, cuts, cuts[1:])])
+            kind, inside = vocabulary.describe(words, counts)
+            token = _unpack(row["tokens"], "<u4", sum(row["lengths"]))
+            starts = np.cumsum(row["lengths"]) - row["lengths"]
+            base = np.log10(counts + 1) - np.log10(vocabulary.n_tokens + vocabulary.n_types + 1)
+            classes = np.split(kind.astype(np.uint8)[token], starts[1:])
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": pa.array(row["doc_ids"], pa.int64()), "learn": pa.array(row["learn"], pa.bool_()),
+                "n_tokens": pa.array(row["lengths"], pa.int64()),
+                "n_known": np.add.reduceat((counts > 0)[token], starts, dtype=np.int64),
+                "base_score": np.add.reduceat(base[token], starts), "inside": np.add.reduceat(inside[token], starts),
+                "classes": pa.array([c.tobytes() for c in classes], pa.binary())})
     return run
 
 
