@@ -20,7 +20,7 @@ ORDER = 3
 TRAINING_TEXTS = 800  # per language
 MARGIN = 0.5  # nats a character beyond the strangest calibration text
 UNKNOWN = "und"
-CHARACTERS = 1 << 20  # scored at a time
+CHARACTERS = 1 << 18  # scored at a time
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -86,14 +86,13 @@ class CharacterModel:
 def cross_entropies(models: list[CharacterModel], texts: list[str]) -> np.ndarray:
     """Nats per character of each text (rows) under each model (columns); 0 for an empty text."""
     sums, lengths = np.zeros((len(texts), len(models))), np.zeros(len(texts))
-    codes = [_code_points(t) for t in texts]
     start = 0
-    while start < len(codes):
-        end, size = start + 1, len(codes[start])
-        while end < len(codes) and size + len(codes[end]) <= CHARACTERS:
-            size += len(codes[end])
+    while start < len(texts):
+        end, size = start + 1, len(texts[start])
+        while end < len(texts) and size + len(texts[end]) <= CHARACTERS:
+            size += len(texts[end])
             end += 1
-        group = codes[start:end]
+        group = [_code_points(t) for t in texts[start:end]]
         grams, real = _grams(group)
         at = np.flatnonzero(real)
         _, first, which = np.unique(grams[-1][at], return_index=True, return_inverse=True)

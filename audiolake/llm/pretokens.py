@@ -58,7 +58,7 @@ class WordCache:
     At ``limit`` strings all are let go.
     """
 
-    def __init__(self, compute: Callable[[list[str]], list], limit: int = 800_000):
+    def __init__(self, compute: Callable[[list[str]], list], limit: int = 600_000):
         self._compute, self._limit, self._held = compute, limit, {}
 
     def lookup(self, wanted: list[list[str]]) -> list[list]:
