@@ -51,17 +51,24 @@ def _to_int16(raw: bytes, width: int) -> np.ndarray:
     raise DecodeError(f"unsupported sample width {width}")
 
 
-def decode_wav(data: bytes) -> tuple[int, int, np.ndarray]:
-    """Return ``(sample_rate, channels, pcm)`` with ``pcm`` int16 of shape (frames, channels)."""
+def decode_wav(data: bytes, streamed: bool = False) -> tuple[int, int, np.ndarray]:
+    """Return ``(sample_rate, channels, pcm)`` with ``pcm`` int16 of shape (frames, channels).
+
+    A file with fewer frames than its header declares is truncated and not
+    decoded. ``streamed`` files were written without knowing their length.
+    """
     try:
         with wave.open(io.BytesIO(data)) as w:
             rate, channels, width = w.getframerate(), w.getnchannels(), w.getsampwidth()
-            raw = w.readframes(w.getnframes())
+            declared = w.getnframes()
+            raw = w.readframes(declared)
     except (wave.Error, EOFError, struct.error, ValueError) as exc:
         raise DecodeError(f"not a readable WAV file: {exc}") from exc
     if channels < 1 or rate < 1:
         raise DecodeError("WAV header has no channels or no rate")
     frame_bytes = width * channels
+    if not streamed and len(raw) < declared * frame_bytes:
+        raise DecodeError(f"truncated: {len(raw) // frame_bytes} of {declared} frames")
     usable = len(raw) - len(raw) % frame_bytes
     pcm = _to_int16(raw[:usable], width).reshape(-1, channels)
     return rate, channels, pcm
@@ -76,12 +83,13 @@ def decode_with_ffmpeg(data: bytes) -> tuple[int, int, np.ndarray]:
                            input=data, capture_output=True, check=False)
     if probe.returncode != 0:
         raise DecodeError("ffmpeg could not decode the file")
-    return decode_wav(probe.stdout)
+    return decode_wav(probe.stdout, streamed=True)
 
 
 def decode_audio_file(data: bytes) -> tuple[int, int, np.ndarray]:
-    """Decode a WAV file natively, anything else through ffmpeg when installed."""
-    if data[:4] == b"RIFF" or not ffmpeg_path():
+    """Decode a PCM WAV file natively, anything else through ffmpeg when installed."""
+    pcm_wav = data[:4] == b"RIFF" and data[20:22] in (b"\x01\x00", b"\xfe\xff")
+    if pcm_wav or not ffmpeg_path():
         return decode_wav(data)
     return decode_with_ffmpeg(data)
 

@@ -23,7 +23,11 @@ CODEC_SUFFIX = {"mp3": ".mp3", "wav": ".wav"}
 
 
 def _local(root: str) -> str:
-    return root[len("file:"):] if root.startswith("file:") else root
+    """The folder as a path for ordinary file calls, which know no other scheme than ``file``."""
+    scheme, found, rest = root.partition(":")
+    if found and "/" not in scheme and scheme != "file":
+        raise ValueError(f"the export writes to mounted folders only, not to {root!r}")
+    return rest if found and scheme == "file" else root
 
 
 def _safe_join(root: str, rel: str) -> str:

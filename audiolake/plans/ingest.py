@@ -18,6 +18,7 @@ Plan, per the cost of each step at scale:
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -54,7 +55,11 @@ def _channels(samples: pa.Array, i: int) -> list[np.ndarray] | None:
 
 
 def _converter(codec: str):
-    """Arrow-batch converter; path clips without their file yet come out ``pending``."""
+    """Arrow-batch converter; path clips without their file yet come out ``pending``.
+
+    Clips whose file can't be decoded or encoded, or whose samples come without
+    a positive sample rate, are ``rejected`` with the reason.
+    """
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = batch.num_rows
@@ -67,21 +72,26 @@ def _converter(codec: str):
             for i in range(n):
                 kind = kinds[i]
                 st, r, c, b, e = "no_audio", None, None, None, None
-                if kind == "samples":
-                    mono = codecs.downmix_float(_channels(samples_col, i) or [])
-                    if len(mono) > 0:
-                        r = int(rates_in[i] or 0)
-                        pcm = codecs.quantize_pcm16(mono)
-                        st, c, b = "converted", len(pcm), codecs.encode(pcm, r, codec)
-                elif kind == "embedded" or (kind == "path" and found[i]):
-                    try:
+                try:
+                    if kind == "samples":
+                        mono = codecs.downmix_float(_channels(samples_col, i) or [])
+                        if len(mono) > 0:
+                            r = rates_in[i]
+                            if r is None or r < 1:
+                                raise codecs.DecodeError(f"no usable sample rate: {r}")
+                            pcm = codecs.quantize_pcm16(mono)
+                            b = codecs.encode(pcm, r, codec)
+                            st, c = "converted", len(pcm)
+                    elif kind == "embedded" or (kind == "path" and found[i]):
                         r, _, pcm = codecs.decode_audio_file(data_col[i].as_py())
                         mono = codecs.downmix_pcm16(pcm)
-                        st, c, b = "converted", len(mono), codecs.encode(mono, r, codec)
-                    except codecs.DecodeError as exc:
-                        st, r, e = "rejected", None, str(exc)
-                elif kind == "path":
-                    st = "pending" if found[i] is None else "missing"
+                        b = codecs.encode(mono, r, codec)
+                        st, c = "converted", len(mono)
+                    elif kind == "path":
+                        st = "pending" if found[i] is None else "missing"
+                except (ValueError, RuntimeError, OverflowError, struct.error) as exc:
+                    # One clip that can't be read or encoded is set aside; the others go on.
+                    st, r, e = "rejected", None, str(exc)
                 status.append(st)
                 rate.append(r)
                 count.append(c)
@@ -146,18 +156,6 @@ def convert_referenced(staged: DataFrame, source_audio: DataFrame, codec: str =
     return pending.mapInArrow(_converter(codec), STAGED_SCHEMA)
 
 
-def convert_clips(clips: DataFrame, source_audio: DataFrame, codec: str = "auto") -> DataFrame:
-    """Lazy conversion of every clip row, for callers that hold a bounded batch.
-
-    The staged form reads the payload twice here (once for the pending rows),
-    which is fine for a persisted micro-batch; the batch ingest stages to
-    storage instead.
-    """
-    staged = stage_clips(clips, codec)
-    direct = staged.filter(F.col("status") != "pending")
-    return direct.unionByName(convert_referenced(staged, source_audio, codec))
-
-
 def labels_from_staged(staged: DataFrame) -> DataFrame:
     """Every distinct clip's ``row_idx`` and, for clips with audio, its output file."""
     inputs = (staged.select(*CLIP_KEYS, "kind", "audio_filename",
@@ -187,9 +185,17 @@ def ingest_frame(clips: DataFrame, source_audio: DataFrame, codec: str = "auto",
     stage_dir = stage_dir or scratch_path(spark, "ingest-stage")
     stage_clips(clips, codec).write.mode("overwrite").parquet(stage_dir)
     staged = spark.read.parquet(stage_dir)
+    return label_clips(staged, convert_referenced(staged, source_audio, codec))
+
+
+def label_clips(staged: DataFrame, referenced: DataFrame) -> DataFrame:
+    """Join converted clips with their index and output path, one row per distinct clip.
+
+    ``staged`` comes from :func:`stage_clips`, ``referenced`` holds its
+    ``pending`` rows after :func:`convert_referenced`.
+    """
     labels = labels_from_staged(staged)
-    converted = (staged.filter(F.col("status") != "pending")
-                 .unionByName(convert_referenced(staged, source_audio, codec))
+    converted = (staged.filter(F.col("status") != "pending").unionByName(referenced)
                  .drop("audio_filename", "name_filename", "name_path"))
     joined = converted.join(labels, CLIP_KEYS).dropDuplicates(CLIP_KEYS)
     return joined.withColumn(

@@ -1,124 +1,42 @@
-"""Ingest of clips that arrive as a stream of unknown length.
-
-Clips are expected in source order within each dataset, ``(source_file,
-file_row)``, so a row's index is the dataset's count of rows already taken
-plus its rank in the micro-batch. Each micro-batch (``foreachBatch``):
-
-1. drops copies inside the batch and rows at or before the dataset's last
-   taken key (repeats from an earlier batch);
-2. numbers the new rows from the per-dataset offsets of earlier batches;
-3. names them, looking up names already used by earlier batches of the same
-   datasets (partition-pruned by dataset);
-4. converts them with the same per-clip code as the batch ingest;
-5. writes its rows and its new offsets under ``batch_id=<id>``, replacing
-   any partial output of an earlier attempt at the same batch.
-
-Offsets are read only from batches before the current one, so a batch that
-is replayed after a crash sees the same inputs and writes the same rows and
-files: the output is exactly-once without a transactional table format.
+"""Ingest of clips that arrive as a stream of unknown length and in any order.
+
+Each micro-batch (``foreachBatch``) converts its clips once, with the same code
+as the batch ingest, and writes them under ``batch_id=<id>``, replacing any
+partial output of an earlier attempt at the same batch. A row's index and file
+name depend on rows that may still come, so they are worked out when the result
+is read, from the narrow key and name columns of all batches. A late row is so
+never lost, and a row that came twice counts once.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from audiolake.operators.audio import audio_kind, audio_stem
-from audiolake.operators.indexing import CLIP_KEYS, index_rows
-from audiolake.plans.ingest import convert_clips
-from audiolake.session import path_exists
+from audiolake.plans.ingest import (STAGED_SCHEMA, convert_referenced, label_clips, stage_clips)
 
-ROWS_DIR = "rows"
-OFFSETS_DIR = "offsets"
+STAGED_DIR = "clips"
+REFERENCED_DIR = "referenced"
 
 
-# Columns read back from earlier batches; a batch with no rows leaves a folder
-# without data files, so the schema is given rather than inferred.
-OFFSETS_SCHEMA = ("storage_name string, next_idx bigint, "
-                  "last_key struct<source_file:string,file_row:int>, batch_id int")
-USED_NAMES_SCHEMA = "storage_name string, name string, batch_id int"
+def _write_batch(rows: DataFrame, batch_id: int, path: str) -> None:
+    (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
-def _read_before(spark: SparkSession, path: str, batch_id: int,
-                 schema: str) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    return spark.read.schema(schema).parquet(path).filter(F.col("batch_id") < batch_id)
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(f"{STAGED_SCHEMA}, batch_id int").parquet(path)
 
 
 def process_batch(batch: DataFrame, batch_id: int, source_audio: DataFrame, out_dir: str,
                   codec: str = "auto") -> None:
-    """Ingest one micro-batch of clips idempotently (see the module notes)."""
-    spark = batch.sparkSession
-    rows_path, offsets_path = f"{out_dir}/{ROWS_DIR}", f"{out_dir}/{OFFSETS_DIR}"
-    clips = batch.dropDuplicates(CLIP_KEYS)
-    key = F.struct("source_file", "file_row")
-
-    previous = _read_before(spark, offsets_path, batch_id, OFFSETS_SCHEMA)
-    if previous is not None:
-        latest = (previous.groupBy("storage_name")
-                  .agg(F.max_by(F.struct("next_idx", "last_key"), "batch_id").alias("o"))
-                  .select("storage_name", F.col("o.next_idx").alias("base"),
-                          F.col("o.last_key").alias("last_key")))
-        clips = (clips.join(latest, "storage_name", "left")
-                 .filter(F.col("last_key").isNull() | (key > F.col("last_key")))
-                 .drop("last_key"))
-    else:
-        clips = clips.withColumn("base", F.lit(None).cast("bigint"))
-
-    # Ranks inside the batch come from the range-partitioned index, so a dataset
-    # holding most of a batch is still numbered by many tasks.
-    numbered = (clips.join(index_rows(clips), CLIP_KEYS)
-                .withColumn("row_idx", F.coalesce(F.col("base"), F.lit(0)) + F.col("row_idx"))
-                .drop("base").persist(StorageLevel.MEMORY_AND_DISK))
-
-    narrow = numbered.select(
-        *CLIP_KEYS, "row_idx", audio_kind(F.col("audio")).alias("kind"),
-        audio_stem(audio_kind(F.col("audio")), F.col("audio_filename"), F.col("audio.filename"),
-                   F.col("audio.path"), F.col("row_idx")).alias("stem"))
-    named = narrow.withColumn("name", F.when(F.col("kind").isin("samples", "embedded", "path"),
-                                             F.concat(F.col("stem"), F.lit(".mp3"))))
-    firsts = (named.filter(F.col("name").isNotNull()).groupBy("storage_name", "name")
-              .agg(F.min("row_idx").alias("_first")))
-    named = named.join(firsts, ["storage_name", "name"], "left")
-    earlier = _read_before(spark, rows_path, batch_id, USED_NAMES_SCHEMA)
-    if earlier is not None:
-        datasets = named.select("storage_name").distinct()
-        used = (earlier.join(datasets, "storage_name", "left_semi")
-                .filter(F.col("name").isNotNull())
-                .select("storage_name", "name").distinct().withColumn("_used", F.lit(True)))
-        named = named.join(used, ["storage_name", "name"], "left")
-    else:
-        named = named.withColumn("_used", F.lit(None).cast("boolean"))
-    plain = F.col("_used").isNull() & (F.col("row_idx") == F.col("_first"))
-    named = named.withColumn(
-        "file_path",
-        F.when(F.col("name").isNull(), F.lit(None).cast("string"))
-        .when(plain, F.concat(F.lit("audio/"), F.col("name")))
-        .otherwise(F.concat(F.lit("audio/"), F.col("row_idx").cast("string"), F.lit("/"),
-                            F.col("name"))))
-
-    converted = convert_clips(numbered.drop("row_idx"), source_audio, codec).drop(
-        "audio_filename", "name_filename", "name_path")
-    result = (converted.join(named.select(*CLIP_KEYS, "row_idx", "name", "file_path"), CLIP_KEYS)
-              .withColumn("audio_path",
-                          F.when(F.col("status") == "converted",
-                                 F.concat(F.col("storage_name"), F.lit("/"), F.col("file_path"))))
-              .withColumn("batch_id", F.lit(batch_id)))
-    (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(rows_path))
-
-    offsets = (numbered.groupBy("storage_name")
-               .agg(F.max(F.struct("row_idx", "source_file", "file_row")).alias("m"))
-               .select("storage_name", (F.col("m.row_idx") + 1).alias("next_idx"),
-                       F.struct(F.col("m.source_file").alias("source_file"),
-                                F.col("m.file_row").alias("file_row")).alias("last_key"),
-                       F.lit(batch_id).alias("batch_id")))
-    (offsets.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(offsets_path))
-    numbered.unpersist()
+    """Convert one micro-batch of clips and store it, the same however often it runs."""
+    staged_path = f"{out_dir}/{STAGED_DIR}"
+    _write_batch(stage_clips(batch, codec), batch_id, staged_path)
+    staged = _read(batch.sparkSession, staged_path).filter(F.col("batch_id") == batch_id)
+    _write_batch(convert_referenced(staged, source_audio, codec), batch_id,
+                 f"{out_dir}/{REFERENCED_DIR}")
 
 
 def start_ingest_stream(clips_stream: DataFrame, source_audio: DataFrame, out_dir: str,
@@ -135,5 +53,7 @@ def start_ingest_stream(clips_stream: DataFrame, source_audio: DataFrame, out_di
 
 
 def ingest_stream_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The rows written so far, one per distinct clip."""
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/{ROWS_DIR}")
+    """The clips stored so far, one row each, indexed and named as by the batch ingest."""
+    out = out_dir.rstrip("/")
+    return label_clips(_read(spark, f"{out}/{STAGED_DIR}").drop("batch_id"),
+                       _read(spark, f"{out}/{REFERENCED_DIR}").drop("batch_id"))
