@@ -51,7 +51,7 @@ def meeting_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
     In a band with sets of up to ``n`` shingles before growth, linked sets
     differ in at most ``d = (100 - percent) * n / percent`` shingles. Of
-    ``1.5 d + 1`` parts more than half of ``d`` are then identical. Parts with
+    ``1.25 d + 1`` parts more than a quarter of ``d`` are then identical. Parts with
     few shingles say little; both sets leave out the smallest ones, fewer
     than are sure to agree.
     """
@@ -61,7 +61,7 @@ def meeting_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         differ = (100 - percent) * high // percent
         if not differ:
             continue  # only identical sets link
-        spare = differ // 2
+        spare = differ // 4
         parts = differ + spare + 1
         part = ((spread * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
         sizes = np.bincount(part, minlength=parts)
@@ -125,11 +125,21 @@ def links_within(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return out
 
 
+def _pack(shingles: np.ndarray) -> bytes:
+    """Six bytes of each hash: enough to tell the shingles of one region apart."""
+    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    six = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return np.pad(six, ((0, 0), (0, 2))).view("<u8").ravel()
+
+
 def _region_links(percent: int):
     def run(table: pa.Table) -> pa.Table:
         rows = sorted(zip(table["node"].to_pylist(), table["shingles"].to_pylist()))
         names = [n for n, _ in rows]
-        found = links_within([np.frombuffer(s, np.uint64) for _, s in rows], percent) if len(rows) > 1 else []
+        found = links_within([_unpack(s) for _, s in rows], percent) if len(rows) > 1 else []
         return pa.table({"a": pa.array([names[i] for i, _ in found], pa.int64()),
                          "b": pa.array([names[j] for _, j in found], pa.int64())})
     return run
@@ -189,7 +199,7 @@ def _join_regions(docs: DataFrame, regions: DataFrame, words: int, percent: int,
             node = set_name(s)
             bit = node % FILTER_BITS
             hit = len(s) and int(wanted.value[bit >> 6]) >> (bit & 63) & 1
-            out.append({"node": node, "shingles": s.tobytes()} if hit else None)
+            out.append({"node": node, "shingles": _pack(s)} if hit else None)
         return {"_set": out}
 
     sets = with_text_columns(docs, text, "_set struct<node:long,shingles:binary>", shingles, [])
