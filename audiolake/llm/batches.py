@@ -14,6 +14,26 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 
 SLICE_BYTES = 4 << 20
 
+# What the latest pass over texts holds in this Python worker.
+_held: dict[str, object] = {}
+
+
+def held_in_worker(name: str, build: Callable[[], object]) -> object:
+    """A value that a pass builds once per Python worker and finds again in later partitions."""
+    if name not in _held:
+        _held[name] = build()
+    return _held[name]
+
+
+def begin_pass(columns: str) -> None:
+    """Let go of what a pass that adds other columns left in this worker.
+
+    Spark hands Python workers on from one stage to the next.
+    """
+    if _held.get("columns") != columns:
+        _held.clear()
+        _held["columns"] = columns
+
 
 def slices(batches: Iterator[pa.RecordBatch], column: str,
            limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -48,6 +68,7 @@ def with_text_columns(docs: DataFrame, text: str, fields: str,
     schema = StructType([source.schema[c] for c in kept] + list(added))
 
     def run(batches):
+        begin_pass(fields)
         for piece in slices(batches, "_text"):
             out = compute(piece.column("_text").to_pylist())
             yield pa.RecordBatch.from_arrays(

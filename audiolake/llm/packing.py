@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 import zlib
 from array import array
-from functools import lru_cache
 
 import numpy as np
 import tiktoken
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from audiolake.llm.batches import with_text_columns
+from audiolake.llm.batches import held_in_worker, with_text_columns
 from audiolake.llm.numbering import number_rows
 from audiolake.llm.pretokens import PATTERN, PartCache, SpecialStrings, byte_symbols
 from audiolake.session import materialize
@@ -107,9 +106,8 @@ class TokenIds:
                 for t in texts]
 
 
-@lru_cache(maxsize=4)
 def _cached_ids(tokenizer_file: str) -> PartCache:
-    return PartCache(TokenIds(tokenizer_file))
+    return held_in_worker(tokenizer_file, lambda: PartCache(TokenIds(tokenizer_file)))
 
 
 def token_pieces(docs: DataFrame, capacity: int, tokenizer_file: str | None = None, end_id: int = 2,

@@ -9,12 +9,11 @@ from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from audiolake.llm.batches import with_text_columns
+from audiolake.llm.batches import held_in_worker, with_text_columns
 from audiolake.llm.pretokens import SpecialStrings, WordCache, byte_symbols, pieces
 
 NO_RANK = np.int64(1 << 40)
@@ -79,9 +78,9 @@ class MergeTable:
         return counts.tolist()
 
 
-@lru_cache(maxsize=4)
 def _cached_counts(tokenizer_file: str) -> tuple[SpecialStrings, WordCache]:
-    return SpecialStrings(tokenizer_file), WordCache(MergeTable(tokenizer_file).count)
+    return held_in_worker(tokenizer_file, lambda: (SpecialStrings(tokenizer_file),
+                                                   WordCache(MergeTable(tokenizer_file).count)))
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str | None = None, text: str = "text",
