@@ -163,7 +163,8 @@ def _indexed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classify_audio(spark: SparkSession, root: str) -> DataFrame:
-    return _indexed(spark, root).select("storage_name", "row_idx", "kind")
+    clips = _clips(spark, root)
+    return audio.naming_inputs(clips, indexing.index_rows(clips)).select("storage_name", "row_idx", "kind")
 
 
 def path_stem(spark: SparkSession, root: str) -> DataFrame:
@@ -192,20 +193,23 @@ def resolve_audio_paths(spark: SparkSession, root: str) -> DataFrame:
 
 def decode_audio(spark: SparkSession, root: str) -> DataFrame:
     clips = _clips(spark, root)
-    files = audio.audio_files(clips, indexing.index_rows(clips), _t(spark, root, "source_audio"))
-    return audio.decode_audio(files)
+    return audio.decode_audio(audio.audio_files(clips, _t(spark, root, "source_audio")),
+                              indexing.index_rows(clips))
 
 
 def downmix_mono(spark: SparkSession, root: str) -> DataFrame:
-    return audio.downmix_mono(_indexed(spark, root))
+    clips = _clips(spark, root)
+    return audio.downmix_mono(clips, indexing.index_rows(clips))
 
 
 def quantize_pcm16(spark: SparkSession, root: str) -> DataFrame:
-    return audio.quantize_pcm16(_indexed(spark, root))
+    clips = _clips(spark, root)
+    return audio.quantize_pcm16(clips, indexing.index_rows(clips))
 
 
 def pack_wav(spark: SparkSession, root: str) -> DataFrame:
-    return audio.pack_wav(_indexed(spark, root))
+    clips = _clips(spark, root)
+    return audio.pack_wav(clips, indexing.index_rows(clips))
 
 
 def sanitize_metadata(spark: SparkSession, root: str) -> DataFrame:

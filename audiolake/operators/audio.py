@@ -181,20 +181,25 @@ def quantize_expr(mono: Column) -> Column:
     return F.transform(mono, q)
 
 
-def samples_rows(clips_indexed: DataFrame) -> DataFrame:
-    return clips_indexed.filter(F.col("kind") == "samples")
+def samples_values(clips: DataFrame, index: DataFrame, **values: Column) -> DataFrame:
+    """``values`` of each distinct float-sample clip, with its ``row_idx``.
+
+    They are worked out where the clip lies, so only results are shuffled to
+    remove copies.
+    """
+    return (clips.filter(audio_kind(F.col("audio")) == "samples")
+            .select(*CLIP_KEYS, *[c.alias(name) for name, c in values.items()])
+            .dropDuplicates(CLIP_KEYS).join(index, CLIP_KEYS)
+            .select("storage_name", "row_idx", *values))
 
 
-def downmix_mono(clips_indexed: DataFrame) -> DataFrame:
-    return samples_rows(clips_indexed).select(
-        "storage_name", "row_idx", downmix_expr(F.col("audio.samples")).alias("mono"),
-        F.col("audio.sampling_rate").alias("sample_rate"))
+def downmix_mono(clips: DataFrame, index: DataFrame) -> DataFrame:
+    return samples_values(clips, index, mono=downmix_expr(F.col("audio.samples")),
+                          sample_rate=F.col("audio.sampling_rate"))
 
 
-def quantize_pcm16(clips_indexed: DataFrame) -> DataFrame:
-    return samples_rows(clips_indexed).select(
-        "storage_name", "row_idx",
-        quantize_expr(downmix_expr(F.col("audio.samples"))).alias("pcm"))
+def quantize_pcm16(clips: DataFrame, index: DataFrame) -> DataFrame:
+    return samples_values(clips, index, pcm=quantize_expr(downmix_expr(F.col("audio.samples"))))
 
 
 def _pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,12 +214,10 @@ def _pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             names=["storage_name", "row_idx", "wav", "size_bytes"])
 
 
-def pack_wav(clips_indexed: DataFrame) -> DataFrame:
+def pack_wav(clips: DataFrame, index: DataFrame) -> DataFrame:
     """Mono 16-bit WAV of each float-sample clip at its source rate."""
-    pcm = samples_rows(clips_indexed).select(
-        "storage_name", "row_idx",
-        quantize_expr(downmix_expr(F.col("audio.samples"))).alias("pcm"),
-        F.col("audio.sampling_rate").alias("sample_rate"))
+    pcm = samples_values(clips, index, pcm=quantize_expr(downmix_expr(F.col("audio.samples"))),
+                         sample_rate=F.col("audio.sampling_rate"))
     return pcm.mapInArrow(_pack_batches,
                           "storage_name string, row_idx bigint, wav binary, size_bytes bigint")
 
@@ -236,36 +239,39 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 for k in ("sample_rate", "channels", "frames"):
                     out[k].append(None)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("storage_name"), batch.column("row_idx"), pa.array(out["ok"], pa.bool_()),
+            [*[batch.column(k) for k in CLIP_KEYS], pa.array(out["ok"], pa.bool_()),
              pa.array(out["sample_rate"], pa.int32()), pa.array(out["channels"], pa.int32()),
              pa.array(out["frames"], pa.int64())],
-            names=["storage_name", "row_idx", "ok", "sample_rate", "channels", "frames"])
+            names=[*CLIP_KEYS, "ok", "sample_rate", "channels", "frames"])
 
 
-def audio_files(clips: DataFrame, index: DataFrame, source_audio: DataFrame) -> DataFrame:
+def audio_files(clips: DataFrame, source_audio: DataFrame) -> DataFrame:
     """The file behind each embedded clip and each path clip whose file exists.
 
     Embedded bytes come from the clip itself; referenced files are joined in
     from ``source_audio`` by exact path. Only path rows take part in the join.
+    Repeated clip rows stay repeated.
     """
     kind = audio_kind(F.col("audio"))
-    embedded = (clips.filter(kind == "embedded").dropDuplicates(CLIP_KEYS)
-                .select(*CLIP_KEYS, F.col("audio.bytes").alias("data")))
+    embedded = clips.filter(kind == "embedded").select(*CLIP_KEYS, F.col("audio.bytes").alias("data"))
     referenced = (clips.filter(kind == "path")
                   .select(*CLIP_KEYS, F.col("audio.path").alias("_path"))
-                  .dropDuplicates(CLIP_KEYS)
                   .join(source_audio.select(F.col("path").alias("_path"),
                                             F.col("content").alias("data")), "_path")
                   .drop("_path"))
-    return embedded.unionByName(referenced).join(index, CLIP_KEYS)
+    return embedded.unionByName(referenced)
 
 
-def decode_audio(files: DataFrame) -> DataFrame:
-    """Rate, channels and frames of each file, or ``ok = false``."""
-    return (files.select("storage_name", "row_idx", "data")
-            .mapInArrow(_decode_batches,
-                        "storage_name string, row_idx bigint, ok boolean, sample_rate int, "
-                        "channels int, frames bigint"))
+def decode_audio(files: DataFrame, index: DataFrame) -> DataFrame:
+    """Rate, channels and frames of each distinct clip's file, or ``ok = false``.
+
+    Files are decoded where they lie; only these columns are shuffled.
+    """
+    keys = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in files.select(*CLIP_KEYS).schema)
+    return (files.select(*CLIP_KEYS, "data")
+            .mapInArrow(_decode_batches, f"{keys}, ok boolean, sample_rate int, channels int, frames bigint")
+            .dropDuplicates(CLIP_KEYS).join(index, CLIP_KEYS)
+            .select("storage_name", "row_idx", "ok", "sample_rate", "channels", "frames"))
 
 
 CLASSIFY_AUDIO_SQL = """

@@ -24,12 +24,10 @@ def _duration(samples: F.Column, rate: F.Column) -> F.Column:
 
 def clip_durations_rows(clips: DataFrame) -> DataFrame:
     """Distinct float-sample clips with a positive rate and their duration in seconds."""
-    rows = (clips.filter(audio_kind(F.col("audio")) == "samples")
-            .select(*CLIP_KEYS, F.col("audio.samples").alias("samples"),
-                    F.col("audio.sampling_rate").alias("rate"))
-            .filter(F.col("rate") > 0)
-            .dropDuplicates(CLIP_KEYS))
-    return rows.select("storage_name", _duration(F.col("samples"), F.col("rate")).alias("seconds"))
+    rate = F.col("audio.sampling_rate")
+    return (clips.filter((audio_kind(F.col("audio")) == "samples") & (rate > 0))
+            .select(*CLIP_KEYS, _duration(F.col("audio.samples"), rate).alias("seconds"))
+            .dropDuplicates(CLIP_KEYS).select("storage_name", "seconds"))
 
 
 def clip_durations(clips: DataFrame) -> DataFrame:
@@ -60,26 +58,18 @@ def audio_kind_mix(clips: DataFrame) -> DataFrame:
 def duplicate_audio(clips: DataFrame, index: DataFrame) -> DataFrame:
     """Groups of clips whose embedded bytes are identical.
 
-    Rows are first grouped on a 64-bit hash and the length, a narrow
-    shuffle; only rows whose hash is shared are then grouped on the exact
-    bytes, so payloads of unique clips never move.
+    Bytes are compared by length and SHA-256, worked out where the clip lies,
+    so no payload is shuffled.
     """
-    embedded = (clips.filter(F.col("audio.bytes").isNotNull())
-                .select(*CLIP_KEYS, F.col("audio.bytes").alias("bytes"))
-                .dropDuplicates(CLIP_KEYS))
-    hashed = embedded.select(*CLIP_KEYS, F.xxhash64("bytes").alias("_h"),
-                             F.octet_length("bytes").alias("_n"))
-    shared = (hashed.groupBy("_h", "_n").agg(F.count(F.lit(1)).alias("_c"))
-              .filter(F.col("_c") >= 2).select("_h", "_n"))
-    candidates = (embedded.withColumn("_h", F.xxhash64("bytes"))
-                  .withColumn("_n", F.octet_length("bytes"))
-                  .join(shared, ["_h", "_n"], "left_semi")
-                  .join(index, CLIP_KEYS))
-    first = F.min(F.struct("storage_name", "row_idx"))
-    return (candidates.groupBy("bytes")
-            .agg(first.alias("_first"), F.count(F.lit(1)).alias("copies"),
-                 F.count_distinct("storage_name").alias("datasets"),
-                 F.first("_n").cast("bigint").alias("size_bytes"))
+    data = F.col("audio.bytes")
+    hashed = (clips.filter(data.isNotNull())
+              .select(*CLIP_KEYS, F.unhex(F.sha2(data, 256)).alias("_hash"),
+                      F.octet_length(data).cast("bigint").alias("size_bytes"))
+              .dropDuplicates(CLIP_KEYS).join(index, CLIP_KEYS))
+    return (hashed.groupBy("_hash", "size_bytes")
+            .agg(F.min(F.struct("storage_name", "row_idx")).alias("_first"),
+                 F.count(F.lit(1)).alias("copies"),
+                 F.count_distinct("storage_name").alias("datasets"))
             .filter(F.col("copies") >= 2)
             .select(F.col("_first.storage_name").alias("first_storage_name"),
                     F.col("_first.row_idx").alias("first_row_idx"), "size_bytes", "copies",

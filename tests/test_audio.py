@@ -34,7 +34,7 @@ def test_downmix_shortest_channel_and_nan(spark):
 def test_native_and_vectorized_paths_agree(spark, data_root):
     """The ingest mixes and quantizes with NumPy; the column operators natively."""
     clips = audio.indexed_clips(spark.read.parquet(f"{data_root}/clips.parquet"))
-    rows = (audio.samples_rows(clips)
+    rows = (clips.filter("kind = 'samples'")
             .select(F.col("audio.samples").alias("s"),
                     audio.quantize_expr(audio.downmix_expr(F.col("audio.samples"))).alias("pcm"))
             .collect())

@@ -59,3 +59,15 @@ def test_duplicate_audio_reads_only_bytes(spark, data_root):
     assert schemas
     for schema in schemas:
         assert "samples:" not in schema and "path:" not in schema
+
+
+@pytest.mark.parametrize("name", ["classify_audio", "clip_durations", "duration_quantiles",
+                                  "duplicate_audio", "decode_audio"])
+def test_payload_stays_out_of_shuffles(spark, data_root, name):
+    df = getattr(jobs, name)(spark, data_root)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan()
+    sorts = [line for line in plan.toString().split("\n")
+             if re.search(r"HashAggregate|SortAggregate|ObjectHashAggregate", line)]
+    assert sorts
+    assert not [line for line in sorts if re.search(r"first\((audio|samples|bytes|data)\b", line)]
