@@ -61,6 +61,10 @@ def manifest_size_drift(spark: SparkSession, root: str) -> DataFrame:
                                      _t(spark, root, "stored_files"))
 
 
+def stored_row_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return usage.stored_row_gaps(_t(spark, root, "stored_files"))
+
+
 # Catalog ------------------------------------------------------------------
 
 def source_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -148,6 +152,11 @@ def resolve_removals(spark: SparkSession, root: str) -> DataFrame:
     return admission.resolve_removals(_removes(spark, root), _t(spark, root, "manifest_entries"))
 
 
+def scan_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """The clips behind every valid add request."""
+    return admission.requested_rows(_normalized(spark, root), _t(spark, root, "clips"))
+
+
 # Clips and audio --------------------------------------------------------------
 
 def _clips(spark: SparkSession, root: str) -> DataFrame:
@@ -337,6 +346,16 @@ def storage_change_timeline(spark: SparkSession, root: str) -> DataFrame:
     return audit_reports.storage_change_timeline(_audit(spark, root))
 
 
+def retry_queue(spark: SparkSession, root: str, max_retries: int = 1) -> DataFrame:
+    return audit_reports.retry_queue(_audit(spark, root), max_retries)
+
+
+def request_turnaround(spark: SparkSession, root: str) -> DataFrame:
+    committed = _t(spark, root, "request_files").select("seq", "committed_at")
+    adds = _normalized(spark, root).filter(F.col("error").isNull()).join(committed, "seq")
+    return audit_reports.request_turnaround(adds, _audit(spark, root))
+
+
 # Clip reports ------------------------------------------------------------------
 
 def check_audio_column(spark: SparkSession, root: str, audio_column: str = "audio") -> DataFrame:
@@ -431,6 +450,10 @@ def apply_requests(spark: SparkSession, root: str) -> DataFrame:
     return _applied(spark, root)[0]
 
 
+def merge_pull_requests(spark: SparkSession, root: str) -> DataFrame:
+    return sync.merge_pull_requests(_applied(spark, root)[0], _t(spark, root, "request_files"))
+
+
 def commit_manifest(spark: SparkSession, root: str) -> DataFrame:
     return _applied(spark, root)[1]
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from audiolake.functions.columns import download_mode, is_blank, storage_name, strip_ws
 from audiolake.operators.catalog import catalog_subsets, revision_source_bytes
+from audiolake.operators.indexing import CLIP_KEYS
 from audiolake.operators.usage import total_usage_bytes
 from audiolake.sources.storage import directory_prefixes
 
@@ -68,6 +69,23 @@ def request_storage_names(normalized: DataFrame) -> DataFrame:
     return valid_adds(normalized).select("seq", "download_mode", "storage_name")
 
 
+def requested_rows(normalized: DataFrame, clips: DataFrame) -> DataFrame:
+    """The source rows that valid adds select, one per distinct selection and clip.
+
+    An empty subset means the default one, which has the split ``train`` only.
+    A selection that the source lacks gives no rows.
+    """
+    subset = F.when(F.col("subset") != "", F.col("subset"))
+    wanted = (normalized.filter(F.col("error").isNull())
+              .select("hf_id", "revision", subset.alias("subset"), "split").distinct()
+              .filter(F.col("subset").isNotNull() | (F.col("split") == "train"))
+              .withColumn("storage_name", storage_name(F.col("hf_id"), F.col("revision"),
+                                                       F.col("subset"), F.col("split"))))
+    rows = clips.select(*CLIP_KEYS, "text").dropDuplicates(CLIP_KEYS)
+    return rows.join(wanted, "storage_name").select(
+        "hf_id", "revision", "subset", "split", "source_file", "file_row", "text")
+
+
 def unknown_datasets(adds: DataFrame, source_datasets: DataFrame) -> DataFrame:
     """Adds whose id is absent from the catalog at every revision."""
     known = source_datasets.select("hf_id").distinct()

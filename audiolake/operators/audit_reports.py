@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from audiolake.functions.columns import seconds_between
 from audiolake.operators.indexing import prefix_sum
 from audiolake.sources.audit_log import AUDIT_EVENTS_SQL
 
@@ -50,6 +51,64 @@ def storage_change_timeline(events: DataFrame) -> DataFrame:
                     F.col("cumulative_change_bytes").cast("bigint")))
 
 
+def retry_queue(events: DataFrame, max_retries: int = 3) -> DataFrame:
+    """Datasets whose latest download failed, with the failures since anything else happened.
+
+    ``retry`` tells whether another attempt is allowed; the first attempt is
+    no retry. Only completions and removals end a run of failures.
+    """
+    rows = (events.filter(F.col("dataset").isNotNull() & F.col("timestamp").isNotNull()
+                          & F.col("event_type").isin("download_completed", "download_failed",
+                                                     "dataset_removed"))
+            .select("dataset", "event_type", F.struct("timestamp", "line_no").alias("at")))
+    failed = F.col("event_type") == "download_failed"
+    settled = rows.filter(~failed).groupBy("dataset").agg(F.max("at").alias("_settled"))
+    return (rows.filter(failed).join(settled, "dataset", "left")
+            .filter(F.col("_settled").isNull() | (F.col("at") > F.col("_settled")))
+            .groupBy("dataset")
+            .agg(F.count(F.lit(1)).alias("failures"), F.min("at.timestamp").alias("first_failed_at"),
+                 F.max("at.timestamp").alias("last_failed_at"))
+            .withColumn("retry", F.col("failures") <= max_retries))
+
+
+def request_turnaround(adds: DataFrame, events: DataFrame) -> DataFrame:
+    """When the dataset of each add request was first downloaded after the request.
+
+    ``adds`` has ``seq, hf_id, committed_at``. Requests and events of a dataset
+    are walked once from the latest back, so many requests for one dataset
+    never meet each of its events. A failure at the very time of the
+    completion no longer counts as before it.
+    """
+    log = (events.filter(F.col("timestamp").isNotNull()
+                         & F.col("event_type").isin("download_completed", "download_failed"))
+           .select(F.col("dataset").alias("hf_id"), F.col("timestamp").alias("at"),
+                   F.when(F.col("event_type") == "download_completed", 1).otherwise(2).alias("step"),
+                   F.lit(None).cast("bigint").alias("seq")))
+    asked = adds.select("hf_id", F.col("committed_at").alias("at"), F.lit(0).alias("step"), "seq")
+    back = (Window.partitionBy("hf_id").orderBy(F.desc("at"), F.desc("step"), "seq")
+            .rowsBetween(Window.unboundedPreceding, 0))
+    later = asked.unionByName(log).withColumn(
+        "_failures", F.sum(F.when(F.col("step") == 2, 1).otherwise(0)).over(back))
+    done = F.last(F.when(F.col("step") == 1, F.struct("at", "_failures")), ignorenulls=True).over(back)
+    return (later.withColumn("_done", done).filter(F.col("step") == 0)
+            .select("seq", "hf_id", F.col("_done.at").alias("completed_at"),
+                    seconds_between(F.col("_done.at"), F.col("at")).alias("wait_seconds"),
+                    (F.col("_failures") - F.coalesce(F.col("_done._failures"), F.lit(0))).alias("failures")))
+
+
+RETRY_QUEUE_SQL = f"""
+WITH e AS (
+  SELECT dataset, timestamp, line_no, event_type = 'download_failed' AS failed,
+         row_number() OVER (PARTITION BY dataset ORDER BY timestamp DESC, line_no DESC) AS back
+  FROM ({AUDIT_EVENTS_SQL})
+  WHERE dataset IS NOT NULL AND timestamp IS NOT NULL
+    AND event_type IN ('download_completed', 'download_failed', 'dataset_removed')
+), s AS (SELECT dataset, MIN(back) FILTER (NOT failed) AS settled FROM e GROUP BY dataset)
+SELECT dataset, COUNT(*)::BIGINT AS failures, MIN(timestamp) AS first_failed_at,
+       MAX(timestamp) AS last_failed_at, COUNT(*) <= 1 AS retry
+FROM e JOIN s USING (dataset) WHERE settled IS NULL OR back < settled GROUP BY dataset
+"""
+
 AUDIT_DAILY_COUNTS_SQL = f"""
 SELECT timestamp::DATE AS day, event_type, COUNT(*)::BIGINT AS events,
        COUNT(DISTINCT dataset)::BIGINT AS datasets

@@ -170,6 +170,44 @@ SELECT NULL, true, COALESCE(SUM(size_bytes), 0)::BIGINT, COALESCE(SUM(file_count
        COUNT(*)::BIGINT FROM d
 """
 
+def stored_row_gaps(stored_files: DataFrame, block: int = 1_000_000) -> DataFrame:
+    """Ranges of row indices below a dataset's largest that have no metadata record.
+
+    A record is a non-empty file ``<storage_name>/json/<idx>.json``. Records
+    are compared with the one before within blocks of ``block`` indices, then
+    the blocks' edges with each other, so a huge dataset is shared by many tasks.
+    """
+    pattern = r"\A([^/]+)/json/(0|[1-9][0-9]{0,17})\.json\z"
+    records = (stored_files.filter((F.col("entry_kind") == "file") & (F.col("length") > 0)
+                                   & F.col("path").rlike(pattern))
+               .select(F.regexp_extract("path", pattern, 1).alias("storage_name"),
+                       F.regexp_extract("path", pattern, 2).cast("bigint").alias("idx"))
+               .withColumn("_block", F.expr(f"idx DIV {int(block)}")))
+    inside = records.select("storage_name", "idx", F.lag("idx").over(
+        Window.partitionBy("storage_name", "_block").orderBy("idx")).alias("before")).filter("before IS NOT NULL")
+    edges = records.groupBy("storage_name", "_block").agg(F.min("idx").alias("idx"), F.max("idx").alias("_last"))
+    between = edges.select("storage_name", "idx", F.lag("_last", 1, -1).over(
+        Window.partitionBy("storage_name").orderBy("_block")).alias("before"))
+    return (inside.unionByName(between).filter("idx > before + 1")
+            .select("storage_name", (F.col("before") + 1).alias("first_idx"),
+                    (F.col("idx") - 1).alias("last_idx"), (F.col("idx") - F.col("before") - 1).alias("missing")))
+
+
+STORED_ROW_GAPS_SQL = r"""
+WITH r AS (
+  SELECT split_part(path, '/', 1) AS storage_name,
+         regexp_extract(path, '([0-9]+)\.json$', 1)::BIGINT AS idx
+  FROM stored_files
+  WHERE entry_kind = 'file' AND length > 0
+    AND regexp_full_match(path, '[^/]+/json/(0|[1-9][0-9]{0,17})\.json')
+), g AS (
+  SELECT *, lag(idx, 1, -1) OVER (PARTITION BY storage_name ORDER BY idx) AS before FROM r
+)
+SELECT storage_name, (before + 1)::BIGINT AS first_idx, (idx - 1)::BIGINT AS last_idx,
+       (idx - before - 1)::BIGINT AS missing
+FROM g WHERE idx > before + 1
+"""
+
 SCAN_FILES_SQL = """
 SELECT path, split_part(path, '/', 1) AS storage_name,
        CASE WHEN len(string_split(path, '/')) >= 3 THEN split_part(path, '/', 2) END AS section,

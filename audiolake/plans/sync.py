@@ -165,6 +165,19 @@ def append_audit(events: DataFrame, log_path: str, existing: DataFrame | None =
     return n
 
 
+def merge_pull_requests(results: DataFrame, request_files: DataFrame) -> DataFrame:
+    """Whether each pull request can be merged: none of its requests failed.
+
+    ``results`` are those of :func:`apply_requests`. Invalid, unknown and
+    duplicate requests fail; skipped adds and removals of absent data do not.
+    """
+    failed = F.col("status").isin("invalid", "unknown", "duplicate")
+    return (results.join(request_files.select("seq", "pr_number"), "seq").groupBy("pr_number")
+            .agg(F.count(F.lit(1)).alias("requests"), F.count_if(failed).alias("failed"),
+                 F.min(F.when(failed, F.col("seq"))).alias("first_failed_seq"))
+            .withColumn("merge", F.col("failed") == 0))
+
+
 # Applying requests in order ---------------------------------------------------
 
 def _components(edges: DataFrame) -> DataFrame:
