@@ -455,7 +455,7 @@ def merge_pull_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def commit_manifest(spark: SparkSession, root: str) -> DataFrame:
-    return _applied(spark, root)[1]
+    return _applied(spark, root)[1].drop("origin", "origin_seq")
 
 
 def export_clip_files(spark: SparkSession, root: str) -> DataFrame:

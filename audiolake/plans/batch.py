@@ -9,9 +9,13 @@ Steps, in the order that keeps the stored state consistent after a crash:
 3. Append one history operation per change, skipping any ``seq`` the history
    already holds, so a replayed batch appends nothing twice.
 4. Write the resulting active list as a new manifest version under
-   ``batch=<last seq>``; earlier versions stay readable while it is written.
+   ``batch=<last seq>``; earlier versions stay as they are. It has all columns
+   of the manifest it started from, so the next batch can start from it.
 5. Append the audit events of every request, idempotent by ``(seq, ordinal)``.
 
+An accepted dataset without source clips counts as a failed download: it enters
+neither the history nor the manifest, and the other datasets go on.
+
 Deleting the data of removed datasets is left to the storage operator: the
 purge list (:func:`audiolake.plans.sync.purge_list`) names every path, and the
 removal is logged before anything is deleted.
@@ -38,8 +42,8 @@ def history_operations(results: DataFrame, scanned: DataFrame, stats: DataFrame
                        now: dt.datetime) -> DataFrame:
     """One operation per change of the batch: accepted adds and removals.
 
-    An add embeds the new manifest entry (with its ingest statistics when
-    there are any); a removal carries the id, key and reason (``Unknown`` when
+    An add embeds the new manifest entry with its ingest statistics, and one
+    whose dataset has none is left out, as its download failed; a removal carries the id, key and reason (``Unknown`` when
     none was given).
     """
     adds = admission.valid_adds(admission.normalize_adds(scanned))
@@ -51,8 +55,9 @@ def history_operations(results: DataFrame, scanned: DataFrame, stats: DataFrame
                             & F.col("status").isin("ingest", "skipped"))
              .select("seq", "status")
              .join(adds, "seq")
-             .join(stats.select("storage_name", "audio_files", "audio_bytes"), "storage_name",
-                   "left"))
+             .join(stats.select("storage_name", "audio_files", "audio_bytes", F.lit(True).alias("_done")),
+                   "storage_name", "left")
+             .filter((F.col("status") == "skipped") | F.col("_done")))
     is_skip = F.col("status") == "skipped"
     entry = F.struct(
         F.col("hf_id"), F.col("description"), F.col("revision"), F.col("subset"), F.col("split"),
@@ -77,6 +82,22 @@ def history_operations(results: DataFrame, scanned: DataFrame, stats: DataFrame
     return add_ops.unionByName(remove_ops)
 
 
+def manifest_version(final: DataFrame, manifest_entries: DataFrame, operations: DataFrame) -> DataFrame:
+    """The active list after a batch, in the columns of ``manifest_entries``.
+
+    Entries that the batch left alone keep their values; new ones come from
+    the batch's operations. ``seq`` gives the order and may have gaps.
+    """
+    kept = (final.filter("origin = 0").select("position", F.col("origin_seq").alias("seq"))
+            .join(manifest_entries, "seq").select(F.col("position").alias("seq"), *MANIFEST_FIELDS))
+    added = (final.filter("origin = 1").select("position", F.col("origin_seq").alias("seq"))
+             .join(operations.filter("action = 'add'"), "seq")
+             .select(F.col("position").alias("seq"), *[
+                 F.col(f"dataset.{c}").cast(manifest_entries.schema[c].dataType).alias(c)
+                 for c in MANIFEST_FIELDS]))
+    return kept.unionByName(added)
+
+
 def append_history(operations: DataFrame, history_path: str) -> int:
     """Append operations whose ``seq`` the history does not hold yet; returns how many.
 
@@ -116,16 +137,21 @@ def run_batch(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str,
     paths = ingest.write_ingest(spark, clips, tables["source_audio"], f"{out}/data", codec=codec)
     stats = ingest.read_sink(spark, paths, "stats")
 
-    append_history(history_operations(results, scanned, stats, now), f"{out}/history")
+    operations = materialize(history_operations(results, scanned, stats, now))
+    append_history(operations, f"{out}/history")
 
     last_seq = results.agg(F.max("seq")).first()[0]
-    (final.withColumn("last_updated", F.lit(now).cast("timestamp"))
-     .write.mode("overwrite").parquet(f"{out}/manifest/batch={last_seq}"))
+    version = f"{out}/manifest/batch={last_seq}"
+    if not path_exists(spark, f"{version}/_SUCCESS"):
+        (manifest_version(final, tables["manifest_entries"], operations)
+         .withColumn("last_updated", F.lit(now).cast("timestamp"))
+         .write.mode("append").parquet(version))
 
     hf_ids = scanned.select("seq", F.col("hf_id").alias("request_hf_id"))
     adds = (results.filter(F.col("action") == "add").join(hf_ids, "seq")
             .join(stats.select("storage_name", F.lit(False).alias("ingest_failed")),
-                  "storage_name", "left"))
+                  "storage_name", "left")
+            .withColumn("ingest_failed", F.coalesce("ingest_failed", F.lit(True))))
     removes = (results.filter(F.col("action") == "remove").join(hf_ids, "seq")
                .withColumnRenamed("request_hf_id", "hf_id"))
     sync.append_audit(sync.audit_events(adds, removes), f"{out}/audit")

@@ -278,7 +278,8 @@ def apply_requests(scanned: DataFrame, source_datasets: DataFrame, manifest_entr
     """Apply routed requests in ``seq`` order; returns ``(results, final_entries)``.
 
     ``results`` has one row per request; ``final_entries`` is the active list
-    after the batch with its 0-based ``position``. Invalid and unknown adds and
+    after the batch with its 0-based ``position``; ``origin`` is 0 for an entry that was there
+    before and 1 for one that a request added, ``origin_seq`` its ``seq`` there. Invalid and unknown adds and
     invalid removes depend on nothing that changes, so they are decided
     outside the fold; so is a remove whose id no entry or add ever carries.
     """
@@ -348,5 +349,5 @@ def apply_requests(scanned: DataFrame, source_datasets: DataFrame, manifest_entr
     final_entries = final.join(positions, ["origin", "origin_seq"]).select(
         "position", "hf_id", "revision", "subset", "split",
         F.coalesce(F.col("download_mode"), download_mode(F.col("subset"))).alias("download_mode"),
-        "storage_name", "skipped")
+        "storage_name", "skipped", "origin", "origin_seq")
     return results, final_entries

@@ -20,12 +20,14 @@ def test_batch_commits_once(spark, data_root, scratch_dir):
     out = os.path.join(scratch_dir, "batch")
     results = {r.seq: r for r in batch.run_batch(spark, tables, out, NOW, codec="wav").collect()}
     history = spark.read.parquet(f"{out}/history")
-    changes = [s for s, r in results.items()
-               if (r.action == "add" and r.status in ("ingest", "skipped"))
-               or (r.action == "remove" and r.status == "removed")]
+    sources = {r.storage_name for r in tables["clips"].select("storage_name").distinct().collect()}
+    failed = {s for s, r in results.items() if r.status == "ingest" and r.storage_name not in sources}
+    changes = [s for s, r in results.items() if s not in failed and r.status in ("ingest", "skipped", "removed")]
     assert sorted(r.seq for r in history.select("seq").collect()) == sorted(changes)
     audit = spark.read.parquet(f"{out}/audit")
     assert audit.select("seq").distinct().count() == len(results)
+    # An accepted dataset without clips is a failed download and stops no other.
+    assert {r.seq for r in audit.filter("event_type = 'download_failed'").collect()} == failed
 
     # Replaying the same batch appends nothing to the history or the audit log.
     batch.run_batch(spark, tables, out, NOW, codec="wav")
@@ -41,6 +43,14 @@ def test_batch_commits_once(spark, data_root, scratch_dir):
     replayed = [r.storage_name for r in manifest.rebuild_manifest(history)
                 .orderBy("position").collect()]
     assert set(replayed) <= keys
-    order = [r.storage_name for r in active.orderBy("position").collect()
+    order = [r.storage_name for r in active.orderBy("seq").collect()
              if r.storage_name in set(replayed)]
     assert order == replayed
+
+    # Entries that the batch left alone keep every value, and the next batch can start from the version.
+    before = {tuple(r) for r in tables["manifest_entries"].select(*batch.MANIFEST_FIELDS).collect()}
+    added = {r.dataset.storage_name for r in history.filter("action = 'add'").collect()}
+    after = active.select(*batch.MANIFEST_FIELDS).collect()
+    assert after and all(tuple(r) in before for r in after if r.storage_name not in added)
+    assert all(r.description is not None and r.added_at is not None for r in after)
+    assert set(tables["manifest_entries"].columns) <= set(active.columns)
