@@ -28,7 +28,9 @@ def ffmpeg_path() -> str | None:
 
 
 def resolve_codec(codec: str) -> str:
-    """``mp3`` or ``wav``; ``auto`` is mp3 when ffmpeg is installed, else wav."""
+    """``mp3``, ``wav`` or ``none``; ``auto`` is mp3 when ffmpeg is installed, else wav."""
+    if codec == "none":
+        return codec
     if codec == "auto":
         return "mp3" if ffmpeg_path() else "wav"
     if codec not in ("mp3", "wav"):
@@ -151,5 +153,8 @@ def encode_mp3(pcm: np.ndarray, rate: int) -> bytes:
     return run.stdout
 
 
-def encode(pcm: np.ndarray, rate: int, codec: str) -> bytes:
+def encode(pcm: np.ndarray, rate: int, codec: str) -> bytes | None:
+    """The encoded clip; None for the codec ``none``, where only the outcome is wanted."""
+    if codec == "none":
+        return None
     return encode_mp3(pcm, rate) if codec == "mp3" else pack_wav(pcm, rate)

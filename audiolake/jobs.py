@@ -252,20 +252,25 @@ def ingest_stats(spark: SparkSession, root: str) -> DataFrame:
     return ingest.read_sink(spark, _ingest_sinks(spark, root), "stats")
 
 
+def _outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Each clip's ingest status and path, for questions that need no audio."""
+    return ingest.ingest_outcomes(_clips(spark, root), _t(spark, root, "source_audio"))
+
+
 def empty_extractions(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.empty_extractions(ingest.read_sink(spark, _ingest_sinks(spark, root), "stats"))
+    return ingest.empty_extractions(ingest.ingest_stats(_outcomes(spark, root)))
 
 
 def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.quarantine_rows(_ingested(spark, root))
+    return ingest.quarantine_rows(_outcomes(spark, root))
 
 
 def externalize_audio(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.externalize_audio(_ingested(spark, root))
+    return ingest.externalize_audio(_outcomes(spark, root))
 
 
 def progress_checkpoints(spark: SparkSession, root: str, interval: int = 100) -> DataFrame:
-    return ingest.progress_checkpoints(_ingested(spark, root), interval)
+    return ingest.progress_checkpoints(_outcomes(spark, root), interval)
 
 
 # Progress events ---------------------------------------------------------------
@@ -295,8 +300,8 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_outcomes_by_run(spark: SparkSession, root: str) -> DataFrame:
-    """Progress of every run against the statistics of a fresh ingest of the clips."""
-    stats = ingest.read_sink(spark, _ingest_sinks(spark, root), "stats")
+    """Progress of every run against what an ingest of the clips would store."""
+    stats = ingest.ingest_stats(_outcomes(spark, root))
     return progress.run_outcomes(_events(spark, root), stats)
 
 

@@ -31,7 +31,7 @@ from audiolake.operators.audio import (audio_kind, check_audio_column, name_audi
                                        to_audio_struct)
 from audiolake.operators.indexing import CLIP_KEYS, index_rows, prefix_sum
 from audiolake.operators.metadata import metadata_records
-from audiolake.session import scratch_path
+from audiolake.session import materialize, scratch_path
 
 CONVERTED_SCHEMA = (
     "storage_name string, source_file string, file_row int, kind string, status string, "
@@ -188,6 +188,17 @@ def ingest_frame(clips: DataFrame, source_audio: DataFrame, codec: str = "auto",
     return label_clips(staged, convert_referenced(staged, source_audio, codec))
 
 
+def ingest_outcomes(clips: DataFrame, source_audio: DataFrame) -> DataFrame:
+    """What an ingest would store of each distinct clip, without encoding or writing audio.
+
+    ``size_bytes`` is null. Clips are decoded, so bad ones are found; failures
+    of an encoder are not.
+    """
+    result = ingest_frame(clips, source_audio, codec="none")
+    return materialize(result.drop("audio_bytes", "file_path", "codec")
+                       .withColumn("size_bytes", F.lit(None).cast("bigint")))
+
+
 def label_clips(staged: DataFrame, referenced: DataFrame) -> DataFrame:
     """Join converted clips with their index and output path, one row per distinct clip.
 

@@ -203,3 +203,15 @@ def test_stream_batch_after_an_empty_one(spark, clips, source_audio, scratch_dir
     want = sorted((r.storage_name, r.row_idx, r.status, r.audio_path)
                   for r in ingest.ingest_frame(clips, source_audio, codec="wav").collect())
     assert got == want
+
+
+def test_outcomes_equal_an_ingest(spark, data_root):
+    """Status questions are answered without encoding; the answers are those of a full ingest."""
+    root = os.path.join(os.path.dirname(data_root), "sf0.001")
+    clips, files = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("clips", "source_audio"))
+    columns = ["storage_name", "row_idx", "kind", "status", "audio_path", "source_path", "error", "sample_count"]
+    full = ingest.ingest_frame(clips, files, codec="wav").select(*columns)
+    outcomes = ingest.ingest_outcomes(clips, files)
+    assert "audio_bytes" not in outcomes.columns
+    found = sorted(map(str, outcomes.select(*columns).collect()))
+    assert found and found == sorted(map(str, full.collect()))
