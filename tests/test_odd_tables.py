@@ -16,6 +16,9 @@ KEYS = {
     "capped_count": ["storage_name"], "catalog_status": ["seq"],
     "manifest_storage_reconcile": ["storage_name"], "manifest_size_drift": ["storage_name"],
     "orphan_storage_bytes": ["owner"],
+    "stored_row_gaps": ["storage_name", "first_idx"], "retry_queue": ["dataset"],
+    "request_turnaround": ["seq"], "merge_pull_requests": ["pr_number"],
+    "scan_dataset": ["hf_id", "revision", "subset", "split", "source_file", "file_row"],
     "largest_datasets": ["rank"], "storage_by_month": ["month", "section"],
     "route_requests": ["seq"], "normalize_adds": ["seq"], "validate_removes": ["seq"],
     "request_storage_names": ["seq"], "subset_names": ["hf_id", "revision"],
