@@ -9,14 +9,16 @@ in :mod:`audiolake.operators`, :mod:`audiolake.plans` and
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiolake.functions import columns
 from audiolake.operators import (admission, audio, audit_reports, catalog, clip_reports,
                                  indexing, manifest, metadata, progress, usage)
-from audiolake.plans import batch, export, ingest, sync
-from audiolake.session import scratch_path
+from audiolake.plans import batch, export, ingest, refresh, sync
+from audiolake.session import materialize, scratch_path
 from audiolake.sources import audit_log, requests, storage
 from audiolake.sources.tables import read_table
 
@@ -241,6 +243,17 @@ def ingest_dataset(spark: SparkSession, root: str) -> DataFrame:
     return _ingested(spark, root).select(*ingest.RESULT_COLUMNS)
 
 
+def read_stored_datasets(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored record with its audio file, read back from the files of a fresh ingest."""
+    record = ("audio string, audio_filename string, text string, speaker_id string, locale string, "
+              "recorded_at timestamp_ntz, extra struct<snr_db:double,device:string,tags:array<string>>, "
+              "meta_blob string")
+    stored = ingest.read_stored(spark, _ingest_sinks(spark, root), record)
+    return stored.select("storage_name", "row_idx", "audio", "audio_bytes", "audio_filename", "text",
+                         "speaker_id", "locale", "recorded_at", "extra.snr_db", "extra.device",
+                         "extra.tags", F.col("meta_blob").alias("meta_text"))
+
+
 def transcode_audio(spark: SparkSession, root: str) -> DataFrame:
     return (_ingested(spark, root).filter(F.col("status") == "converted")
             .select("storage_name", "row_idx", "codec", "sample_rate", "sample_count",
@@ -422,12 +435,34 @@ def _remove_decisions(spark: SparkSession, root: str) -> DataFrame:
                                  _t(spark, root, "stored_files"))
 
 
-def sync_adds(spark: SparkSession, root: str) -> DataFrame:
-    return sync.sync_adds(_add_decisions(spark, root))
+def _batch_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {t: _t(spark, root, t) for t in ("request_files", "source_datasets", "source_files",
+                                            "manifest_entries", "stored_files", "clips",
+                                            "source_audio")}
+
+
+def _batch_time(spark: SparkSession, root: str) -> dt.datetime:
+    """The time recorded for a batch: its latest commit, the same however often it runs."""
+    latest = _t(spark, root, "request_files").agg(F.max("committed_at")).first()[0]
+    return latest or dt.datetime(1970, 1, 1)
+
+
+def sync_adds(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest and record the accepted add requests under ``out_dir``; one result per request.
+
+    Like the other jobs that commit, it uses a new folder under the checkpoint
+    root when no ``out_dir`` is given.
+    """
+    return sync.sync_adds(batch.run_adds(
+        spark, _batch_tables(spark, root), out_dir or scratch_path(spark, "sync-adds"),
+        _batch_time(spark, root), quota_from_usage(spark, root)))
 
 
-def sync_removes(spark: SparkSession, root: str) -> DataFrame:
-    return sync.sync_removes(_remove_decisions(spark, root))
+def sync_removes(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Record the removals under ``out_dir``; one result per request with the space it frees."""
+    return sync.sync_removes(batch.run_removes(
+        spark, _batch_tables(spark, root), out_dir or scratch_path(spark, "sync-removes"),
+        _batch_time(spark, root)))
 
 
 def purge_removed(spark: SparkSession, root: str) -> DataFrame:
@@ -440,27 +475,66 @@ def space_freed(spark: SparkSession, root: str) -> DataFrame:
     return usage.space_freed(_t(spark, root, "stored_files"), removed)
 
 
-def append_audit(spark: SparkSession, root: str) -> DataFrame:
-    return sync.audit_events(_add_decisions(spark, root), _remove_decisions(spark, root))
+def append_audit(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Append the audit events of all requests to the log ``out_dir/audit``; returns the log."""
+    log = f"{out_dir or scratch_path(spark, 'audit')}/audit"
+    events = sync.audit_events(_add_decisions(spark, root), _remove_decisions(spark, root))
+    sync.append_audit(events, log)
+    return spark.read.schema(events.schema).parquet(log)
 
 
-def _applied(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    return sync.apply_requests(requests.scan_requests(_t(spark, root, "request_files")),
-                               _t(spark, root, "source_datasets"),
+def _applied(spark: SparkSession, scanned: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    return sync.apply_requests(scanned, _t(spark, root, "source_datasets"),
                                _t(spark, root, "manifest_entries"),
                                _t(spark, root, "stored_files"))
 
 
-def apply_requests(spark: SparkSession, root: str) -> DataFrame:
-    return _applied(spark, root)[0]
+def _committed(spark: SparkSession, root: str, out_dir: str | None) -> tuple[DataFrame, str]:
+    """Apply the requests in order and commit them; returns the results and the new manifest's path."""
+    scanned = materialize(requests.scan_requests(_t(spark, root, "request_files")))
+    results, final = _applied(spark, scanned, root)
+    results = materialize(results)
+    return results, batch.commit(results, final, scanned, _t(spark, root, "manifest_entries"),
+                                 out_dir or scratch_path(spark, "commit"),
+                                 _batch_time(spark, root), batch.last_seq(scanned))
+
+
+def apply_requests(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all requests in commit order, writing history and manifest; one result per request."""
+    return _committed(spark, root, out_dir)[0]
 
 
 def merge_pull_requests(spark: SparkSession, root: str) -> DataFrame:
-    return sync.merge_pull_requests(_applied(spark, root)[0], _t(spark, root, "request_files"))
+    scanned = materialize(requests.scan_requests(_t(spark, root, "request_files")))
+    return sync.merge_pull_requests(_applied(spark, scanned, root)[0], _t(spark, root, "request_files"))
+
+
+def commit_manifest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The active list as written after all requests were applied."""
+    entries = spark.read.parquet(_committed(spark, root, out_dir)[1])
+    return entries.select(F.col("seq").alias("position"), "hf_id", "revision", "subset", "split",
+                          "download_mode", "storage_name", "skipped")
+
 
+def admit_within_quota(spark: SparkSession, root: str, quota_bytes: int | None = None) -> DataFrame:
+    """Which accepted datasets fit into the quota, in commit order.
 
-def commit_manifest(spark: SparkSession, root: str) -> DataFrame:
-    return _applied(spark, root)[1].drop("origin", "origin_seq")
+    Without ``quota_bytes`` there is room for half of what they need together.
+    """
+    decisions = _add_decisions(spark, root).filter(F.col("status") == "ingest")
+    candidates = materialize(admission.quota_candidates(decisions, _t(spark, root, "source_files")))
+    used = quota_from_usage(spark, root, headroom=0)
+    if quota_bytes is None:
+        quota_bytes = used + (candidates.agg(F.sum("source_bytes")).first()[0] or 0) // 2
+    return admission.admit_within_quota(candidates, used, quota_bytes)
+
+
+def refresh_datasets(spark: SparkSession, root: str, out_dir: str | None = None,
+                     now: dt.datetime | None = None) -> DataFrame:
+    """Ingest the datasets whose source has changed anew; one row per active dataset."""
+    return refresh.refresh_datasets(
+        spark, _batch_tables(spark, root), out_dir or scratch_path(spark, "refresh"),
+        now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
 
 
 def export_clip_files(spark: SparkSession, root: str) -> DataFrame:
@@ -477,13 +551,6 @@ def export_clip_files(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_sync(spark: SparkSession, root: str) -> DataFrame:
     """Apply the request batch end to end into a fresh folder; one outcome per request."""
-    import datetime as dt
-
-    tables = {t: _t(spark, root, t) for t in ("request_files", "source_datasets",
-                                              "manifest_entries", "stored_files", "clips",
-                                              "source_audio")}
-    latest = _t(spark, root, "request_files").agg(F.max("committed_at")).first()[0]
-    now = latest or dt.datetime(1970, 1, 1)
     out = scratch_path(spark, "batch")
-    batch.run_batch(spark, tables, out, now)
+    batch.run_batch(spark, _batch_tables(spark, root), out, _batch_time(spark, root))
     return spark.read.parquet(f"{out}/history")

@@ -7,12 +7,14 @@ shuffle joins from runtime sizes.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audiolake.functions.columns import download_mode, is_blank, storage_name, strip_ws
 from audiolake.operators.catalog import catalog_subsets, revision_source_bytes
-from audiolake.operators.indexing import CLIP_KEYS
+from audiolake.operators.indexing import CLIP_KEYS, prefix_sum
 from audiolake.operators.usage import total_usage_bytes
 from audiolake.sources.storage import directory_prefixes
 
@@ -145,6 +147,52 @@ def check_quota(adds: DataFrame, source_files: DataFrame, stored_files: DataFram
             .select("seq", source_bytes.alias("source_bytes"), over.alias("over_quota")))
 
 
+def quota_candidates(accepted: DataFrame, source_files: DataFrame) -> DataFrame:
+    """The first accepted add of each storage key with the size of its source."""
+    first = accepted.groupBy("storage_name").agg(
+        F.min("seq").alias("seq"), F.min_by(F.struct("hf_id", "revision"), "seq").alias("_source"))
+    return (first.select("seq", "storage_name", "_source.*")
+            .join(revision_source_bytes(source_files), ["hf_id", "revision"], "left")
+            .select("seq", "storage_name",
+                    F.coalesce(F.col("source_bytes"), F.lit(0)).cast("bigint").alias("source_bytes")))
+
+
+def admit_within_quota(candidates: DataFrame, used_bytes: int, quota_bytes: int) -> DataFrame:
+    """Admit candidates in ``seq`` order while they fit; one that doesn't fit uses nothing.
+
+    ``used_bytes`` in the result is the space used just before a candidate is
+    judged. A quota of 0 or less admits all.
+
+    Candidates are not judged one by one. Call those of at least half the free
+    space large: while the rest, summed up in order, leaves half of it free,
+    every small one fits, and the first large one that fits ends that state.
+    So each round settles all candidates up to that point and at least halves
+    the free space, and there are at most as many rounds as the quota has bits.
+    """
+    quota = quota_bytes if quota_bytes > 0 else 1 << 62
+    columns = ["seq", "storage_name", "source_bytes"]
+    size = F.col("source_bytes")
+    left, settled = candidates.select(*columns), []
+    while True:
+        half = max(quota - used_bytes, 0) // 2 + 1
+        small = size < half
+        counted = left.withColumn("_small", F.when(small, size).otherwise(F.lit(0)))
+        before = F.lit(used_bytes) + F.col("_sum") - F.col("_small")
+        judged = (prefix_sum(counted, None, ["seq"], "_small", "_sum")
+                  .withColumn("used_bytes", before.cast("bigint"))
+                  .withColumn("admitted", F.col("used_bytes") + size <= quota)
+                  .select(*columns, "used_bytes", "admitted"))
+        # A round ends with the first large candidate that fits or the small one after
+        # which less than half of the space is free.
+        ends = F.when(small, F.col("used_bytes") + size > quota - half).otherwise(F.col("admitted"))
+        last = judged.filter(ends & (size > 0)).orderBy("seq").first()
+        if last is None:
+            return reduce(DataFrame.unionByName, [*settled, judged])
+        settled.append(judged.filter(F.col("seq") <= last["seq"]))
+        left = judged.filter(F.col("seq") > last["seq"]).select(*columns)
+        used_bytes = last["used_bytes"] + last["source_bytes"]
+
+
 def first_entry_by_id(manifest_entries: DataFrame) -> DataFrame:
     """The lowest-seq manifest entry of each exact ``hf_id``."""
     return manifest_entries.groupBy("hf_id").agg(

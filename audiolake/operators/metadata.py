@@ -16,6 +16,11 @@ from audiolake.operators.indexing import CLIP_KEYS
 
 MAX_INLINE_BYTES = 1024
 
+# How records are written and read: nulls are kept, and times to the microsecond.
+RECORD_OPTIONS = {"ignoreNullFields": "false",
+                  "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+                  "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]"}
+
 
 def binary_text(b: Column) -> Column:
     """Binary as text: decoded when short, ``<N bytes of binary data (skipped)>`` when long."""
@@ -74,4 +79,4 @@ def metadata_records(clips: DataFrame, result: DataFrame) -> DataFrame:
     joined = rows.join(kept, CLIP_KEYS)
     record = F.struct(F.col("audio_path").alias("audio"), *[F.col(f.name) for f in others])
     return joined.select("storage_name", "row_idx",
-                         F.to_json(record, {"ignoreNullFields": "false"}).alias("json"))
+                         F.to_json(record, RECORD_OPTIONS).alias("json"))

@@ -19,6 +19,7 @@ Plan, per the cost of each step at scale:
 from __future__ import annotations
 
 import struct
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +31,7 @@ from audiolake.functions import codec as codecs
 from audiolake.operators.audio import (audio_kind, check_audio_column, name_audio,
                                        to_audio_struct)
 from audiolake.operators.indexing import CLIP_KEYS, index_rows, prefix_sum
-from audiolake.operators.metadata import metadata_records
+from audiolake.operators.metadata import RECORD_OPTIONS, metadata_records
 from audiolake.session import materialize, scratch_path
 
 CONVERTED_SCHEMA = (
@@ -183,7 +184,7 @@ def ingest_frame(clips: DataFrame, source_audio: DataFrame, codec: str = "auto",
         clips = clips.withColumn("audio_filename", F.lit(None).cast("string"))
     spark = clips.sparkSession
     stage_dir = stage_dir or scratch_path(spark, "ingest-stage")
-    stage_clips(clips, codec).write.mode("overwrite").parquet(stage_dir)
+    stage_clips(clips, codec).write.parquet(stage_dir)
     staged = spark.read.parquet(stage_dir)
     return label_clips(staged, convert_referenced(staged, source_audio, codec))
 
@@ -241,6 +242,22 @@ def read_sink(spark: SparkSession, paths: dict[str, str], name: str) -> DataFram
     return reader.json(paths[name]) if name == "metadata" else reader.parquet(paths[name])
 
 
+def read_stored(spark: SparkSession, paths: dict[str, str], record_schema: str) -> DataFrame:
+    """Stored metadata records with the size of the audio file that each one names.
+
+    ``record_schema`` types the fields of the records; binary ones were stored
+    as text. ``audio_bytes`` is null where a record names no file. Files are
+    measured where they are read, so no audio is shuffled.
+    """
+    records = read_sink(spark, paths, "metadata").select(
+        "storage_name", "row_idx", F.from_json("json", record_schema, RECORD_OPTIONS).alias("_r"))
+    files = (read_sink(spark, paths, "audio").filter(F.col("audio_path").isNotNull())
+             .select("storage_name", F.col("audio_path").alias("audio"),
+                     F.octet_length("audio_bytes").cast("bigint").alias("audio_bytes")))
+    return records.select("storage_name", "row_idx", "_r.*").join(
+        files, ["storage_name", "audio"], "left")
+
+
 def _by_dataset(df: DataFrame) -> DataFrame:
     """Gather a dataset's rows before a write partitioned by dataset.
 
@@ -258,11 +275,11 @@ def write_ingest(spark: SparkSession, clips: DataFrame, source_audio: DataFrame,
     ``audio``: one row per distinct clip with status, output path and encoded
     bytes, partitioned by dataset. ``metadata``: one JSON record per kept row
     with the audio replaced by its path. ``rejects``: rows whose audio did not
-    decode, with the reason. ``stats``: per-dataset counters. Each sink is
-    overwritten per dataset partition, so a rerun gives the same files. The
-    staging folder this run creates is removed at the end.
+    decode, with the reason. ``stats``: per-dataset counters. Every run writes a
+    new folder under ``out_dir``, so readers of an earlier run keep its files.
+    The staging folder this run creates is removed at the end.
     """
-    out = out_dir.rstrip("/")
+    out = f"{out_dir.rstrip('/')}/run-{uuid.uuid4().hex}"
     paths = {k: f"{out}/{k}" for k in ("audio", "metadata", "rejects", "stats")}
     stage_dir = scratch_path(spark, "ingest-stage")
     result = ingest_frame(clips, source_audio, codec, audio_column, stage_dir)
@@ -271,20 +288,18 @@ def write_ingest(spark: SparkSession, clips: DataFrame, source_audio: DataFrame,
     sized = result.drop("file_path").withColumn(
         "size_bytes", F.octet_length("audio_bytes").cast("bigint"))
     (_by_dataset(sized)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("storage_name").parquet(paths["audio"]))
+     .write.partitionBy("storage_name").parquet(paths["audio"]))
     _remove_own_folder(spark, stage_dir)
     stored = read_sink(spark, paths, "audio")
     narrow = stored.drop("audio_bytes")
     (narrow.filter(F.col("status") == "rejected")
      .select("storage_name", "row_idx", "kind", "error")
-     .write.mode("overwrite").parquet(paths["rejects"]))
-    ingest_stats(stored).write.mode("overwrite").parquet(paths["stats"])
+     .write.parquet(paths["rejects"]))
+    ingest_stats(stored).write.parquet(paths["stats"])
     if audio_column != "audio":
         clips = clips.withColumnRenamed(audio_column, "audio")
     (_by_dataset(metadata_records(clips, narrow))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("storage_name").json(paths["metadata"]))
+     .write.partitionBy("storage_name").json(paths["metadata"]))
     return paths
 
 

@@ -1,8 +1,8 @@
 """Ingest of clips that arrive as a stream of unknown length and in any order.
 
 Each micro-batch (``foreachBatch``) converts its clips once, with the same code
-as the batch ingest, and writes them under ``batch_id=<id>``, replacing any
-partial output of an earlier attempt at the same batch. A row's index and file
+as the batch ingest, and appends them under ``batch_id=<id>``. What an earlier
+attempt at the same batch left there counts as copies. A row's index and file
 name depend on rows that may still come, so they are worked out when the result
 is read, from the narrow key and name columns of all batches. A late row is so
 never lost, and a row that came twice counts once.
@@ -21,8 +21,8 @@ REFERENCED_DIR = "referenced"
 
 
 def _write_batch(rows: DataFrame, batch_id: int, path: str) -> None:
-    (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+    (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("append")
+     .partitionBy("batch_id").parquet(path))
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame:

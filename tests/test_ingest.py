@@ -126,10 +126,12 @@ def test_sinks_rerun_and_export(spark, clips, source_audio, scratch_dir):
         assert sorted(inferred.dtypes) == sorted(declared.dtypes), name
     first = sorted((r.storage_name, r.row_idx, r.status, bytes(r.audio_bytes or b""))
                    for r in audio.collect())
-    ingest.write_ingest(spark, clips, source_audio, out, codec="wav")
-    again = sorted((r.storage_name, r.row_idx, r.status, bytes(r.audio_bytes or b""))
-                   for r in spark.read.parquet(paths["audio"]).collect())
-    assert first == again
+    rerun = ingest.write_ingest(spark, clips, source_audio, out, codec="wav")
+    assert rerun["audio"] != paths["audio"]
+    for sinks in (paths, rerun):  # a rerun gives the same rows and leaves earlier files alone
+        again = sorted((r.storage_name, r.row_idx, r.status, bytes(r.audio_bytes or b""))
+                       for r in spark.read.parquet(sinks["audio"]).collect())
+        assert first == again
 
     root = os.path.join(scratch_dir, "files")
     audio, meta = spark.read.parquet(paths["audio"]), spark.read.json(paths["metadata"])

@@ -49,7 +49,8 @@ KEYS = {
     "latest_progress": ["storage_name"], "throttle_by_count": ["event_id"],
     "throttle_by_milestone": ["event_id"], "run_summary": ["run_id"],
     "ingest_outcomes_by_run": ["run_id"], "stalled_runs": ["run_id"],
-    "event_lag_quantiles": ["status"],
+    "event_lag_quantiles": ["status"], "admit_within_quota": ["seq"],
+    "refresh_datasets": ["storage_name"], "read_stored_datasets": ["storage_name", "row_idx"],
 }
 
 
