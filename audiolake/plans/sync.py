@@ -151,16 +151,18 @@ def audit_events(adds: DataFrame, removes: DataFrame) -> DataFrame:
 def append_audit(events: DataFrame, log_path: str, existing: DataFrame | None = None) -> int:
     """Append events whose ``(seq, ordinal)`` is not yet in the log; returns how many.
 
-    The log is only appended to, so a replayed batch adds nothing twice.
+    The log is only appended to, so a replayed batch adds nothing twice. A new
+    log is created even with nothing to append, so it always reads back.
     """
     spark = events.sparkSession
-    if existing is None and path_exists(spark, log_path):
+    present = path_exists(spark, log_path)
+    if existing is None and present:
         existing = spark.read.schema(events.schema).parquet(log_path)
     fresh = events if existing is None else events.join(
         existing.select("seq", "ordinal"), ["seq", "ordinal"], "left_anti")
     fresh = materialize(fresh)
     n = fresh.count()
-    if n:
+    if n or not present:
         fresh.write.mode("append").parquet(log_path)
     return n
 
