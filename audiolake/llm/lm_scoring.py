@@ -26,7 +26,7 @@ RANGE_WORDS = 4_000_000  # distinct words of all blocks that one merging task ho
 FREQUENT = 64  # words with a class of their own
 STEPS = np.array([2, 4, 16, 128, 1024])  # counts at which the other classes begin
 KINDS = 4
-ROUNDS, SHARE = 4, 8  # each round learns from one in SHARE of the training documents
+ROUNDS = 4  # each training document takes part in one of them
 END = np.uint64(0xFFFFFFFFFFFFFFFF)
 ORDINARY = (len(STEPS) + 1) * KINDS
 PUNCTUATION = frozenset(b".,;:!?)\"'")
@@ -207,7 +207,7 @@ def _train(coded: DataFrame, network: GatedNetwork) -> None:
             if seen:
                 yield pa.RecordBatch.from_pydict({"seen": [seen], "weights": [network.weights().astype(float).tolist()]})
 
-        turn = F.pmod(F.xxhash64("doc_id", "n_tokens"), F.lit(SHARE)) == number
+        turn = F.pmod(F.xxhash64("doc_id", "n_tokens"), F.lit(ROUNDS)) == number
         found = coded.filter("learn").filter(turn).select("n_tokens", "classes").mapInArrow(
             learn, "seen long, weights array<double>")
         mean = found.select("seen", F.posexplode("weights").alias("at", "w")).groupBy("at").agg(

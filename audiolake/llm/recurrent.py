@@ -79,27 +79,32 @@ class GatedNetwork:
         return total
 
     def train(self, texts: list[np.ndarray]) -> int:
-        """One pass of truncated backpropagation over texts that each end with the last class."""
+        """One pass of truncated backpropagation over texts that each end with the last class.
+
+        Every token is predicted; the first ones are repeated to fill the last lane.
+        """
         stream = np.concatenate(texts).astype(np.int64) if texts else np.zeros(0, np.int64)
-        steps = len(stream) // LANES
-        if steps < 2:
+        if not len(stream):
             return 0
-        lanes = stream[:steps * LANES].reshape(LANES, steps).T
+        steps = -(-len(stream) // LANES)
         end = len(self.bias) - 1
+        filled = np.resize(stream, steps * LANES)
+        targets = filled.reshape(LANES, steps).T
+        lanes = np.append(end, filled[:-1]).reshape(LANES, steps).T
         mean, square = np.zeros(len(self.weights())), np.zeros(len(self.weights()))
         h = np.zeros((LANES, HIDDEN), np.float32)
-        for number, at in enumerate(range(0, steps - 1, WINDOW), 1):
-            tape, inputs = [], lanes[at:at + WINDOW + 1]
-            for tokens in inputs[:-1]:
+        for number, at in enumerate(range(0, steps, WINDOW), 1):
+            tape = []
+            for tokens in lanes[at:at + WINDOW]:
                 h = h * (tokens != end)[:, None]
                 tape.append((tokens, h, *self._step(h, tokens)))
                 h = tape[-1][2]
-            gradient = self._gradient(tape, inputs[1:])
+            gradient = self._gradient(tape, targets[at:at + WINDOW])
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient ** 2 - square)
             step = mean / (1 - 0.9 ** number) / (np.sqrt(square / (1 - 0.99 ** number)) + 1e-8)
             self.set_weights(self.weights() - RATE * step)
-        return steps * LANES
+        return len(stream)
 
     def _gradient(self, tape: list[tuple], targets: np.ndarray) -> np.ndarray:
         inputs, state = np.zeros_like(self.inputs), np.zeros_like(self.state)

@@ -77,3 +77,36 @@ def test_network_scores_do_not_depend_on_batching():
     network.output = rng.normal(0, 1, network.output.shape).astype(np.float32)
     texts = [np.append(rng.integers(0, 8, n), 8).astype(np.uint8) for n in (0, 3, 700, 50, 3)]
     assert np.allclose(network.score(texts), [network.score([t])[0] for t in texts], rtol=1e-4)
+
+
+def test_network_learns_from_every_training_document_once(spark):
+    class Tally:
+        """Weights that count how often each text was learned from."""
+
+        def __init__(self):
+            self.times = np.zeros(200)
+
+        def weights(self):
+            return self.times.copy()
+
+        def set_weights(self, flat):
+            self.times = flat.copy()
+
+        def train(self, texts):
+            for t in texts:
+                self.times[t[0]] += 1
+            return len(texts)
+
+    rows = [(i, i % 7 != 2, 1, bytes([i])) for i in range(200)]
+    coded = spark.createDataFrame(rows, "doc_id long, learn boolean, n_tokens long, classes binary").coalesce(1)
+    network = Tally()
+    lm_scoring._train(coded, network)
+    assert network.times.tolist() == [float(i % 7 != 2) for i in range(200)]
+
+
+def test_network_learns_from_texts_of_any_length():
+    for length in (1, 40, 200):
+        network = recurrent.GatedNetwork(np.ones(9))
+        before = network.weights()
+        assert network.train([np.append(np.zeros(length - 1), 8).astype(np.uint8)]) == length
+        assert not np.array_equal(network.weights(), before)
