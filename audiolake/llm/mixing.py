@@ -108,12 +108,15 @@ def weigh(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", seed: int
             .withColumn("draw", F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 53)) / F.lit(float(1 << 53))))
 
 
-def mix_to_targets(weighed: DataFrame, keep: float = 0.5, evening: dict[str, float] | None = None) -> DataFrame:
+def mix_to_targets(weighed: DataFrame, keep: float = 0.5, evening: dict[str, float] | None = None,
+                   at_least: bool = False) -> DataFrame:
     """Replace ``draw`` by ``probability`` and ``sampled`` in the result of :func:`weigh`.
 
     ``evening`` names the dimensions to rake over and how far each one's
-    shares are evened out. The sample holds about ``keep`` of all tokens;
-    repeated rows share one fate, and a repeated run gives the same sample.
+    shares are evened out. The sample holds about ``keep`` of all tokens. With
+    ``at_least`` it holds more where that still meets all targets, up to every
+    document of a table that meets them as it is. Repeated rows share one
+    fate, and a repeated run gives the same sample.
     Null values of a dimension count as one value, and an empty table gives no
     rows. The table is read twice: store it first where that is cheaper than
     finding topics again.
@@ -123,6 +126,10 @@ def mix_to_targets(weighed: DataFrame, keep: float = 0.5, evening: dict[str, flo
     docs = weighed.drop("probability", "sampled")
     cells = materialize(docs.groupBy(*dims).agg(F.sum("tokens").alias("tokens")))
     raked = rake(cells, {d: evened_shares(cells, d, power) for d, power in evening.items()})
+    if at_least:
+        # Up to this share no cell is asked for more tokens than it has.
+        largest = raked.filter("tokens > 0").agg(F.max("factor")).first()[0]
+        keep = max(keep, min(1.0, 1 / largest)) if largest else keep
     rates = materialize(sampling_rates(raked, keep).select(
         *[F.col(d).alias(f"_{d}") for d in dims], "probability"))
     if rates.count() <= BROADCAST_CELLS:

@@ -34,9 +34,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sample with half of all tokens, in which sources and languages weigh more evenly."""
+    """The largest sample in which sources and languages weigh more evenly, at least half of all tokens."""
     return filter_by(docs, ["tokens", "draw", "probability", "sampled"],
-                     lambda d: mixing.mix_to_targets(mixing.weigh(d)), "sampled")
+                     lambda d: mixing.mix_to_targets(mixing.weigh(d), at_least=True), "sampled")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import collections
 
 import pytest
 
+import corpus_pipeline
 from audiolake.llm import mixing, sharding
 
 
@@ -39,3 +40,14 @@ def test_sample_keeps_the_asked_share(spark):
     assert sum(r.tokens for r in found if r.sampled) / sum(r.tokens for r in found) == pytest.approx(0.5, abs=0.05)
     empty = mixing.mix_to_targets(mixing.weigh(docs.limit(0)))
     assert empty.count() == 0
+
+
+def test_pipeline_drops_only_what_the_targets_demand(spark):
+    schema = "doc_id long, text string, source string, lang string"
+    even = spark.createDataFrame([(i, "some plain words", f"s{i % 2}", "en") for i in range(400)], schema)
+    assert corpus_pipeline.mixed_sources(spark, even, "").count() == 400
+    rows = [(i, "some plain words", "small" if i % 4 == 0 else "big", "en") for i in range(4000)]
+    left = collections.Counter(r.source for r in corpus_pipeline.mixed_sources(
+        spark, spark.createDataFrame(rows, schema), "").collect())
+    assert left["small"] == 1000
+    assert left["big"] / left["small"] == pytest.approx(3 ** 0.7, rel=0.05)
