@@ -29,6 +29,8 @@ BLOCK_SHINGLES = 400_000
 FILTER_BITS = 1 << 23
 # Up to this many ids of removed documents (8 bytes each) are sent to every task.
 BROADCAST_IDS = 1_000_000
+# A text with more than one in so many of all rows enters meetings once, not with every copy.
+COPIES_SHARE = 100_000
 
 
 def _bands(size: int, percent: int) -> list[tuple[int, int]]:
@@ -145,6 +147,20 @@ def _region_links(percent: int):
     return run
 
 
+def _meetings(members: DataFrame) -> DataFrame:
+    """``node, n_shingles, meet`` of all texts, without the copies of frequent ones.
+
+    Few texts can be frequent, so their names fit into every task, and the
+    keys of all others need no exchange to be told apart.
+    """
+    limit = members.count() // COPIES_SHARE + 1
+    frequent = F.broadcast(materialize(members.groupBy("node").count().filter(F.col("count") > limit).select("node")))
+    keys = members.select("node", "n_shingles", "meets")
+    once = keys.join(frequent, "node", "left_semi").dropDuplicates(["node"])
+    return keys.join(frequent, "node", "left_anti").unionByName(once).select(
+        "node", "n_shingles", F.explode("meets").alias("meet"))
+
+
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, text: str = "text",
                    doc_id: str = "doc_id") -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document.
@@ -165,7 +181,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, text: str
                                             describe, [doc_id]))
     # The pivot of a meeting is its lowest node; each region gathers all of its pivot's meetings.
     meeting = Window.partitionBy("meet").orderBy("node")
-    regions = materialize(members.select("node", "n_shingles", F.explode("meets").alias("meet"))
+    regions = materialize(_meetings(members)
                           .select("node", "n_shingles",
                                   F.first("node").over(meeting.rowsBetween(Window.unboundedPreceding, 0)).alias("pivot"),
                                   F.lag("node").over(meeting).alias("last"))

@@ -52,6 +52,12 @@ def test_blocks_of_a_large_region_give_the_same_groups(spark, texts, monkeypatch
     assert found == brute_groups(texts, 5, 80)
 
 
+def test_copies_of_a_text_meet_others_once(spark):
+    rows = [(5, 3, [1, 2])] * 50 + [(6, 3, [2]), (0, 0, [])]
+    members = spark.createDataFrame(rows, "node long, n_shingles long, meets array<long>")
+    assert sorted(map(tuple, jaccard_join._meetings(members).collect())) == [(5, 3, 1), (5, 3, 2), (6, 3, 2)]
+
+
 def test_one_of_each_similar_group_stays(spark, texts):
     docs = spark.createDataFrame([(i, t, "own") for i, t in texts], SCHEMA)
     left = jaccard_join.drop_similar(docs)
