@@ -170,7 +170,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, text: str
     ``doc_id`` reachable by links, the document's own included. A text with
     fewer words is one shingle; texts without words, and null texts, link with
     nothing. Repeated ids keep a row each; a null id never names a component
-    unless all its members' ids are null.
+    unless all its members' ids are null. The result tells groups only, not
+    which or how many documents each one links to.
     """
     def describe(texts):
         sets = [shingle_set(t, words) for t in texts]
