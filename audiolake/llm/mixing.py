@@ -96,15 +96,15 @@ def sampling_rates(cells: DataFrame, keep: float) -> DataFrame:
 def weigh(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", seed: int = 0) -> DataFrame:
     """Add ``topic``, ``tokens`` and ``draw``, all that mixing needs of a text.
 
-    A ``topic`` in ``docs`` stays as it is. ``tokens`` counts the parts between
-    spaces, none for a null or empty text. ``draw`` is a number from 0 to 1 by
+    A ``topic`` in ``docs`` stays as it is. ``tokens`` counts the words between
+    blanks, tabs and line breaks, none for a null text. ``draw`` is a number from 0 to 1 by
     a seeded hash of the id, or of the text where the id is null.
     """
     if "topic" not in docs.columns:
         docs = docs.withColumn("topic", F.coalesce(topic_of(F.col(text)), F.lit("general")))
-    spaces = F.length(text) - F.length(F.replace(F.col(text), F.lit(" "), F.lit("")))
+    words = F.regexp_count(F.col(text), F.lit(r"\S+"))
     key = F.coalesce(F.col(doc_id).cast("string"), F.col(text))
-    return (docs.withColumn("tokens", F.when(F.length(text) > 0, spaces + 1).otherwise(0).cast("long"))
+    return (docs.withColumn("tokens", F.coalesce(words, F.lit(0)).cast("long"))
             .withColumn("draw", F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 53)) / F.lit(float(1 << 53))))
 
 

@@ -51,3 +51,9 @@ def test_pipeline_drops_only_what_the_targets_demand(spark):
         spark, spark.createDataFrame(rows, schema), "").collect())
     assert left["small"] == 1000
     assert left["big"] / left["small"] == pytest.approx(3 ** 0.7, rel=0.05)
+
+
+def test_words_count_however_they_are_separated(spark):
+    texts = ["one two three", "one\ntwo\r\nthree\n", "one\ttwo\t three", "  ", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.tokens for r in mixing.weigh(docs).orderBy("doc_id").collect()] == [3, 3, 3, 0, 0, 0]
