@@ -106,7 +106,8 @@ class TokenIds:
                 for t in texts]
 
 
-def _cached_ids(tokenizer_file: str) -> PartCache:
+def cached_ids(tokenizer_file: str) -> PartCache:
+    """The encoder that this Python worker keeps for the running pass."""
     return held_in_worker(tokenizer_file, lambda: PartCache(TokenIds(tokenizer_file)))
 
 
@@ -125,7 +126,7 @@ def token_pieces(docs: DataFrame, capacity: int, tokenizer_file: str | None = No
 
     def compute(texts):
         found = []
-        for parts in _cached_ids(path).values([t or "" for t in texts]):
+        for parts in cached_ids(path).values([t or "" for t in texts]):
             ids = b"".join(parts) + end
             n = len(ids) // 4
             cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiolake.llm import (exact_dedup, fingerprints, jaccard_join, language_id, lm_scoring, mixing, packing,
-                           quality, sharding, token_counts)
+from audiolake.llm import (collocations, exact_dedup, fingerprints, jaccard_join, language_id, lm_scoring, mixing,
+                           packing, quality, sharding, token_counts, token_files)
 from audiolake.llm.sampling import fold
-from audiolake.session import materialize
+from audiolake.session import materialize, scratch_path
 from audiolake.sources.tables import read_table
 
 
@@ -84,3 +84,16 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     scored = lm_scoring.score_documents(docs, fold("doc_id", 7) != 2)
     return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as read back from token files: its place in the corpus, length and checksum."""
+    folder = scratch_path(spark, "token-files")
+    token_files.write_token_files(read_table(spark, root, "documents"), folder)
+    return token_files.read_token_files(spark, folder).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stick together most."""
+    return collocations.collocations(read_table(spark, root, "documents"))
