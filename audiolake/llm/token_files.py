@@ -29,7 +29,7 @@ from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourc
                                     WriterCommitMessage)
 from pyspark.sql.types import StructType
 
-from audiolake.llm.batches import with_text_columns
+from audiolake.llm.batches import slices, with_text_columns
 from audiolake.llm.packing import cached_ids
 
 # Ids in a word and bits of each, by selector; selector 0 is the escape.
@@ -151,7 +151,7 @@ class _TokenWriter(DataSourceArrowWriter):
                 sizes.append(per_block)
                 words += len(packed)
 
-            for batch in iterator:
+            for batch in slices(iterator, "ids"):
                 column = batch.column("ids")
                 lengths = np.fromiter((len(b) // 4 for b in column.to_pylist()), np.int64, len(column))
                 documents.append(batch.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False))
