@@ -33,10 +33,16 @@ CHUNK_BYTES = 4 << 20
 SAMPLE = 100
 
 
-def _words(texts: bytes) -> tuple[np.ndarray, list[bytes]]:
-    """Each word's number, with full stops between pieces, and the words by number."""
-    coded = pa.array(texts.translate(PLAIN).replace(b".", b" . ").split(), pa.binary()).dictionary_encode()
-    return coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_pylist()
+def _words(text: bytes) -> tuple[np.ndarray, list[bytes]]:
+    """Each word's number, counted from 1, and the words by number; words stand between spaces."""
+    letters = np.frombuffer(text + b" ", np.uint8)
+    space = letters == 32
+    letters = letters[~space | np.concatenate([[False], ~space[:-1]])]  # one space behind each word
+    ends = np.flatnonzero(letters == 32) + 1
+    offsets = np.concatenate([[0], ends]).astype(np.int32)
+    coded = pa.Array.from_buffers(pa.binary(), len(ends), [
+        None, pa.py_buffer(offsets), pa.py_buffer(letters)]).dictionary_encode()
+    return coded.indices.to_numpy().astype(np.int64) + 1, [n[:-1] for n in coded.dictionary.to_pylist()]
 
 
 def _ragged(lengths: np.ndarray) -> np.ndarray:
@@ -44,18 +50,29 @@ def _ragged(lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
-def edge_rows(text: bytes, frequent: set[bytes]) -> tuple[list[bytes], pa.Array]:
+def _texts(words: np.ndarray, names: np.ndarray, rows: np.ndarray) -> pa.Array:
+    """The named words of a matrix, 0 being none, as one text for all lines from each of ``rows`` to the next."""
+    shown = words > 0
+    listed = names[words[shown]].tolist()
+    data = b" ".join(listed) + b" "
+    ends = np.concatenate([[0], np.cumsum(np.fromiter(map(len, listed), np.int64, len(listed)) + 1)])
+    count = shown.sum(axis=1)
+    offsets = np.append(ends[(np.cumsum(count) - count)[rows]], ends[-1]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def edge_rows(text: bytes, frequent: set[bytes]) -> tuple[pa.Array, pa.Array]:
     """The edges of a text by node: the node's words, and the paths behind them.
 
     A path ends with a full stop, and with its weight if it isn't 1.
     """
-    codes, names = _words(text.lower())
-    stop = names.index(b".") if b"." in names else -1
+    codes, names = _words(text.lower().translate(PLAIN).replace(b".", b" . "))
+    stop = names.index(b".") + 1 if b"." in names else 0
     first = np.flatnonzero(codes != stop)
     if not len(first):
-        return [], pa.array([], pa.binary())
+        return pa.array([], pa.binary()), pa.array([], pa.binary())
     # The words of each edge, 0 where the piece has ended.
-    padded = np.concatenate([np.where(codes == stop, 0, codes + 1), np.zeros(LONGEST, np.int64)])
+    padded = np.concatenate([np.where(codes == stop, 0, codes), np.zeros(LONGEST, np.int64)])
     edge = [padded[first]]
     for i in range(1, LONGEST):
         edge.append(np.where(edge[-1] > 0, padded[first + i], 0))
@@ -78,14 +95,7 @@ def edge_rows(text: bytes, frequent: set[bytes]) -> tuple[list[bytes], pa.Array]
     marks = [b"." if w == 1 else b".%d" % w for w in weights.tolist()]
     table = np.array([None, *names, *marks], object)
     path = np.concatenate([np.where(column >= node[:, None], edge, 0), (which + size)[:, None]], axis=1)
-    shown = path > 0
-    words = table[path[shown]].tolist()
-    data = b" ".join(words) + b" "
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
-    before = np.concatenate([[0], ends])[np.cumsum(shown.sum(axis=1)) - shown.sum(axis=1)]
-    offsets = np.append(before[opens], len(data)).astype(np.int32)
-    paths = pa.Array.from_buffers(pa.binary(), len(opens), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-    return [b" ".join(table[h[h > 0]]) for h in head[opens]], paths
+    return _texts(head[opens], table, np.arange(len(opens))), _texts(path, table, opens)
 
 
 def _by_language(frequent: set[bytes]):
@@ -97,7 +107,7 @@ def _by_language(frequent: set[bytes]):
                 texts = batch.column("text").filter(pc.equal(langs, lang)).to_pylist()
                 nodes, paths = edge_rows(b".".join(t.encode("utf-8", "surrogatepass") for t in texts if t), frequent)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(nodes), pa.string()), pa.array(nodes, pa.binary()), paths],
+                    [pa.repeat(pa.scalar(lang, pa.string()), len(nodes)), nodes, paths],
                     names=["lang", "node", "paths"])
     return run
 
@@ -132,10 +142,9 @@ def phrase_counts(table: pa.Table, frequent: set[bytes], least: int) -> pa.Table
     Phrases below ``least`` are left out, except where other nodes count them
     too. The empty phrase counts all words.
     """
-    nodes, paths = table["node"].to_pylist(), table["paths"].combine_chunks()
-    coded = pa.array(b" ".join([*nodes, b"", b"".join(paths.to_pylist())]).split(), pa.binary()).dictionary_encode()
-    codes, names = coded.indices.to_numpy().astype(np.int64) + 1, coded.dictionary.to_pylist()
-    in_node = np.fromiter((n.count(b" ") + 1 for n in nodes), np.int64, len(nodes))
+    nodes, paths = table["node"].combine_chunks(), table["paths"].combine_chunks()
+    codes, names = _words(b"".join([*nodes.to_pylist(), *paths.to_pylist()]))
+    in_node = pc.count_substring(nodes, b" ").to_numpy().astype(np.int64)
     heads, tail = codes[:in_node.sum()], codes[in_node.sum():]
     weight_of = np.array([0] + [int(n[1:] or 1) if n[:1] == b"." else 0 for n in names])
     stops = np.flatnonzero(weight_of[tail])

@@ -71,8 +71,8 @@ def test_equals_plain_counting(spark, monkeypatch, partitions):
 
 def test_edges_of_one_node_travel_together():
     nodes, paths = module.edge_rows(b"b c d e. b c d e. a b", {b"a"})
-    assert dict(zip(nodes, paths.to_pylist())) == {
-        b"a b": b". ", b"b": b". c d e .2 ", b"c": b"d e .2 ", b"d": b"e .2 ", b"e": b".2 "}
+    assert dict(zip(nodes.to_pylist(), paths.to_pylist())) == {
+        b"a b ": b". ", b"b ": b". c d e .2 ", b"c ": b"d e .2 ", b"d ": b"e .2 ", b"e ": b".2 "}
 
 
 def test_large_counts_stay_exact(spark, monkeypatch):
