@@ -300,8 +300,10 @@ def progress_eta(spark: SparkSession, root: str) -> DataFrame:
     return progress.progress_eta(_events(spark, root))
 
 
-def upsert_progress_records(spark: SparkSession, root: str) -> DataFrame:
-    return progress.upsert_progress_records(_events(spark, root)).drop("event_id")
+def upsert_progress_records(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the events into the run records stored under ``out_dir``; returns the records."""
+    return progress.store_progress_records(
+        _events(spark, root), out_dir or scratch_path(spark, "progress-records")).drop("event_id")
 
 
 def latest_progress(spark: SparkSession, root: str) -> DataFrame:
@@ -542,7 +544,7 @@ def export_clip_files(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_path(spark, "export")
     paths = ingest.write_ingest(spark, _clips(spark, root), _t(spark, root, "source_audio"),
                                 f"{out}/ingest")
-    listing = export.export_clip_files(ingest.read_sink(spark, paths, "audio"),
+    listing = export.export_clip_files(ingest.read_audio(spark, paths),
                                        ingest.read_sink(spark, paths, "metadata"),
                                        f"{out}/files")
     listing.write.parquet(f"{out}/listing")

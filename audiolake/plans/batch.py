@@ -8,8 +8,8 @@ crash by the order of their steps:
 1. Parse the request files once and decide every request.
 2. Ingest the clips of every dataset whose add was accepted, before anything
    records the dataset as present. The table ``downloads`` lists each finished
-   dataset with the folder that holds its files, so a batch that is run again
-   ingests only what is still missing.
+   dataset with the folder that holds its files, and a stopped ingest is
+   continued, so a batch that is run again converts only what is still missing.
 3. Append one history operation per change, skipping any ``seq`` the history
    already holds, so a replayed batch appends nothing twice.
 4. Write the resulting active list as a new manifest version under
@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from audiolake.operators import admission
 from audiolake.plans import ingest, sync
-from audiolake.session import materialize, path_exists
+from audiolake.session import broadcast_small, materialize, path_exists, write_whole
 from audiolake.sources import requests
 
 MANIFEST_FIELDS = ["hf_id", "description", "revision", "subset", "split", "download_mode",
@@ -143,11 +143,12 @@ def download_accepted(results: DataFrame, tables: dict[str, DataFrame], out: str
                 .filter(F.col("batch") == F.lit(batch)).dropDuplicates(["storage_name"]))
 
     accepted = results.filter((F.col("action") == "add") & (F.col("status") == "ingest"))
-    pending = materialize(accepted.select("storage_name").distinct()
-                          .join(finished(), "storage_name", "left_anti"))
+    pending = broadcast_small(accepted.select("storage_name").distinct()
+                              .join(finished(), "storage_name", "left_anti"))
     clips = tables["clips"].join(pending, "storage_name", "left_semi")
     if not clips.select("storage_name").isEmpty():
-        paths = ingest.write_ingest(spark, clips, tables["source_audio"], f"{out}/data", codec=codec)
+        paths = ingest.write_ingest(spark, clips, tables["source_audio"], f"{out}/data", codec=codec,
+                                    resume=True)
         (ingest.read_sink(spark, paths, "stats")
          .select("storage_name", "audio_files", "audio_bytes",
                  F.lit(paths["audio"]).alias("data_path"), F.lit(batch).cast("bigint").alias("batch"))
@@ -184,10 +185,9 @@ def commit(results: DataFrame, final: DataFrame, scanned: DataFrame, manifest_en
     operations = materialize(history_operations(results, scanned, stats, now))
     append_history(operations, f"{out}/history")
     version = f"{out}/manifest/batch={batch}"
-    if not path_exists(results.sparkSession, f"{version}/_SUCCESS"):
-        (manifest_version(final, manifest_entries, operations)
-         .withColumn("last_updated", F.lit(now).cast("timestamp"))
-         .write.mode("append").parquet(version))
+    if not path_exists(results.sparkSession, version):
+        write_whole(manifest_version(final, manifest_entries, operations)
+                    .withColumn("last_updated", F.lit(now).cast("timestamp")), version)
     return version
 
 

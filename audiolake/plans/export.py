@@ -65,7 +65,7 @@ def _writer(root: str):
 def export_clip_files(audio_table: DataFrame, metadata_table: DataFrame, root: str) -> DataFrame:
     """Write the layout under ``root``; returns the listing of written files.
 
-    ``audio_table`` is the ingest's audio sink, ``metadata_table`` its
+    ``audio_table`` is the ingest's audio with its bytes, ``metadata_table`` its
     metadata sink. The listing is lazy: writing happens when it is computed,
     and computing it again rewrites identical files.
     """

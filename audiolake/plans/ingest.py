@@ -4,16 +4,18 @@ Plan, per the cost of each step at scale:
 
 1. The audio payload is read once. One Arrow pass per input partition
    (``mapInArrow``) decodes, mixes down and encodes float samples and embedded
-   files where they lie, before any shuffle, and carries the few naming
-   columns along. Its output, much smaller than the decoded input, is staged
-   once to storage, which also cuts the lineage for the steps below.
-2. Clips that reference a file are converted from the staged rows joined to
-   ``source_audio`` by exact path; only those rows and files take part.
-3. Row indices and output names come from the staged table's narrow columns
-   (keys, kind, names), so no step after the first reads audio again.
-4. The encoded output shuffles once by row key to meet its index and name;
-   copies of a row collapse there. The result is written once, partitioned by
-   dataset; statistics, rejects and metadata records are derived from it.
+   files where they lie and writes the result from there: encoded audio is
+   never moved. The few naming columns are stored beside it.
+2. Clips that reference a file are converted from ``source_audio``, found by
+   exact path; only those rows and files take part.
+3. Row indices and output names come from the narrow columns of what is stored
+   (keys, kind, names). The resulting table ``audio`` says for every clip where
+   its audio lies: the file and the row in it. Statistics, rejects and metadata
+   records are derived from that table.
+
+Every conversion task hands in its file as soon as it is done. A run that was
+stopped can so be continued: what it has stored is read back as ranges of rows
+per source file, and only the other clips are converted.
 """
 
 from __future__ import annotations
@@ -32,12 +34,12 @@ from audiolake.operators.audio import (audio_kind, check_audio_column, name_audi
                                        to_audio_struct)
 from audiolake.operators.indexing import CLIP_KEYS, index_rows, prefix_sum
 from audiolake.operators.metadata import RECORD_OPTIONS, metadata_records
-from audiolake.session import materialize, scratch_path
+from audiolake.session import broadcast_small, materialize, path_exists, scratch_path
 
 CONVERTED_SCHEMA = (
     "storage_name string, source_file string, file_row int, kind string, status string, "
     "sample_rate int, sample_count bigint, codec string, audio_bytes binary, source_path string, "
-    "error string")
+    "error string, size_bytes bigint")
 
 RESULT_COLUMNS = ["storage_name", "row_idx", "status", "audio_path", "sample_rate", "sample_count"]
 
@@ -104,14 +106,16 @@ def _converter(codec: str):
                  pa.array(rate, pa.int32()), pa.array(count, pa.int64()),
                  pa.array([codec if b is not None else None for b in payload], pa.string()),
                  pa.array(payload, pa.binary()), batch.column("source_path"),
-                 pa.array(error, pa.string()), batch.column("audio_filename"),
+                 pa.array(error, pa.string()),
+                 pa.array([None if b is None else len(b) for b in payload], pa.int64()),
+                 batch.column("audio_filename"),
                  batch.column("name_filename"), batch.column("name_path")],
                 names=STAGED_COLUMNS)
     return convert
 
 
 STAGED_COLUMNS = ["storage_name", "source_file", "file_row", "kind", "status", "sample_rate",
-                  "sample_count", "codec", "audio_bytes", "source_path", "error",
+                  "sample_count", "codec", "audio_bytes", "source_path", "error", "size_bytes",
                   "audio_filename", "name_filename", "name_path"]
 STAGED_SCHEMA = (CONVERTED_SCHEMA + ", audio_filename string, name_filename string, "
                  "name_path string")
@@ -143,18 +147,23 @@ def stage_clips(clips: DataFrame, codec: str = "auto") -> DataFrame:
 
 
 def convert_referenced(staged: DataFrame, source_audio: DataFrame, codec: str = "auto") -> DataFrame:
-    """Convert the ``pending`` clips with their file from ``source_audio`` (exact path)."""
+    """Convert the ``pending`` clips with their file from ``source_audio`` (exact path).
+
+    The files stay where they are as long as the clips that ask for them are
+    few enough to be sent to every task.
+    """
     codec = codecs.resolve_codec(codec)
     files = source_audio.select(F.col("path").alias("name_path"), F.col("content").alias("data"))
-    pending = (staged.filter(F.col("status") == "pending")
-               .select(*CLIP_KEYS, "kind", "audio_filename", "name_filename", "name_path")
-               .join(files, "name_path", "left")
-               .select(*CLIP_KEYS, "kind", F.lit(None).cast("array<array<float>>").alias("samples"),
-                       F.lit(None).cast("int").alias("sampling_rate"), "data",
-                       F.col("data").isNotNull().alias("found"),
-                       F.when(F.col("data").isNull(), F.col("name_path")).alias("source_path"),
-                       "audio_filename", "name_filename", "name_path"))
-    return pending.mapInArrow(_converter(codec), STAGED_SCHEMA)
+    pending = broadcast_small(staged.filter(F.col("status") == "pending").select(
+        *CLIP_KEYS, "kind", "audio_filename", "name_filename", "name_path"))
+    found = files.filter("data IS NOT NULL").join(pending, "name_path")
+    missing = pending.join(files.filter("data IS NOT NULL").select("name_path"), "name_path", "left_anti")
+    inputs = found.unionByName(missing.withColumn("data", F.lit(None).cast("binary"))).select(
+        *CLIP_KEYS, "kind", F.lit(None).cast("array<array<float>>").alias("samples"),
+        F.lit(None).cast("int").alias("sampling_rate"), "data", F.col("data").isNotNull().alias("found"),
+        F.when(F.col("data").isNull(), F.col("name_path")).alias("source_path"),
+        "audio_filename", "name_filename", "name_path")
+    return inputs.mapInArrow(_converter(codec), STAGED_SCHEMA)
 
 
 def labels_from_staged(staged: DataFrame) -> DataFrame:
@@ -169,23 +178,29 @@ def labels_from_staged(staged: DataFrame) -> DataFrame:
     return named_inputs.select(*CLIP_KEYS, "row_idx").join(names, CLIP_KEYS, "left")
 
 
-def ingest_frame(clips: DataFrame, source_audio: DataFrame, codec: str = "auto",
-                 audio_column: str = "audio", stage_dir: str | None = None) -> DataFrame:
-    """The full ingest result with encoded audio, one row per distinct clip.
-
-    The payload pass is written once to ``stage_dir`` (a fresh folder under
-    the checkpoint root by default); everything after it reads that table.
-    """
+def _clip_columns(clips: DataFrame, audio_column: str = "audio") -> DataFrame:
+    """``clips`` with the audio struct and file name columns that the conversion reads."""
     check_audio_column(clips, audio_column)
     if audio_column != "audio":
         clips = clips.withColumnRenamed(audio_column, "audio")
     clips = to_audio_struct(clips, "audio")
     if "audio_filename" not in clips.columns:
         clips = clips.withColumn("audio_filename", F.lit(None).cast("string"))
-    spark = clips.sparkSession
-    stage_dir = stage_dir or scratch_path(spark, "ingest-stage")
+    return clips
+
+
+def ingest_frame(clips: DataFrame, source_audio: DataFrame, codec: str = "auto",
+                 audio_column: str = "audio") -> DataFrame:
+    """The full ingest result with encoded audio, one row per distinct clip, without storing it.
+
+    The payload pass is written once to a fresh folder under the checkpoint
+    root; everything after it reads that table. Reading ``audio_bytes`` moves
+    the audio to its row; :func:`write_ingest` stores it without that.
+    """
+    clips = _clip_columns(clips, audio_column)
+    stage_dir = scratch_path(clips.sparkSession, "ingest-stage")
     stage_clips(clips, codec).write.parquet(stage_dir)
-    staged = spark.read.parquet(stage_dir)
+    staged = clips.sparkSession.read.parquet(stage_dir)
     return label_clips(staged, convert_referenced(staged, source_audio, codec))
 
 
@@ -216,19 +231,13 @@ def label_clips(staged: DataFrame, referenced: DataFrame) -> DataFrame:
                F.concat(F.col("storage_name"), F.lit("/"), F.col("file_path"))))
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
 # Column types of the four sinks, so a sink with no rows (nothing to ingest)
 # still reads back with its columns; ``storage_name`` is the folder partition.
 SINK_SCHEMAS = {
     "audio": ("source_file string, file_row int, kind string, status string, sample_rate int, "
-              "sample_count bigint, codec string, audio_bytes binary, source_path string, "
-              "error string, row_idx bigint, stem string, audio_path string, "
-              "size_bytes bigint, storage_name string"),
+              "sample_count bigint, codec string, source_path string, error string, size_bytes bigint, "
+              "stored_file string, stored_row bigint, row_idx bigint, stem string, audio_path string, "
+              "storage_name string"),
     "metadata": "json string, row_idx bigint, storage_name string",
     "rejects": "storage_name string, row_idx bigint, kind string, error string",
     "stats": ("storage_name string, total_files bigint, audio_files bigint, json_files bigint, "
@@ -242,6 +251,22 @@ def read_sink(spark: SparkSession, paths: dict[str, str], name: str) -> DataFram
     return reader.json(paths[name]) if name == "metadata" else reader.parquet(paths[name])
 
 
+def _stored_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Converted clips as their tasks wrote them, each with its file and row there."""
+    return (spark.read.schema(STAGED_SCHEMA).option("recursiveFileLookup", True).parquet(folder)
+            .select("*", F.col("_metadata.file_name").alias("stored_file"),
+                    F.col("_metadata.row_index").alias("stored_row")))
+
+
+def read_audio(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """The sink ``audio`` with each clip's encoded ``audio_bytes``, fetched from where they are stored.
+
+    Filter before reading: the audio of clips that aren't asked for is skipped.
+    """
+    bytes_ = _stored_rows(spark, paths["clips"]).select("stored_file", "stored_row", "audio_bytes")
+    return read_sink(spark, paths, "audio").join(bytes_, ["stored_file", "stored_row"])
+
+
 def read_stored(spark: SparkSession, paths: dict[str, str], record_schema: str) -> DataFrame:
     """Stored metadata records with the size of the audio file that each one names.
 
@@ -251,9 +276,11 @@ def read_stored(spark: SparkSession, paths: dict[str, str], record_schema: str)
     """
     records = read_sink(spark, paths, "metadata").select(
         "storage_name", "row_idx", F.from_json("json", record_schema, RECORD_OPTIONS).alias("_r"))
+    sizes = _stored_rows(spark, paths["clips"]).select(
+        "stored_file", "stored_row", F.octet_length("audio_bytes").cast("bigint").alias("audio_bytes"))
     files = (read_sink(spark, paths, "audio").filter(F.col("audio_path").isNotNull())
-             .select("storage_name", F.col("audio_path").alias("audio"),
-                     F.octet_length("audio_bytes").cast("bigint").alias("audio_bytes")))
+             .join(sizes, ["stored_file", "stored_row"])
+             .select("storage_name", F.col("audio_path").alias("audio"), "audio_bytes"))
     return records.select("storage_name", "row_idx", "_r.*").join(
         files, ["storage_name", "audio"], "left")
 
@@ -268,45 +295,129 @@ def _by_dataset(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", "storage_name")
 
 
+PROGRESS_SCHEMA = "run string, status string"
+
+
+def unfinished_run(spark: SparkSession, out_dir: str) -> str | None:
+    """The folder of an ingest into ``out_dir`` that has started and not completed, if there is one."""
+    log = f"{out_dir.rstrip('/')}/progress"
+    if not path_exists(spark, log):
+        return None
+    runs = spark.read.schema(PROGRESS_SCHEMA).parquet(log).groupBy("run").agg(
+        F.bool_or(F.col("status") == "completed").alias("completed"))
+    row = runs.filter("NOT completed").agg(F.max("run")).first()
+    return row[0]
+
+
+def finished_clips(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The keys of the clips that an unfinished run into ``out_dir`` has converted; none without such a run."""
+    run = unfinished_run(spark, out_dir)
+    if run is None or not path_exists(spark, f"{run}/clips/own"):
+        return spark.createDataFrame([], STAGED_SCHEMA).select(*CLIP_KEYS)
+    return _stored_rows(spark, f"{run}/clips/own").select(*CLIP_KEYS).distinct()
+
+
+def finished_ranges(stored: DataFrame) -> DataFrame:
+    """The rows that ``stored`` holds, as ranges ``first_row`` to ``last_row`` per source file."""
+    in_file = Window.partitionBy("storage_name", "source_file").orderBy("file_row")
+    return (stored.select(*CLIP_KEYS).distinct()
+            .withColumn("_gap", F.col("file_row") - F.row_number().over(in_file))
+            .groupBy("storage_name", "source_file", "_gap")
+            .agg(F.min("file_row").alias("first_row"), F.max("file_row").alias("last_row")).drop("_gap"))
+
+
+def without_ranges(clips: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The clips outside ``ranges``, with their own columns."""
+    spans = ranges.groupBy("storage_name", "source_file").agg(
+        F.collect_list(F.struct("first_row", "last_row")).alias("_done"))
+    done = F.exists("_done", lambda r: F.col("file_row").between(r["first_row"], r["last_row"]))
+    return (clips.join(broadcast_small(spans), ["storage_name", "source_file"], "left")
+            .filter(F.col("_done").isNull() | ~done).select(*clips.columns))
+
+
+def _store(converted: DataFrame, folder: str) -> None:
+    """Write converted clips so that each task's file counts from the moment the task ends."""
+    converted.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(folder)
+
+
+def convert_clips(clips: DataFrame, run: str, codec: str = "auto") -> DataFrame:
+    """Convert clips and store them in the folder ``run``, leaving out those it holds already.
+
+    Returns what is stored there, without the audio. A clip whose file can't be
+    read from the clip itself is ``pending``; one that was stored twice counts once.
+    """
+    spark, folder = clips.sparkSession, f"{run}/clips/own"
+    if path_exists(spark, folder):
+        clips = without_ranges(clips, finished_ranges(_stored_rows(spark, folder)))
+    _store(stage_clips(clips, codec), folder)
+    return _stored_rows(spark, folder).drop("audio_bytes")
+
+
+def convert_pending(own: DataFrame, source_audio: DataFrame, run: str, codec: str = "auto") -> DataFrame:
+    """The same for the ``pending`` clips of ``own``, with their files from ``source_audio``.
+
+    A file that was missing before is looked for again.
+    """
+    spark, folder = own.sparkSession, f"{run}/clips/referenced"
+    now = f"{folder}/{uuid.uuid4().hex}"
+    found = F.col("status") != "missing"
+    pending = own.filter("status = 'pending'")
+    if path_exists(spark, folder):
+        pending = pending.join(_stored_rows(spark, folder).filter(found).select(*CLIP_KEYS), CLIP_KEYS, "left_anti")
+    _store(convert_referenced(pending, source_audio, codec), now)
+    return (_stored_rows(spark, folder).filter(found)
+            .unionByName(_stored_rows(spark, now).filter(~found)).drop("audio_bytes"))
+
+
 def write_ingest(spark: SparkSession, clips: DataFrame, source_audio: DataFrame, out_dir: str,
-                 codec: str = "auto", audio_column: str = "audio") -> dict[str, str]:
+                 codec: str = "auto", audio_column: str = "audio", resume: bool = False) -> dict[str, str]:
     """Run the ingest and write its sinks under ``out_dir``; returns their paths.
 
-    ``audio``: one row per distinct clip with status, output path and encoded
-    bytes, partitioned by dataset. ``metadata``: one JSON record per kept row
+    ``clips``: the encoded audio, as the converting tasks wrote it. ``audio``:
+    one row per distinct clip with status, output path and the place of its
+    audio, partitioned by dataset. ``metadata``: one JSON record per kept row
     with the audio replaced by its path. ``rejects``: rows whose audio did not
-    decode, with the reason. ``stats``: per-dataset counters. Every run writes a
-    new folder under ``out_dir``, so readers of an earlier run keep its files.
-    The staging folder this run creates is removed at the end.
+    decode, with the reason. ``stats``: per-dataset counters.
+
+    Every run writes a new folder under ``out_dir``, so readers of an earlier run
+    keep its files. With ``resume``, a run that has not completed is continued
+    instead: clips that it has stored are not converted again. The result is that
+    of a new run over ``clips``, whatever the stopped one was given.
     """
-    out = f"{out_dir.rstrip('/')}/run-{uuid.uuid4().hex}"
-    paths = {k: f"{out}/{k}" for k in ("audio", "metadata", "rejects", "stats")}
-    stage_dir = scratch_path(spark, "ingest-stage")
-    result = ingest_frame(clips, source_audio, codec, audio_column, stage_dir)
-    # The encoded size is kept beside the payload, so statistics and listings
-    # read a narrow column instead of the audio bytes.
-    sized = result.drop("file_path").withColumn(
-        "size_bytes", F.octet_length("audio_bytes").cast("bigint"))
-    (_by_dataset(sized)
+    out = out_dir.rstrip("/")
+    run = (unfinished_run(spark, out) if resume else None) or f"{out}/run-{uuid.uuid4().hex}"
+    note_run(spark, out, run, "started")
+    clips = _clip_columns(clips, audio_column)
+    own = convert_clips(clips, run, codec)
+    if resume:
+        own = own.join(clips.select(*CLIP_KEYS).distinct(), CLIP_KEYS, "left_semi")
+    result = label_clips(own, convert_pending(own, source_audio, run, codec))
+
+    sinks = f"{run}/result-{uuid.uuid4().hex}"
+    paths = {k: f"{sinks}/{k}" for k in SINK_SCHEMAS} | {"clips": f"{run}/clips"}
+    (_by_dataset(result.drop("file_path"))
      .write.partitionBy("storage_name").parquet(paths["audio"]))
-    _remove_own_folder(spark, stage_dir)
     stored = read_sink(spark, paths, "audio")
-    narrow = stored.drop("audio_bytes")
-    (narrow.filter(F.col("status") == "rejected")
+    (stored.filter(F.col("status") == "rejected")
      .select("storage_name", "row_idx", "kind", "error")
      .write.parquet(paths["rejects"]))
     ingest_stats(stored).write.parquet(paths["stats"])
-    if audio_column != "audio":
-        clips = clips.withColumnRenamed(audio_column, "audio")
-    (_by_dataset(metadata_records(clips, narrow))
+    (_by_dataset(metadata_records(clips, stored))
      .write.partitionBy("storage_name").json(paths["metadata"]))
+    note_run(spark, out, run, "completed")
     return paths
 
 
+def note_run(spark: SparkSession, out_dir: str, run: str, status: str) -> None:
+    """Add a line on a run to the progress log of ``out_dir``."""
+    (spark.range(1).select(F.lit(run).alias("run"), F.lit(status).alias("status"))
+     .coalesce(1).write.mode("append").parquet(f"{out_dir.rstrip('/')}/progress"))
+
+
 def ingest_stats(result: DataFrame) -> DataFrame:
     """Per dataset: input rows, audio and JSON files written, rejects and audio bytes.
 
-    Reads the stored audio table's narrow columns (``size_bytes``, not the payload).
+    Reads narrow columns only (``size_bytes``, not the payload).
     """
     status = F.col("status")
     return (result.groupBy("storage_name").agg(

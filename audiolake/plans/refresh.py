@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiolake.plans import ingest
-from audiolake.session import materialize
+from audiolake.session import broadcast_small, materialize
 
 
 def refresh_states(manifest_entries: DataFrame, source_datasets: DataFrame,
@@ -51,7 +51,7 @@ def refresh_datasets(spark: SparkSession, tables: dict[str, DataFrame], out_dir:
     out = out_dir.rstrip("/")
     entries = tables["manifest_entries"]
     states = materialize(refresh_states(entries, tables["source_datasets"], tables["clips"]))
-    changed = states.filter("state = 'refreshed'")
+    changed = broadcast_small(states.filter("state = 'refreshed'"))
     clips = tables["clips"].join(changed, "storage_name", "left_semi")
     paths = ingest.write_ingest(spark, clips, tables["source_audio"], f"{out}/data", codec=codec)
     stats = ingest.read_sink(spark, paths, "stats").select(

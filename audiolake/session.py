@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: UTC wall clock (all stored times are zone-less
 # UTC), adaptive execution for runtime join choice, partition coalescing and
@@ -79,3 +80,35 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (any Hadoop-supported scheme)."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def broadcast_small(df: DataFrame, limit: int = 500_000) -> DataFrame:
+    """``df``, written once, with a hint to send it to every task if it has up to ``limit`` rows.
+
+    For narrow tables that meet one with payload columns: below the limit the
+    payload stays where it is, above it Spark chooses the join.
+    """
+    df = materialize(df)
+    return F.broadcast(df) if df.count() <= limit else df
+
+
+def write_whole(df: DataFrame, path: str) -> None:
+    """Write ``df`` as Parquet so that ``path`` appears with all of its files or not at all.
+
+    What a stopped write leaves behind lies in a folder that readers skip.
+    """
+    folder, _, name = path.rstrip("/").rpartition("/")
+    hidden = f"{folder}/_writing-{name}-{uuid.uuid4().hex}"
+    df.write.parquet(hidden)
+    spark = df.sparkSession
+    source, target = (spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in (hidden, path))
+    files = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(target) or not files.rename(source, target):
+        raise FileExistsError(f"{path} exists already or can't be created")
+
+
+def latest_version(spark: SparkSession, root: str) -> int:
+    """The highest n among the folders ``version=n`` under ``root``, 0 without any."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/version=*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return max((int(f.getPath().getName().split("=")[1]) for f in found), default=0)

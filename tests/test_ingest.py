@@ -99,7 +99,7 @@ def test_statuses_names_and_counts(clips, source_audio):
 def test_sinks_rerun_and_export(spark, clips, source_audio, scratch_dir):
     out = os.path.join(scratch_dir, "ingest")
     paths = ingest.write_ingest(spark, clips, source_audio, out, codec="wav")
-    audio = spark.read.parquet(paths["audio"])
+    audio = ingest.read_audio(spark, paths)
     stats = {r.storage_name: r for r in spark.read.parquet(paths["stats"]).collect()}
     assert stats["ds"].total_files == 10 and stats["ds"].audio_files == 4
     assert stats["ds"].json_files == 9 and stats["ds"].rejected == 1
@@ -130,11 +130,10 @@ def test_sinks_rerun_and_export(spark, clips, source_audio, scratch_dir):
     assert rerun["audio"] != paths["audio"]
     for sinks in (paths, rerun):  # a rerun gives the same rows and leaves earlier files alone
         again = sorted((r.storage_name, r.row_idx, r.status, bytes(r.audio_bytes or b""))
-                       for r in spark.read.parquet(sinks["audio"]).collect())
+                       for r in ingest.read_audio(spark, sinks).collect())
         assert first == again
 
     root = os.path.join(scratch_dir, "files")
-    audio, meta = spark.read.parquet(paths["audio"]), spark.read.json(paths["metadata"])
     listing = export.export_clip_files(audio, meta, root).collect()
     assert len(listing) == 6 + 11
     assert os.path.exists(os.path.join(root, "ds", "audio", "1", "x.wav"))
@@ -151,6 +150,82 @@ def test_resume_covers_the_rest(clips):
     assert not keys & {(r.storage_name, r.row_idx) for r in done.collect()}
 
 
+def _stored(spark, paths):
+    """Everything an ingest gives its readers, with the audio itself."""
+    audio = ingest.read_audio(spark, paths).drop("stored_file", "stored_row").collect()
+    others = [r for name in ("metadata", "rejects", "stats") for r in ingest.read_sink(spark, paths, name).collect()]
+    return sorted(map(str, audio)), sorted(map(str, others))
+
+
+def test_stopped_run_is_continued(spark, clips, source_audio, scratch_dir):
+    """A run that fails inside a dataset keeps its finished tasks; the next one converts only the rest."""
+    clean = ingest.write_ingest(spark, clips, source_audio, os.path.join(scratch_dir, "clean"), codec="wav")
+    rows = spark.createDataFrame(list({r[:3]: r for r in ROWS}.values()), SCHEMA).repartitionByRange(
+        6, "storage_name", "source_file", "file_row")
+    fails = rows.withColumn("audio_filename", F.when(
+        F.col("source_file") == "z", F.raise_error(F.lit("stopped"))).otherwise(F.col("audio_filename")))
+    out = os.path.join(scratch_dir, "stopped")
+    with pytest.raises(Exception, match="stopped"):
+        ingest.write_ingest(spark, fails, source_audio, out, codec="wav")
+    run = ingest.unfinished_run(spark, out)
+    before = spark.read.schema("source_file string, file_row int").parquet(f"{run}/clips/own").collect()
+    assert before and len(before) < 12
+
+    paths = ingest.write_ingest(spark, clips, source_audio, out, codec="wav", resume=True)
+    assert paths["clips"].startswith(run) and ingest.unfinished_run(spark, out) is None
+    assert _stored(spark, paths) == _stored(spark, clean)
+    # Nothing was converted twice; one clip comes in two copies.
+    converted = spark.read.schema("source_file string, file_row int").parquet(f"{run}/clips/own").collect()
+    assert len(set(converted)) == 12 and len(converted) <= 13
+    # Without an unfinished run, a new one begins.
+    assert not ingest.write_ingest(spark, clips, source_audio, out, codec="wav", resume=True)["clips"].startswith(run)
+
+
+def test_continued_run_follows_its_own_clips(spark, clips, source_audio, scratch_dir):
+    """Clips that only the stopped run was given are left out, and files that were missing are looked for again."""
+    out = os.path.join(scratch_dir, "other")
+    run = f"{out}/run-1"
+    ingest.note_run(spark, out, run, "started")
+    own = ingest.convert_clips(clips, run, codec="wav")
+    ingest.convert_pending(own, source_audio.limit(0), run, codec="wav")
+    fewer = clips.filter("storage_name = 'ds'")
+    paths = ingest.write_ingest(spark, fewer, source_audio, out, codec="wav", resume=True)
+    clean = ingest.write_ingest(spark, fewer, source_audio, os.path.join(scratch_dir, "clean2"), codec="wav")
+    assert paths["clips"].startswith(run)
+    assert _stored(spark, paths) == _stored(spark, clean)
+
+
+def test_finished_ranges(spark):
+    done = spark.createDataFrame([("d", "a", i) for i in (0, 1, 1, 2, 5, 7, 8)] + [("d", "b", 3)],
+                                 "storage_name string, source_file string, file_row int")
+    ranges = ingest.finished_ranges(done)
+    assert {(r.source_file, r.first_row, r.last_row) for r in ranges.collect()} == {
+        ("a", 0, 2), ("a", 5, 5), ("a", 7, 8), ("b", 3, 3)}
+    clips = spark.createDataFrame([("d", f, i) for f in "abc" for i in range(10)] + [("d", None, 1)], done.schema)
+    left = ingest.without_ranges(clips, ranges).collect()
+    assert {tuple(r) for r in left} == {tuple(r) for r in clips.collect()} - {tuple(r) for r in done.collect()}
+
+
+def _from_file(spark, df, folder):
+    path = os.path.join(folder, f"table-{len(df.columns)}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def test_audio_is_never_moved(spark, clips, source_audio, scratch_dir):
+    """No plan that an ingest runs has an exchange with encoded audio, nor one with source files."""
+    clips, source_audio = (_from_file(spark, df, scratch_dir) for df in (clips, source_audio))
+    done = spark._jsparkSession.sharedState().statusStore()
+    earlier = done.executionsCount()
+    ingest.write_ingest(spark, clips, source_audio, os.path.join(scratch_dir, "still"), codec="wav")
+    runs = done.executionsList()
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())][earlier - done.executionsCount():]
+    nodes = [node for plan in plans for node in plan.split("\n\n")]
+    exchanges = [n for n in nodes if re.match(r"\s*\(\d+\) (Exchange|BroadcastExchange)", n)]
+    assert len(exchanges) > 10 and any(re.search(r"\baudio_bytes#", n) for n in nodes)
+    assert not [e for e in exchanges if re.search(r"\b(audio|audio_bytes|data|content|samples)#", e)]
+
+
 def test_missing_audio_column_fails(clips, source_audio):
     with pytest.raises(ValueError, match="audio"):
         ingest.ingest_frame(clips.withColumnRenamed("audio", "speech_audio"), source_audio)
