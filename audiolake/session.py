@@ -98,7 +98,7 @@ def write_whole(df: DataFrame, path: str) -> None:
     What a stopped write leaves behind lies in a folder that readers skip.
     """
     folder, _, name = path.rstrip("/").rpartition("/")
-    hidden = f"{folder}/_writing-{name}-{uuid.uuid4().hex}"
+    hidden = f"{folder}/_writing-{uuid.uuid4().hex}"  # a name with "=" would count as a partition
     df.write.parquet(hidden)
     spark = df.sparkSession
     source, target = (spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in (hidden, path))
