@@ -6,16 +6,18 @@ all shingles are dealt by hash into more parts than that, some parts of the two
 are identical: identical parts bring documents together, and the first document
 of each such meeting is the pivot of a region. A document on the edge of a size
 band also enters the next band, so that no region border separates a link.
+
 Inside a region, distances to the pivot settle most pairs by the triangle
-inequality; the others are compared in full. Large regions are dealt into
-blocks and joined block by block.
+inequality. A region too large for one task is cut into blocks that all meet the
+pivot. What links to it is connected; only documents farther away are compared
+once more, with those of the other blocks that their window reaches.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audiolake.llm.batches import with_text_columns
@@ -25,12 +27,11 @@ from audiolake.session import materialize
 
 # A block of a region holds about this many shingles.
 BLOCK_SHINGLES = 400_000
-# Bits of the filter that tells which documents take part in any region.
-FILTER_BITS = 1 << 23
+# Bits of the filter for parts that several documents have, and bits set for each of them.
+FILTER_BITS = 1 << 26
+FILTER_MARKS = 4
 # Up to this many ids of removed documents (8 bytes each) are sent to every task.
 BROADCAST_IDS = 1_000_000
-# A text with more than one in so many of all rows enters meetings once, not with every copy.
-COPIES_SHARE = 100_000
 
 
 def _bands(size: int, percent: int) -> list[tuple[int, int]]:
@@ -55,9 +56,11 @@ def meeting_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     differ in at most ``d = (100 - percent) * n / percent`` shingles. Of
     ``1.25 d + 1`` parts more than a quarter of ``d`` are then identical. Parts with
     few shingles say little; both sets leave out the smallest ones, fewer
-    than are sure to agree.
+    than are sure to agree. Empty parts say nothing and are never used. If a set
+    has so many that they might be all that agrees, it also uses its lowest
+    shingles by themselves: linked sets share one of those.
     """
-    out = []
+    out, sparse = [], False
     spread, content = mix(shingles) >> np.uint64(32), mix(~shingles)
     for low, high in _bands(len(shingles), percent):
         differ = (100 - percent) * high // percent
@@ -70,9 +73,13 @@ def meeting_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         sums = np.zeros(parts, np.uint64)
         np.add.at(sums, part, content)
         least = np.searchsorted(np.cumsum(np.bincount(sizes)), spare, side="right")
-        used = np.flatnonzero(sizes >= least)
+        sparse |= least == 0
+        used = np.flatnonzero(sizes >= max(least, 1))
         name = used.astype(np.uint64) + (np.uint64(low) << np.uint64(32))
         out.append(mix(mix(sums[used] + sizes[used].astype(np.uint64)) ^ mix(name)))
+    if sparse:
+        most = len(shingles) - -(-len(shingles) * percent // 100) + 1
+        out.append(mix(~shingles[:most]))
     return np.concatenate(out).view(np.int64) if out else np.zeros(0, np.int64)
 
 
@@ -85,46 +92,58 @@ def set_name(shingles: np.ndarray) -> int:
     return int(mix(value[:1] + value[1:2] * np.uint64(3) + value[2:] * np.uint64(7)).view(np.int64)[0])
 
 
-def links_within(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect what the Jaccard threshold connects among ``sets``.
-
-    The first set is the pivot. Sets linked to it are settled among
-    themselves; every other one is compared with those whose distance to the
-    pivot leaves room for a link and which it isn't yet connected to.
-    """
-    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
-    _, flat = np.unique(np.concatenate(sets), return_inverse=True)
-    starts = np.cumsum(sizes) - sizes
-    marks = np.zeros(flat.max() + 1, bool)
-
-    def overlap(i: int) -> np.ndarray:
-        own = flat[starts[i]:starts[i] + sizes[i]]
-        marks[own] = True
-        shared = np.add.reduceat(marks[flat], starts, dtype=np.int64)
-        marks[own] = False
+class Region:
+    """Sets to be compared, the first of which is their pivot."""
+
+    def __init__(self, sets: list[np.ndarray], percent: int):
+        self.sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+        _, self._flat = np.unique(np.concatenate(sets), return_inverse=True)
+        self._starts = np.cumsum(self.sizes) - self.sizes
+        self._marks = np.zeros(self._flat.max() + 1, bool)
+        self.percent = percent
+        shared = self.overlap(0)
+        self.distance = 1 - shared / (self.sizes + self.sizes[0] - shared)
+        self.near = self.linked(0, shared)
+
+    def overlap(self, i: int) -> np.ndarray:
+        """How many shingles each set has in common with set ``i``."""
+        own = self._flat[self._starts[i]:self._starts[i] + self.sizes[i]]
+        self._marks[own] = True
+        shared = np.add.reduceat(self._marks[self._flat], self._starts, dtype=np.int64)
+        self._marks[own] = False
         return shared
 
-    def linked(i: int, shared: np.ndarray) -> np.ndarray:
-        return 100 * shared >= percent * (sizes + sizes[i] - shared)
-
-    shared = overlap(0)
-    distance = 1 - shared / (sizes + sizes[0] - shared)
-    near = linked(0, shared)
-    group = np.where(near, 0, np.arange(len(sets)))
-    out = [(0, int(i)) for i in np.flatnonzero(near) if i]
-    waiting = ~near
-    open_ = np.ones(len(sets), bool)
-    window = 1 - percent / 100 + 1e-9
-    for i in np.flatnonzero(waiting):
-        room = (open_ & (group != group[i]) & (np.abs(distance - distance[i]) <= window)
-                & (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])))
-        if room.any():
-            hits = np.flatnonzero(room & linked(i, overlap(i)))
-            for g in np.unique(group[hits]):
-                out.append((int(i), int(hits[group[hits] == g][0])))
-            group[np.isin(group, np.append(group[hits], group[i]))] = min([group[i], *group[hits]])
-        open_[i] = False
-    return out
+    def linked(self, i: int, shared: np.ndarray) -> np.ndarray:
+        return 100 * shared >= self.percent * (self.sizes + self.sizes[i] - shared)
+
+    def links(self, waiting: np.ndarray, others: np.ndarray) -> list[tuple[int, int]]:
+        """Links that connect what the threshold connects between ``waiting`` and ``others``.
+
+        Sets linked to the pivot are settled among themselves. Each waiting
+        one is compared with those whose distance to the pivot leaves room for
+        a link and which it isn't yet connected to.
+        """
+        group = np.where(self.near, 0, np.arange(len(self.sizes)))
+        open_, out = others | waiting, []
+        window = 1 - self.percent / 100 + 1e-9
+        for i in np.flatnonzero(waiting):
+            size = self.sizes[i]
+            room = (open_ & (group != group[i]) & (np.abs(self.distance - self.distance[i]) <= window)
+                    & (100 * np.minimum(self.sizes, size) >= self.percent * np.maximum(self.sizes, size)))
+            if room.any():
+                hits = np.flatnonzero(room & self.linked(i, self.overlap(i)))
+                for g in np.unique(group[hits]):
+                    out.append((int(i), int(hits[group[hits] == g][0])))
+                group[np.isin(group, np.append(group[hits], group[i]))] = min([group[i], *group[hits]])
+            open_[i] = False
+        return out
+
+
+def links_within(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that connect what the Jaccard threshold connects among ``sets``."""
+    region = Region(sets, percent)
+    return [(0, int(i)) for i in np.flatnonzero(region.near) if i] + region.links(
+        ~region.near, np.ones(len(sets), bool))
 
 
 def _pack(shingles: np.ndarray) -> bytes:
@@ -137,28 +156,146 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.pad(six, ((0, 0), (0, 2))).view("<u8").ravel()
 
 
-def _region_links(percent: int):
+LINKS = "a long, b long, far double"
+
+
+def _block_links(percent: int):
+    """Links inside one block and to its region's pivot, which comes first.
+
+    In a region of several blocks, sets that don't link to the pivot also give a
+    row of their own, with their distance to it.
+    """
     def run(table: pa.Table) -> pa.Table:
-        rows = sorted(zip(table["node"].to_pylist(), table["shingles"].to_pylist()))
-        names = [n for n, _ in rows]
-        found = links_within([_unpack(s) for _, s in rows], percent) if len(rows) > 1 else []
-        return pa.table({"a": pa.array([names[i] for i, _ in found], pa.int64()),
-                         "b": pa.array([names[j] for _, j in found], pa.int64())})
+        pivot, blocks = table["pivot"][0].as_py(), table["blocks"][0].as_py()
+        rows = sorted(zip(table["node"].to_pylist(), table["shingles"].to_pylist()), key=lambda r: (r[0] != pivot, r[0]))
+        names, a, b, far = [n for n, _ in rows], [], [], []
+        if len(rows) > 1:
+            region = Region([_unpack(s) for _, s in rows], percent)
+            found = [(0, int(i)) for i in np.flatnonzero(region.near) if i] + region.links(
+                ~region.near, np.ones(len(rows), bool))
+            a, b, far = [names[i] for i, _ in found], [names[j] for _, j in found], [None] * len(found)
+            if blocks > 1:
+                away = np.flatnonzero(~region.near)
+                a += [pivot] * len(away)
+                b += [names[i] for i in away]
+                far += region.distance[away].tolist()
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "far": pa.array(far, pa.float64())})
     return run
 
 
-def _meetings(members: DataFrame) -> DataFrame:
-    """``node, n_shingles, meet`` of all texts, without the copies of frequent ones.
+def _far_links(percent: int):
+    """Links between the far sets of a region and those of one of its blocks; the pivot comes first."""
+    def run(table: pa.Table) -> pa.Table:
+        pivot = table["pivot"][0].as_py()
+        rows = sorted(set(zip(table["node"].to_pylist(), table["is_far"].to_pylist(), table["shingles"].to_pylist())),
+                      key=lambda r: (r[0] != pivot, r[0], not r[1]))
+        rows = [r for i, r in enumerate(rows) if not i or r[0] != rows[i - 1][0]]
+        far = np.array([r[1] for r in rows], bool)
+        found = Region([_unpack(r[2]) for r in rows], percent).links(far, ~far) if far.any() else []
+        return pa.table({"a": pa.array([rows[i][0] for i, _ in found], pa.int64()),
+                         "b": pa.array([rows[j][0] for _, j in found], pa.int64())})
+    return run
+
 
-    Few texts can be frequent, so their names fit into every task, and the
-    keys of all others need no exchange to be told apart.
+def _filter_places(part, i: int):
+    """The place of a part's ``i``-th mark; ``part`` is an array, or a column's name for an expression."""
+    if isinstance(part, str):
+        return F.pmod(F.expr(f"({part} & {FILTER_BITS - 1}) + {i} * (shiftrightunsigned({part}, 26) | 1)"),
+                      F.lit(FILTER_BITS))
+    part = part.view(np.uint64)
+    return (((part & np.uint64(FILTER_BITS - 1)) + np.uint64(i) * ((part >> np.uint64(26)) | np.uint64(1)))
+            & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+
+
+def _part_filter(shared: DataFrame) -> np.ndarray:
+    """A filter of fixed size that lets all parts in ``shared`` pass, and few others."""
+    bits = np.zeros(FILTER_BITS // 64, np.uint64)
+    flags = shared.select(F.explode(F.array(*[_filter_places("meet", i) for i in range(FILTER_MARKS)])).alias("bit"))
+    words = flags.groupBy(F.expr("bit DIV 64").alias("at")).agg(
+        F.expr("bit_or(shiftleft(1L, CAST(bit % 64 AS INT)))").alias("bits"))
+    # At most FILTER_BITS / 64 rows, however many parts there are.
+    for at, value in zip(*(c.to_numpy() for c in words.toArrow().columns)):
+        bits[at] = np.int64(value).view(np.uint64)
+    return bits
+
+
+def _members(docs: DataFrame, words: int, percent: int, text: str, keep: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Every document's set, and the pivots of the parts that different sets have in common.
+
+    ``node, n_shingles`` are known for all documents; ``parts`` and ``shingles``
+    only where a part is shared.
     """
-    limit = members.count() // COPIES_SHARE + 1
-    frequent = F.broadcast(materialize(members.groupBy("node").count().filter(F.col("count") > limit).select("node")))
-    keys = members.select("node", "n_shingles", "meets")
-    once = keys.join(frequent, "node", "left_semi").dropDuplicates(["node"])
-    return keys.join(frequent, "node", "left_anti").unionByName(once).select(
-        "node", "n_shingles", F.explode("meets").alias("meet"))
+    def parts(texts):
+        found, seen = [], set()
+        for t in texts:
+            s = shingle_set(t, words)
+            node = set_name(s)
+            # Copies side by side enter once.
+            found.append({"node": node, "meets": [] if node in seen else meeting_keys(s, percent)})
+            seen.add(node)
+        return {"_set": found}
+
+    meetings = with_text_columns(docs, text, "_set struct<node:long,meets:array<long>>", parts, []).select(
+        F.col("_set.node").alias("node"), F.explode("_set.meets").alias("meet"))
+    shared = materialize(meetings.groupBy("meet").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
+                         .filter("pivot != last").select("meet", "pivot"))
+    wanted = docs.sparkSession.sparkContext.broadcast(_part_filter(shared))
+
+    def describe(texts):
+        out = {"n_shingles": [], "node": [], "parts": [], "shingles": []}
+        for t in texts:
+            s = shingle_set(t, words)
+            keys = meeting_keys(s, percent)
+            for i in range(FILTER_MARKS):
+                at = _filter_places(keys, i)
+                keys = keys[(wanted.value[at >> 6] >> (at & 63).astype(np.uint64) & np.uint64(1)).astype(bool)]
+            for name, value in zip(out, (len(s), set_name(s), keys if len(keys) else None, _pack(s) if len(keys) else None)):
+                out[name].append(value)
+        return out
+
+    return materialize(with_text_columns(
+        docs, text, "n_shingles long, node long, parts array<long>, shingles binary", describe, keep)), shared
+
+
+def _links(members: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
+    """The links ``a, b`` found inside all regions."""
+    met = members.filter("parts IS NOT NULL")
+    regions = materialize(met.select("node", "n_shingles", "parts").dropDuplicates(["node"])
+                          .select("node", "n_shingles", F.explode("parts").alias("meet")).join(shared, "meet")
+                          .filter("node != pivot").select("pivot", "node", "n_shingles").distinct())
+    blocks = regions.groupBy("pivot").agg(
+        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    shingles = met.select("node", "shingles").dropDuplicates(["node"])
+    inside = materialize(regions.join(blocks, "pivot").select(
+        "pivot", "node", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block")))
+    pivots = blocks.select("pivot", F.col("pivot").alias("node"), "blocks",
+                           F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    first = materialize(inside.unionByName(pivots).join(shingles, "node").groupBy("pivot", "block").applyInArrow(
+        _block_links(percent), LINKS))
+    far = first.filter("far IS NOT NULL")
+    links = first.filter("far IS NULL").select("a", "b")
+    if far.isEmpty():
+        return links
+    # Far sets meet every block of their region that isn't wholly out of their reach, in groups of a block's size.
+    groups = far.select(F.col("a").alias("pivot"), F.col("b").alias("node")).join(regions, ["pivot", "node"])
+    count = groups.groupBy("pivot").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("groups"))
+    placed = groups.join(count, "pivot").join(blocks, "pivot").select(
+        "pivot", "node", F.pmod(F.xxhash64("node"), F.col("groups")).cast("int").alias("group"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("is_far"))
+    others = inside.drop("blocks").unionByName(pivots.drop("blocks")).join(count, "pivot").select(
+        "pivot", "node", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group"), "block",
+        F.lit(False).alias("is_far"))
+    return links.unionByName(placed.unionByName(others).join(shingles, "node").groupBy(
+        "pivot", "group", "block").applyInArrow(_far_links(percent), "a long, b long"))
+
+
+def _grouped(docs: DataFrame, words: int, percent: int, text: str, keep: list[str]) -> DataFrame:
+    """``keep``, ``n_shingles`` and ``_group``, a number for each group of linked documents."""
+    members, shared = _members(docs, words, percent, text, keep)
+    links = components(_links(members, shared, percent))
+    return members.select(*keep, "n_shingles", "node").join(
+        links.withColumnRenamed("node", "_node"), F.col("node") == F.col("_node"), "left").select(
+        *keep, "n_shingles", F.coalesce("component", "node").alias("_group"))
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, text: str = "text",
@@ -170,78 +307,30 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, text: str
     ``doc_id`` reachable by links, the document's own included. A text with
     fewer words is one shingle; texts without words, and null texts, link with
     nothing. Repeated ids keep a row each; a null id never names a component
-    unless all its members' ids are null. The result tells groups only, not
-    which or how many documents each one links to.
+    unless all its members' ids are null. An empty table gives no rows. The
+    result tells groups only, not which or how many documents each one links to.
     """
-    def describe(texts):
-        sets = [shingle_set(t, words) for t in texts]
-        return {"n_shingles": [len(s) for s in sets], "node": [set_name(s) for s in sets],
-                "meets": [meeting_keys(s, percent) for s in sets]}
-
-    members = materialize(with_text_columns(docs, text, "n_shingles long, node long, meets array<long>",
-                                            describe, [doc_id]))
-    # The pivot of a meeting is its lowest node; each region gathers all of its pivot's meetings.
-    meeting = Window.partitionBy("meet").orderBy("node")
-    regions = materialize(_meetings(members)
-                          .select("node", "n_shingles",
-                                  F.first("node").over(meeting.rowsBetween(Window.unboundedPreceding, 0)).alias("pivot"),
-                                  F.lag("node").over(meeting).alias("last"))
-                          .filter("node != pivot AND node != last").select("pivot", "node", "n_shingles").distinct())
-    links = components(_join_regions(docs, regions, words, percent, text))
-
-    named = members.drop("meets").join(links.withColumnRenamed("node", "_node"), F.col("node") == F.col("_node"), "left")
-    named = named.select(doc_id, "n_shingles", F.coalesce("component", "node").alias("_group"))
+    named = materialize(_grouped(docs, words, percent, text, [doc_id]))
     lowest = named.filter("n_shingles > 0").groupBy("_group").agg(F.min(doc_id).alias("_lowest"))
     return named.join(lowest.withColumnRenamed("_group", "_of"),
                       (F.col("_group") == F.col("_of")) & (F.col("n_shingles") > 0), "left").select(
         doc_id, "n_shingles", F.coalesce("_lowest", doc_id).alias("component_id"))
 
 
-def _join_regions(docs: DataFrame, regions: DataFrame, words: int, percent: int, text: str) -> DataFrame:
-    """The links ``a, b`` found inside all regions."""
-    spark = docs.sparkSession
-    taking_part = regions.select("node").union(regions.select("pivot")).distinct()
-    bits = np.zeros(FILTER_BITS // 64, np.uint64)
-    flags = taking_part.select(F.pmod("node", F.lit(FILTER_BITS)).alias("bit")).groupBy(
-        F.expr("bit DIV 64").alias("at")).agg(F.expr("bit_or(shiftleft(1L, CAST(bit % 64 AS INT)))").alias("bits"))
-    # At most FILTER_BITS / 64 rows, however many documents there are.
-    for at, value in flags.toPandas().itertuples(index=False):
-        bits[at] = np.int64(value).view(np.uint64)
-    wanted = spark.sparkContext.broadcast(bits)
-
-    def shingles(texts):
-        out = []
-        for t in texts:
-            s = shingle_set(t, words)
-            node = set_name(s)
-            bit = node % FILTER_BITS
-            hit = len(s) and int(wanted.value[bit >> 6]) >> (bit & 63) & 1
-            out.append({"node": node, "shingles": _pack(s)} if hit else None)
-        return {"_set": out}
-
-    sets = with_text_columns(docs, text, "_set struct<node:long,shingles:binary>", shingles, [])
-    sets = sets.filter("_set IS NOT NULL").select("_set.*").dropDuplicates(["node"])
-
-    weight = regions.groupBy("pivot").agg(
-        F.ceil((F.sum("n_shingles") + F.max("n_shingles")) / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    inside = regions.select("pivot", "node").union(regions.select("pivot", F.col("pivot").alias("node")).distinct())
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    placed = inside.join(weight, "pivot").withColumn("block", block).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "pivot", "node", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    return placed.join(sets, "node").groupBy("pivot", "i", "j").applyInArrow(
-        _region_links(percent), "a long, b long")
-
-
 def drop_similar(docs: DataFrame, words: int = 5, percent: int = 80, text: str = "text",
                  doc_id: str = "doc_id") -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id.
 
-    Of rows that share that id all stay; ids are expected to be unique.
+    Null ids rank behind all others. Rows are told apart by id and text: of
+    rows that agree in both, all stay or none does. Texts without words stay.
     """
-    groups = similar_groups(docs, words, percent, text, doc_id)
-    gone = materialize(groups.filter(~F.col(doc_id).eqNullSafe(F.col("component_id")))
-                       .select(F.col(doc_id).alias("_gone")).distinct())
+    keys = ["_id", "_digest"]
+    marked = docs.select(F.col(text).alias("_said"), F.col(doc_id).alias("_id"), F.xxhash64(text).alias("_digest"))
+    named = materialize(_grouped(marked, words, percent, "_said", keys).filter("n_shingles > 0"))
+    kept = named.groupBy("_group").agg(F.min(F.struct(F.col("_id").isNull(), *keys)).alias("_kept"),
+                                       F.count(F.lit(1)).alias("_rows")).filter("_rows > 1")
+    gone = materialize(named.join(kept, "_group").filter(~F.struct(*keys).eqNullSafe(F.struct("_kept._id", "_kept._digest")))
+                       .select(F.col("_id").alias("_gone"), F.col("_digest").alias("_text")).distinct())
     if gone.count() <= BROADCAST_IDS:
         gone = F.broadcast(gone)
-    return docs.join(gone, F.col(doc_id) == F.col("_gone"), "left_anti")
+    return docs.join(gone, F.col(doc_id).eqNullSafe(F.col("_gone")) & (F.xxhash64(text) == F.col("_text")), "left_anti")

@@ -1,12 +1,13 @@
 """Exact and near duplicates against brute force, on small tables made up for the tests."""
 
 import itertools
+import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from audiolake.llm import exact_dedup, graph, jaccard_join
-from audiolake.llm.words import shingle_set
 
 SCHEMA = "doc_id long, text string, kept string"
 
@@ -27,8 +28,13 @@ def texts():
     return list(enumerate(out, 10))
 
 
+def plain_shingles(text, words):
+    found = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    return {tuple(found[i:i + words]) for i in range(max(len(found) - words + 1, 1))} if found else set()
+
+
 def brute_groups(texts, words, percent):
-    sets = {i: set(shingle_set(t, words).tolist()) for i, t in texts}
+    sets = {i: plain_shingles(t, words) for i, t in texts}
     lowest = {i: i for i in sets}
     for _ in sets:
         for a, b in itertools.combinations(sets, 2):
@@ -41,8 +47,9 @@ def brute_groups(texts, words, percent):
 @pytest.mark.parametrize("words,percent", [(5, 80), (4, 85), (1, 50)])
 def test_similar_groups_equal_brute_force(spark, texts, words, percent):
     docs = spark.createDataFrame([(i, t, None) for i, t in texts], SCHEMA)
-    found = {r.doc_id: r.component_id for r in jaccard_join.similar_groups(docs, words, percent).collect()}
-    assert found == brute_groups(texts, words, percent)
+    rows = jaccard_join.similar_groups(docs, words, percent).collect()
+    assert {r.doc_id: r.component_id for r in rows} == brute_groups(texts, words, percent)
+    assert {r.doc_id: r.n_shingles for r in rows} == {i: len(plain_shingles(t, words)) for i, t in texts}
 
 
 def test_blocks_of_a_large_region_give_the_same_groups(spark, texts, monkeypatch):
@@ -52,10 +59,67 @@ def test_blocks_of_a_large_region_give_the_same_groups(spark, texts, monkeypatch
     assert found == brute_groups(texts, 5, 80)
 
 
-def test_copies_of_a_text_meet_others_once(spark):
-    rows = [(5, 3, [1, 2])] * 50 + [(6, 3, [2]), (0, 0, [])]
-    members = spark.createDataFrame(rows, "node long, n_shingles long, meets array<long>")
-    assert sorted(map(tuple, jaccard_join._meetings(members).collect())) == [(5, 3, 1), (5, 3, 2), (6, 3, 2)]
+def test_far_sets_of_a_large_region_find_each_other(spark, monkeypatch):
+    """All texts share half of their words; groups among them lie in other blocks than their pivot."""
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 250)
+    rng = np.random.default_rng(8)
+    shared = " ".join(f"s{i}" for i in range(60))
+    texts = []
+    for group in range(12):
+        own = [f"g{group}w{i}" for i in range(50)]
+        for _ in range(6):
+            own[rng.integers(50)] = f"n{rng.integers(1 << 30)}"
+            texts.append(f"{shared} {' '.join(own)}")
+    texts = list(enumerate(texts))
+    docs = spark.createDataFrame([(i, t, None) for i, t in texts], SCHEMA).repartition(4)
+    found = {r.doc_id: r.component_id for r in jaccard_join.similar_groups(docs).collect()}
+    assert found == brute_groups(texts, 5, 80)
+    assert len(set(found.values())) > 5
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85])
+def test_linked_sets_share_a_key(percent):
+    rng = np.random.default_rng(percent)
+    for size in [*range(1, 60), 100, 300, 1000]:
+        whole = np.unique(rng.integers(0, 1 << 63, size, np.int64).view(np.uint64))
+        for _ in range(6):
+            n = int(rng.integers(0, len(whole) * (100 - percent) // 100 + 1))
+            cut = int(rng.integers(0, n + 1))
+            other = np.unique(np.concatenate([np.delete(whole, rng.choice(len(whole), cut, replace=False)),
+                                              rng.integers(0, 1 << 63, n - cut, np.int64).view(np.uint64)]))
+            both = len(np.intersect1d(whole, other))
+            if n and 100 * both >= percent * (len(whole) + len(other) - both) and not np.array_equal(whole, other):
+                assert len(np.intersect1d(*(jaccard_join.meeting_keys(s, percent) for s in (whole, other))))
+
+
+def test_unrelated_short_texts_never_meet(spark):
+    """Texts of a few words have many empty parts; those bring no two of them together."""
+    rng = np.random.default_rng(4)
+    rows = [(i, " ".join(f"w{w}" for w in rng.integers(0, 10 ** 9, rng.integers(1, 45)))) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    members, shared = jaccard_join._members(docs, 5, 80, "text", ["doc_id"])
+    assert members.count() == 4000 and shared.isEmpty()
+
+
+def test_near_copies_are_removed_by_row(spark):
+    """Repeated and null ids: only the near copies go, whatever shares their id."""
+    one, two = (" ".join(f"{k}{i}" for i in range(60)) for k in "ab")
+    rows = [(3, one), (5, f"{one} more"), (5, two), (None, f"{one} end"), (None, "alone"), (None, None), (7, ""),
+            (9, f"{two} x"), (5, f"{two} y")]
+    left = jaccard_join.drop_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, left)) == sorted(str(r) for r in spark.createDataFrame(
+        [(3, one), (5, min((two, f"{two} y"), key=lambda t: _digest(spark, t))), (None, "alone"), (None, None), (7, "")],
+        "doc_id long, text string").collect())
+
+
+def _digest(spark, text):
+    return spark.range(1).select(F.xxhash64(F.lit(text)).alias("d")).first().d
+
+
+def test_empty_tables(spark):
+    docs = spark.createDataFrame([], SCHEMA)
+    assert jaccard_join.similar_groups(docs).collect() == [] and jaccard_join.drop_similar(docs).collect() == []
+    assert exact_dedup.mark_exact_copies(docs).collect() == []
 
 
 def test_one_of_each_similar_group_stays(spark, texts):
