@@ -5,8 +5,8 @@ from __future__ import annotations
 import numpy as np
 
 HIDDEN = 24
-LANES, WINDOW = 64, 16  # truncated backpropagation: texts side by side, steps at a time
-RATE = 0.01
+LANES, WINDOW = 128, 16  # truncated backpropagation: texts side by side, steps at a time
+RATE = 0.015
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -107,20 +107,35 @@ class GatedNetwork:
         return len(stream)
 
     def _gradient(self, tape: list[tuple], targets: np.ndarray) -> np.ndarray:
-        inputs, state = np.zeros_like(self.inputs), np.zeros_like(self.state)
+        """How the weights change the mean loss of a window, in the order of :meth:`weights`."""
         states = np.concatenate([x[2] for x in tape])
-        error = np.exp(self._log_probabilities(states))
+        error = states @ self.output + self.bias
+        error -= error.max(axis=1, keepdims=True)
+        np.exp(error, out=error)
+        error /= error.sum(axis=1, keepdims=True)
         error[np.arange(len(states)), targets.ravel()] -= 1
         error /= len(states)
         down = (error @ self.output.T).reshape(len(tape), -1, HIDDEN)
-        back = np.zeros_like(tape[0][1])
-        end = len(self.bias) - 1
-        for (tokens, before, _, r, z, q, new), own in zip(reversed(tape), down[::-1]):
-            grad = back + own
-            d_new = grad * (1 - z) * (1 - new ** 2)
-            d_gates = np.concatenate([d_new * q * r * (1 - r), grad * (before - new) * z * (1 - z)], axis=1)
-            np.add.at(inputs, tokens, np.concatenate([d_gates, d_new], axis=1))
-            through = np.concatenate([d_gates, d_new * r], axis=1)
-            state += before.T @ through
-            back = (grad * z + through @ self.state.T) * (tokens != end)[:, None]
+        lanes, end = down.shape[1], len(self.bias) - 1
+        # What reaches the gates of every step, from the inputs and through the state.
+        outside = np.empty((len(tape), lanes, 3 * HIDDEN), np.float32)
+        through = np.empty_like(outside)
+        weights, back = self.state.T.copy(), np.zeros((lanes, HIDDEN), np.float32)
+        for at in range(len(tape) - 1, -1, -1):
+            tokens, before, _, r, z, q, new = tape[at]
+            grad = back + down[at]
+            d_new = grad * (1 - z) * (1 - new * new)
+            own = outside[at]
+            own[:, :HIDDEN] = d_new * q * r * (1 - r)
+            own[:, HIDDEN:2 * HIDDEN] = grad * (before - new) * z * (1 - z)
+            own[:, 2 * HIDDEN:] = d_new
+            through[at] = own
+            through[at, :, 2 * HIDDEN:] *= r
+            back = (grad * z + through[at] @ weights) * (tokens != end)[:, None]
+        tokens = np.concatenate([x[0] for x in tape])
+        order = np.argsort(tokens, kind="stable")
+        first = np.flatnonzero(np.diff(tokens[order], prepend=-1))
+        inputs = np.zeros_like(self.inputs)
+        inputs[tokens[order[first]]] = np.add.reduceat(outside.reshape(-1, 3 * HIDDEN)[order], first)
+        state = np.concatenate([x[1] for x in tape]).T @ through.reshape(-1, 3 * HIDDEN)
         return np.concatenate([inputs.ravel(), state.ravel(), (states.T @ error).ravel(), error.sum(axis=0)])

@@ -110,3 +110,41 @@ def test_network_learns_from_texts_of_any_length():
         before = network.weights()
         assert network.train([np.append(np.zeros(length - 1), 8).astype(np.uint8)]) == length
         assert not np.array_equal(network.weights(), before)
+
+
+def test_gradient_equals_numerical_one():
+    """A window over several texts: each weight's slope is that of the mean loss."""
+    rng = np.random.default_rng(5)
+    network = recurrent.GatedNetwork(rng.integers(1, 50, 7))
+    network.set_weights(rng.normal(0, 0.5, len(network.weights())))
+    tokens, targets = rng.integers(0, 7, (5, 3)), rng.integers(0, 7, (5, 3))
+    begin = rng.normal(0, 0.5, (3, recurrent.HIDDEN)).astype(np.float32)
+
+    def run():
+        h, tape = begin, []
+        for t in tokens:
+            h = h * (t != 6)[:, None]
+            tape.append((t, h, *network._step(h, t)))
+            h = tape[-1][2]
+        found = network._log_probabilities(np.concatenate([x[2] for x in tape]))
+        return tape, -found[np.arange(15), targets.ravel()].astype(float).mean()
+
+    slope, weights = network._gradient(run()[0], targets), network.weights()
+    for i in rng.choice(len(weights), 150, replace=False):
+        loss = []
+        for step in (0.01, -0.01):
+            moved = weights.copy()
+            moved[i] += step
+            network.set_weights(moved)
+            loss.append(run()[1])
+        assert (loss[0] - loss[1]) / 0.02 == pytest.approx(slope[i], abs=2e-4)
+
+
+def test_probabilities_of_all_texts_add_up():
+    """Over all texts of up to two tokens and the starts of longer ones, with any weights."""
+    rng = np.random.default_rng(6)
+    network = recurrent.GatedNetwork(rng.integers(1, 50, 5))
+    network.set_weights(rng.normal(0, 0.5, len(network.weights())))
+    ended = [np.array(t, np.uint8) for t in [[4], *([a, 4] for a in range(4))]]
+    going_on = [np.array([a, b], np.uint8) for a in range(4) for b in range(4)]
+    assert np.exp(network.score(ended + going_on)).sum() == pytest.approx(1, abs=1e-5)
