@@ -29,7 +29,7 @@ from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourc
                                     WriterCommitMessage)
 from pyspark.sql.types import StructType
 
-from audiolake.llm.batches import slices, with_text_columns
+from audiolake.llm.batches import begin_pass, slices
 from audiolake.llm.packing import cached_ids
 
 # Ids in a word and bits of each, by selector; selector 0 is the escape.
@@ -130,10 +130,11 @@ class _Written(WriterCommitMessage):
 
 
 class _TokenWriter(DataSourceArrowWriter):
-    """Writes ``doc_id, ids`` rows, one file per task in the order of the rows."""
+    """Writes the token ids of ``doc_id, text`` rows, one file per task in the order of the rows."""
 
-    def __init__(self, folder: str):
-        self.folder = folder
+    def __init__(self, folder: str, tokenizer_file: str, end_id: int):
+        self.folder, self.tokenizer_file = folder, tokenizer_file
+        self.end = np.array([end_id], "<u4").tobytes()
 
     def write(self, iterator):
         store, root = _open(self.folder)
@@ -151,14 +152,16 @@ class _TokenWriter(DataSourceArrowWriter):
                 sizes.append(per_block)
                 words += len(packed)
 
-            for batch in slices(iterator, "ids"):
-                column = batch.column("ids")
-                lengths = np.fromiter((len(b) // 4 for b in column.to_pylist()), np.int64, len(column))
+            begin_pass("token files")
+            for batch in slices(iterator, "text"):
+                texts = [t or "" for t in batch.column("text").to_pylist()]
+                ids = [b"".join(parts) + self.end for parts in cached_ids(self.tokenizer_file).values(texts)]
+                lengths = np.fromiter((len(b) // 4 for b in ids), np.int64, len(ids))
                 documents.append(batch.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False))
                 nulls.append(batch.column("doc_id").is_null().to_numpy(zero_copy_only=False))
                 ends.append(total + np.cumsum(lengths))
                 total += int(lengths.sum())
-                held = np.concatenate([held, np.frombuffer(b"".join(column.to_pylist()), "<u4")])
+                held = np.concatenate([held, np.frombuffer(b"".join(ids), "<u4")])
                 full = len(held) // BLOCK * BLOCK
                 if full:
                     put(held[:full])
@@ -247,7 +250,7 @@ class TokenFiles(DataSource):
         return SCHEMA
 
     def writer(self, schema: StructType, overwrite: bool) -> DataSourceArrowWriter:
-        return _TokenWriter(self.options["path"])
+        return _TokenWriter(self.options["path"], self.options["tokenizer"], int(self.options["end_id"]))
 
     def reader(self, schema: StructType) -> DataSourceReader:
         return _TokenReader(self.options["path"])
@@ -264,17 +267,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str | None =
     ``byte_bpe_50k.json`` in TOKENIZER_DIR.
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    end = np.array([end_id], "<u4").tobytes()
-
-    def encode(texts):
-        return {"ids": [b"".join(parts) + end for parts in cached_ids(path).values([t or "" for t in texts])]}
-
-    # The texts are moved, not their ids: sampling the order would otherwise encode everything twice.
+    # Texts are moved and encoded where they are written: sampling the order would otherwise encode them twice.
     ordered = docs.selectExpr(f"CAST(`{doc_id}` AS long) AS doc_id", f"`{text}` AS text").repartitionByRange(
         "doc_id").sortWithinPartitions("doc_id")
     docs.sparkSession.dataSource.register(TokenFiles)
-    (with_text_columns(ordered, "text", "ids binary", encode, ["doc_id"])
-     .write.format("token_files").mode("append").save(folder))
+    ordered.write.format("token_files").options(tokenizer=path, end_id=end_id).mode("append").save(folder)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
