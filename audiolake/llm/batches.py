@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
@@ -35,6 +35,14 @@ def begin_pass(columns: str) -> None:
         _held["columns"] = columns
 
 
+def one_thread_per_task(spark: SparkSession) -> None:
+    """Let matrix products in Python workers started from now on use one thread.
+
+    Spark keeps every core busy with a task of its own; more threads only wait for each other.
+    """
+    spark.sparkContext.environment.setdefault("OPENBLAS_NUM_THREADS", "1")
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str,
            limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that ``column`` holds about ``limit`` bytes a slice.

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from audiolake.llm.batches import slices
+from audiolake.llm.batches import one_thread_per_task, slices
 from audiolake.llm.recurrent import GatedNetwork
 from audiolake.session import materialize
 
@@ -223,8 +223,10 @@ def score_documents(docs: DataFrame, learn, text: str = "text", doc_id: str = "d
     score``. Tokens are the words, A-Z folded, and one end; a null text has the
     end only. ``n_known`` counts those seen in training documents, of which
     ``train_tokens`` tells the tokens. ``base_score`` adds one to each word's
-    training count and to that of unseen words together.
+    training count and to that of unseen words together. An empty table gives
+    no rows.
     """
+    one_thread_per_task(docs.sparkSession)
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
                        F.coalesce(learn, F.lit(True)).alias("learn"))
     blocks = materialize(rows.mapInArrow(

@@ -7,10 +7,16 @@ import numpy as np
 HIDDEN = 24
 LANES, WINDOW = 128, 16  # truncated backpropagation: texts side by side, steps at a time
 RATE = 0.015
+SIDE_BY_SIDE = 1024  # texts that are scored together; their states stay in a core's cache
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+    """The logistic function, in place."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x *= 0.5
+    x += 0.5
+    return x
 
 
 class GatedNetwork:
@@ -40,42 +46,59 @@ class GatedNetwork:
             at += old.size
 
     def _step(self, h: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
-        x, g = self.inputs[tokens], h @ self.state
+        x, g = self.inputs.take(tokens, axis=0), h @ self.state
         gates = _sigmoid(x[:, :2 * HIDDEN] + g[:, :2 * HIDDEN])
         r, z, q = gates[:, :HIDDEN], gates[:, HIDDEN:], g[:, 2 * HIDDEN:]
-        new = np.tanh(x[:, 2 * HIDDEN:] + r * q)
-        return new + z * (h - new), r, z, q, new
-
-    def _log_probabilities(self, h: np.ndarray) -> np.ndarray:
-        logits = h @ self.output + self.bias
+        new = r * q
+        new += x[:, 2 * HIDDEN:]
+        np.tanh(new, out=new)
+        after = h - new
+        after *= z
+        after += new
+        return after, r, z, q, new
+
+    def _log_probability_of(self, h: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        logits = h @ self.output
+        logits += self.bias
         logits -= logits.max(axis=1, keepdims=True)
-        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+        own = logits[np.arange(len(h)), targets]
+        return own - np.log(np.exp(logits, out=logits).sum(axis=1))
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """Log probability of each text's classes, every text read to its end.
 
-        Texts advance side by side, longest first, and keep their state from
+        Texts of like length advance side by side and keep their state from
         window to window.
         """
+        total = np.zeros(len(texts))
+        order = np.argsort([-len(t) for t in texts], kind="stable")
+        for at in range(0, len(order), SIDE_BY_SIDE):
+            some = order[at:at + SIDE_BY_SIDE]
+            total[some] = self._score([texts[i] for i in some])
+        return total
+
+    def _score(self, texts: list[np.ndarray]) -> np.ndarray:
+        """:meth:`score` for texts in order of length, the longest first."""
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-        order = np.argsort(-lengths, kind="stable")
-        starts = np.cumsum(lengths) - lengths
-        flat = np.concatenate(texts) if texts else np.zeros(0, np.uint8)
-        begin, total = starts[order], np.zeros(len(texts))
-        active = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), side="left")
+        # The tokens of all texts at each place, one place after the other.
+        place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        flat = np.concatenate(texts)[np.argsort(place, kind="stable")].astype(np.int64)
+        active = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left")
         h = np.zeros((len(texts), HIDDEN), np.float32)
         last = np.full(len(texts), len(self.bias) - 1)
-        states, targets, owners, held = [], [], [], 0
-        for t, n in enumerate(active):
+        total, states, held, begin, done = np.zeros(len(texts)), [], 0, 0, 0
+        for t, n in enumerate(active.tolist()):
             h = self._step(h[:n], last[:n])[0]
-            last = flat[begin[:n] + t].astype(np.int64)
-            states.append(h), targets.append(last), owners.append(order[:n])
+            last = flat[begin:begin + n]
+            begin += n
+            states.append(h)
             held += n
-            if held >= 20_000 or t == len(active) - 1:
-                target = np.concatenate(targets)
-                found = self._log_probabilities(np.concatenate(states))[np.arange(held), target]
-                total += np.bincount(np.concatenate(owners), found, len(texts))
-                states, targets, owners, held = [], [], [], 0
+            if held >= SIDE_BY_SIDE or t == len(active) - 1:
+                found = self._log_probability_of(np.concatenate(states), flat[done:begin])
+                for s in states:
+                    total[:len(s)] += found[:len(s)]
+                    found = found[len(s):]
+                states, held, done = [], 0, begin
         return total
 
     def train(self, texts: list[np.ndarray]) -> int:

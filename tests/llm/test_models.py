@@ -126,8 +126,8 @@ def test_gradient_equals_numerical_one():
             h = h * (t != 6)[:, None]
             tape.append((t, h, *network._step(h, t)))
             h = tape[-1][2]
-        found = network._log_probabilities(np.concatenate([x[2] for x in tape]))
-        return tape, -found[np.arange(15), targets.ravel()].astype(float).mean()
+        found = network._log_probability_of(np.concatenate([x[2] for x in tape]), targets.ravel())
+        return tape, -found.astype(float).mean()
 
     slope, weights = network._gradient(run()[0], targets), network.weights()
     for i in rng.choice(len(weights), 150, replace=False):
