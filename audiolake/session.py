@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
@@ -76,6 +77,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have the shuffle files removed that no DataFrame refers to any more.
+
+    Spark removes them when the driver's memory is next collected, which may be
+    long after a large job has moved on to its next steps.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (any Hadoop-supported scheme)."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from audiolake.llm import exact_dedup, jaccard_join, language_id, mixing, packing
 from audiolake.llm.batches import filter_by
-from audiolake.session import scratch_path
+from audiolake.session import release_shuffles, scratch_path
 from audiolake.sources.tables import read_table
 
 
@@ -60,4 +60,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         path = scratch_path(spark, f"corpus-stage-{number}")
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        release_shuffles(spark)
     return docs
