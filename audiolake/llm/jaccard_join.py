@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from audiolake.llm.batches import with_text_columns
 from audiolake.llm.graph import components
 from audiolake.llm.words import mix, shingle_set
-from audiolake.session import materialize
+from audiolake.session import materialize, release_shuffles
 
 # A block of a region holds about this many shingles.
 BLOCK_SHINGLES = 400_000
@@ -219,12 +219,8 @@ def _part_filter(shared: DataFrame) -> np.ndarray:
     return bits
 
 
-def _members(docs: DataFrame, words: int, percent: int, text: str, keep: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Every document's set, and the pivots of the parts that different sets have in common.
-
-    ``node, n_shingles`` are known for all documents; ``parts`` and ``shingles``
-    only where a part is shared.
-    """
+def _shared_parts(docs: DataFrame, words: int, percent: int, text: str) -> DataFrame:
+    """``meet, pivot`` of every part that different sets have in common."""
     def parts(texts):
         found, seen = [], set()
         for t in texts:
@@ -237,8 +233,18 @@ def _members(docs: DataFrame, words: int, percent: int, text: str, keep: list[st
 
     meetings = with_text_columns(docs, text, "_set struct<node:long,meets:array<long>>", parts, []).select(
         F.col("_set.node").alias("node"), F.explode("_set.meets").alias("meet"))
-    shared = materialize(meetings.groupBy("meet").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-                         .filter("pivot != last").select("meet", "pivot"))
+    return materialize(meetings.groupBy("meet").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
+                       .filter("pivot != last").select("meet", "pivot"))
+
+
+def _members(docs: DataFrame, words: int, percent: int, text: str, keep: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Every document's set, and the pivots of the parts that different sets have in common.
+
+    ``node, n_shingles`` are known for all documents; ``parts`` and ``shingles``
+    only where a part is shared.
+    """
+    shared = _shared_parts(docs, words, percent, text)
+    release_shuffles(docs.sparkSession)  # all sets' parts
     wanted = docs.sparkSession.sparkContext.broadcast(_part_filter(shared))
 
     def describe(texts):
@@ -257,35 +263,47 @@ def _members(docs: DataFrame, words: int, percent: int, text: str, keep: list[st
         docs, text, "n_shingles long, node long, parts array<long>, shingles binary", describe, keep)), shared
 
 
+def _placed(regions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each region's number of blocks, and all of its sets with their block; the pivot is in every one."""
+    blocks = materialize(regions.groupBy("pivot").agg(
+        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")))
+    inside = regions.join(blocks, "pivot").select(
+        "pivot", "node", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"))
+    pivots = blocks.select("pivot", F.col("pivot").alias("node"), "blocks",
+                           F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    return blocks, materialize(inside.unionByName(pivots))
+
+
+def _near_links(placed: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """What :func:`_block_links` finds in all blocks."""
+    return materialize(placed.join(shingles, "node").groupBy("pivot", "block").applyInArrow(
+        _block_links(percent), LINKS))
+
+
 def _links(members: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
     """The links ``a, b`` found inside all regions."""
     met = members.filter("parts IS NOT NULL")
     regions = materialize(met.select("node", "n_shingles", "parts").dropDuplicates(["node"])
                           .select("node", "n_shingles", F.explode("parts").alias("meet")).join(shared, "meet")
                           .filter("node != pivot").select("pivot", "node", "n_shingles").distinct())
-    blocks = regions.groupBy("pivot").agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     shingles = met.select("node", "shingles").dropDuplicates(["node"])
-    inside = materialize(regions.join(blocks, "pivot").select(
-        "pivot", "node", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block")))
-    pivots = blocks.select("pivot", F.col("pivot").alias("node"), "blocks",
-                           F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    first = materialize(inside.unionByName(pivots).join(shingles, "node").groupBy("pivot", "block").applyInArrow(
-        _block_links(percent), LINKS))
+    blocks, placed = _placed(regions)
+    first = _near_links(placed, shingles, percent)
+    release_shuffles(members.sparkSession)  # all regions' sets
     far = first.filter("far IS NOT NULL")
     links = first.filter("far IS NULL").select("a", "b")
     if far.isEmpty():
         return links
-    # Far sets meet every block of their region that isn't wholly out of their reach, in groups of a block's size.
-    groups = far.select(F.col("a").alias("pivot"), F.col("b").alias("node")).join(regions, ["pivot", "node"])
-    count = groups.groupBy("pivot").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("groups"))
-    placed = groups.join(count, "pivot").join(blocks, "pivot").select(
+    # Far sets meet every block of their region, in groups of a block's size.
+    away = far.select(F.col("a").alias("pivot"), F.col("b").alias("node")).join(regions, ["pivot", "node"])
+    groups = away.groupBy("pivot").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("groups"))
+    waiting = away.join(groups, "pivot").join(blocks, "pivot").select(
         "pivot", "node", F.pmod(F.xxhash64("node"), F.col("groups")).cast("int").alias("group"),
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("is_far"))
-    others = inside.drop("blocks").unionByName(pivots.drop("blocks")).join(count, "pivot").select(
+    others = placed.join(groups, "pivot").select(
         "pivot", "node", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group"), "block",
         F.lit(False).alias("is_far"))
-    return links.unionByName(placed.unionByName(others).join(shingles, "node").groupBy(
+    return links.unionByName(waiting.unionByName(others).join(shingles, "node").groupBy(
         "pivot", "group", "block").applyInArrow(_far_links(percent), "a long, b long"))
 
 
