@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from audiolake.llm.batches import with_text_columns
 from audiolake.llm.graph import components
 from audiolake.llm.words import mix, shingle_set
-from audiolake.session import materialize, release_shuffles
+from audiolake.session import materialize, store
 
 # A block of a region holds about this many shingles.
 BLOCK_SHINGLES = 400_000
@@ -233,8 +233,8 @@ def _shared_parts(docs: DataFrame, words: int, percent: int, text: str) -> DataF
 
     meetings = with_text_columns(docs, text, "_set struct<node:long,meets:array<long>>", parts, []).select(
         F.col("_set.node").alias("node"), F.explode("_set.meets").alias("meet"))
-    return materialize(meetings.groupBy("meet").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-                       .filter("pivot != last").select("meet", "pivot"))
+    return store(meetings.groupBy("meet").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
+                 .filter("pivot != last").select("meet", "pivot"), "shared-parts")
 
 
 def _members(docs: DataFrame, words: int, percent: int, text: str, keep: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -244,7 +244,6 @@ def _members(docs: DataFrame, words: int, percent: int, text: str, keep: list[st
     only where a part is shared.
     """
     shared = _shared_parts(docs, words, percent, text)
-    release_shuffles(docs.sparkSession)  # all sets' parts
     wanted = docs.sparkSession.sparkContext.broadcast(_part_filter(shared))
 
     def describe(texts):
@@ -276,20 +275,19 @@ def _placed(regions: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _near_links(placed: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     """What :func:`_block_links` finds in all blocks."""
-    return materialize(placed.join(shingles, "node").groupBy("pivot", "block").applyInArrow(
-        _block_links(percent), LINKS))
+    return store(placed.join(shingles, "node").groupBy("pivot", "block").applyInArrow(
+        _block_links(percent), LINKS), "region-links")
 
 
 def _links(members: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
     """The links ``a, b`` found inside all regions."""
     met = members.filter("parts IS NOT NULL")
-    regions = materialize(met.select("node", "n_shingles", "parts").dropDuplicates(["node"])
-                          .select("node", "n_shingles", F.explode("parts").alias("meet")).join(shared, "meet")
-                          .filter("node != pivot").select("pivot", "node", "n_shingles").distinct())
+    regions = store(met.select("node", "n_shingles", "parts").dropDuplicates(["node"])
+                    .select("node", "n_shingles", F.explode("parts").alias("meet")).join(shared, "meet")
+                    .filter("node != pivot").select("pivot", "node", "n_shingles").distinct(), "regions")
     shingles = met.select("node", "shingles").dropDuplicates(["node"])
     blocks, placed = _placed(regions)
     first = _near_links(placed, shingles, percent)
-    release_shuffles(members.sparkSession)  # all regions' sets
     far = first.filter("far IS NOT NULL")
     links = first.filter("far IS NULL").select("a", "b")
     if far.isEmpty():
@@ -303,8 +301,8 @@ def _links(members: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
     others = placed.join(groups, "pivot").select(
         "pivot", "node", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group"), "block",
         F.lit(False).alias("is_far"))
-    return links.unionByName(waiting.unionByName(others).join(shingles, "node").groupBy(
-        "pivot", "group", "block").applyInArrow(_far_links(percent), "a long, b long"))
+    return links.unionByName(store(waiting.unionByName(others).join(shingles, "node").groupBy(
+        "pivot", "group", "block").applyInArrow(_far_links(percent), "a long, b long"), "far-links"))
 
 
 def _grouped(docs: DataFrame, words: int, percent: int, text: str, keep: list[str]) -> DataFrame:
