@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 import tempfile
 import uuid
 
@@ -77,14 +76,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Have the shuffle files removed that no DataFrame refers to any more.
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new table under the checkpoint folder and read it from there.
 
-    Spark removes them when the driver's memory is next collected, which may be
-    long after a large job has moved on to its next steps.
+    Unlike after a checkpoint, Spark removes the shuffle files of a write as
+    soon as it is done. Use it for steps that shuffle much.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
