@@ -423,6 +423,11 @@ def rebuild_manifest(spark: SparkSession, root: str) -> DataFrame:
     return manifest.rebuild_manifest(_t(spark, root, "manifest_history"))
 
 
+def manifest_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Which dataset versions were active at which times."""
+    return manifest.manifest_periods(_t(spark, root, "manifest_history"))
+
+
 def _add_decisions(spark: SparkSession, root: str) -> DataFrame:
     return sync.add_decisions(
         requests.scan_requests(_t(spark, root, "request_files")),

@@ -55,6 +55,23 @@ def rebuild_manifest(manifest_history: DataFrame) -> DataFrame:
             .select("position", *[F.col(f"d.{f}").alias(f) for f in ENTRY_FIELDS]))
 
 
+def manifest_periods(manifest_history: DataFrame) -> DataFrame:
+    """From when to when each added dataset version was active, and what ended it.
+
+    A period ends with the next operation on the same key, by ``seq``: another
+    add replaces the version, a remove takes it away. Without one it lasts, and
+    ``valid_to`` and ``ended_by`` are null. Operations without a key, and those
+    that neither add nor remove, play no part.
+    """
+    ops = operations(manifest_history).filter("key IS NOT NULL AND action IN ('add', 'remove')")
+    of_key = Window.partitionBy("key").orderBy("seq")
+    return (ops.withColumns({"valid_to": F.lead("recorded_at").over(of_key), "ended_by": F.lead("action").over(of_key)})
+            .filter("action = 'add'")
+            .select("seq", F.col("key").alias("storage_name"),
+                    *[f"dataset.{c}" for c in ("hf_id", "revision", "subset", "split", "file_count", "size_bytes")],
+                    F.col("recorded_at").alias("valid_from"), "valid_to", "ended_by"))
+
+
 HISTORY_CHURN_SQL = """
 WITH o AS (
   SELECT DISTINCT ON (seq) seq, action,
@@ -85,3 +102,17 @@ SELECT (row_number() OVER (ORDER BY seq) - 1)::BIGINT AS position,
        d.size_bytes
 FROM last WHERE action = 'add'
 """
+
+MANIFEST_PERIODS_SQL = """
+WITH o AS (
+  SELECT DISTINCT ON (seq) seq, action, recorded_at, dataset,
+         CASE WHEN action = 'add' THEN dataset.storage_name ELSE storage_name END AS key
+  FROM manifest_history
+), valid AS (SELECT * FROM o WHERE key IS NOT NULL AND action IN ('add', 'remove'))
+SELECT a.seq, a.key AS storage_name, a.dataset.hf_id, a.dataset.revision, a.dataset.subset, a.dataset.split,
+       a.dataset.file_count, a.dataset.size_bytes, a.recorded_at AS valid_from,
+       b.recorded_at AS valid_to, b.action AS ended_by
+FROM valid a LEFT JOIN valid b
+  ON b.key = a.key AND b.seq = (SELECT min(c.seq) FROM valid c WHERE c.key = a.key AND c.seq > a.seq)
+WHERE a.action = 'add'
+"""

@@ -43,7 +43,7 @@ KEYS = {
     "duration_quantiles": ["storage_name"], "metadata_locale_mix": ["storage_name", "locale_key"],
     "ingest_dataset": ["storage_name", "row_idx"], "scan_requests": ["seq"],
     "sync_adds": ["seq"], "sync_removes": ["seq"], "apply_requests": ["seq"],
-    "commit_manifest": ["position"], "rebuild_manifest": ["storage_name"],
+    "commit_manifest": ["position"], "rebuild_manifest": ["storage_name"], "manifest_periods": ["seq"],
     "purge_removed": ["path"], "progress_checkpoints": ["storage_name", "row_idx"],
     "progress_eta": ["event_id"], "upsert_progress_records": ["run_id"],
     "latest_progress": ["storage_name"], "throttle_by_count": ["event_id"],
