@@ -97,7 +97,7 @@ class TokenIds:
         byte = byte_symbols()
         ranks = {bytes(byte[c] for c in token): i for token, i in self._tokenizer.get_vocab(False).items()}
         self._words = tiktoken.Encoding("words", pat_str=PATTERN.pattern, mergeable_ranks=ranks,
-                                        special_tokens={})
+                                        special_tokens=self._special)
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         encode, special = self._words.encode_ordinary, tuple(self._special)
@@ -105,6 +105,18 @@ class TokenIds:
                       if len(t) > 200 or any(s in t for s in special) else encode(t)).tobytes()
                 for t in texts]
 
+    def whole(self, text: str) -> np.ndarray | None:
+        """The ids of a text in one go, or None where it has special strings or very long words or gaps.
+
+        The leaner encoder's time grows with the square of a word's length.
+        """
+        coded = np.frombuffer(text.encode(), np.uint8)
+        gap = (coded == 32) | ((coded >= 9) & (coded <= 13))
+        borders = np.flatnonzero(gap[1:] != gap[:-1])
+        if np.diff(borders, prepend=-1, append=len(coded) - 1).max() > 200 or any(s in text for s in self._special):
+            return None
+        return self._words.encode_to_numpy(text, disallowed_special=())
+
 
 def cached_ids(tokenizer_file: str) -> PartCache:
     """The encoder that this Python worker keeps for the running pass."""

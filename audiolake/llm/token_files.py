@@ -29,8 +29,8 @@ from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourc
                                     WriterCommitMessage)
 from pyspark.sql.types import StructType
 
-from audiolake.llm.batches import begin_pass, slices
-from audiolake.llm.packing import cached_ids
+from audiolake.llm.batches import begin_pass, held_in_worker, slices
+from audiolake.llm.packing import TokenIds, cached_ids
 
 # Ids in a word and bits of each, by selector; selector 0 is the escape.
 COUNTS = np.array([1, 120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
@@ -121,6 +121,17 @@ def _open(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder)
 
 
+def text_ids(texts: list[str], tokenizer_file: str) -> list[np.ndarray]:
+    """The token ids of whole texts; those with very long words are encoded word by word."""
+    encoder = held_in_worker("whole texts", lambda: TokenIds(tokenizer_file))
+    found = [encoder.whole(t) for t in texts]
+    rest = [i for i, ids in enumerate(found) if ids is None]
+    if rest:
+        for i, parts in zip(rest, cached_ids(tokenizer_file).values([texts[i] for i in rest])):
+            found[i] = np.frombuffer(b"".join(parts), "<u4")
+    return found
+
+
 @dataclass
 class _Written(WriterCommitMessage):
     partition: int
@@ -134,7 +145,7 @@ class _TokenWriter(DataSourceArrowWriter):
 
     def __init__(self, folder: str, tokenizer_file: str, end_id: int):
         self.folder, self.tokenizer_file = folder, tokenizer_file
-        self.end = np.array([end_id], "<u4").tobytes()
+        self.end = np.array([end_id], np.uint32)
 
     def write(self, iterator):
         store, root = _open(self.folder)
@@ -154,14 +165,13 @@ class _TokenWriter(DataSourceArrowWriter):
 
             begin_pass("token files")
             for batch in slices(iterator, "text"):
-                texts = [t or "" for t in batch.column("text").to_pylist()]
-                ids = [b"".join(parts) + self.end for parts in cached_ids(self.tokenizer_file).values(texts)]
-                lengths = np.fromiter((len(b) // 4 for b in ids), np.int64, len(ids))
+                ids = text_ids([t or "" for t in batch.column("text").to_pylist()], self.tokenizer_file)
+                lengths = np.fromiter(map(len, ids), np.int64, len(ids)) + 1
                 documents.append(batch.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False))
                 nulls.append(batch.column("doc_id").is_null().to_numpy(zero_copy_only=False))
                 ends.append(total + np.cumsum(lengths))
                 total += int(lengths.sum())
-                held = np.concatenate([held, np.frombuffer(b"".join(ids), "<u4")])
+                held = np.concatenate([held, *(part for own in ids for part in (own, self.end))])
                 full = len(held) // BLOCK * BLOCK
                 if full:
                     put(held[:full])

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from audiolake.llm.token_files import BLOCK, COUNTS, pack_ids, read_token_files, unpack_ids, write_token_files
+from audiolake.llm.token_files import BLOCK, COUNTS, pack_ids, read_token_files, text_ids, unpack_ids, write_token_files
 from audiolake.session import scratch_path
 
 
@@ -30,6 +30,18 @@ def test_words_are_filled_and_large_ids_escape():
     assert len(words) == 3 and words[0] == 0 and words[1] == 1 << 63 and sizes.tolist() == [3]
 
 
+def test_ids_of_odd_texts():
+    """Made-up texts of blanks, digits, scripts and special strings, some with words too long for the lean encoder."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rng = np.random.default_rng(2)
+    signs = [*"ab 'sl.19\n\t ", "\x1c", "\x85", "\xa0", "\u3000", "é", "漢", "😀", "²", "_", "\0", "  ",
+             "x" * 250, " " * 250, "<|endoftext|>"]
+    texts = ["", *("".join(rng.choice(signs, rng.integers(1, 40))) for _ in range(3000))]
+    encode = Tokenizer.from_file(path).encode
+    for text, ids in zip(texts, text_ids(texts, path)):
+        assert ids.tolist() == encode(text, add_special_tokens=False).ids, text
+
+
 def test_files_hold_every_document(spark):
     rng = np.random.default_rng(1)
     texts = {i: " ".join(rng.choice(["the", "tokenizer", "été", "<|endoftext|>", "\n\n", "日本"], rng.integers(0, 60)))
