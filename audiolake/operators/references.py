@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Storage keys can contain "/", so the last folder named audio or json counts.
+# Storage keys can contain "/", and audio files can lie in subfolders.
 RECORD_PATH = r"(?s)\A(.*)/json/[0-9]+\.json\z"
-AUDIO_PATH = r"(?s)\A(.*)/audio/[^/]+\z"
+AUDIO_PATH = r"(?s)\A(.*?)/audio/.+\z"
 
 
 def read_references(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from audiolake.sources.listing import list_storage
 def test_unreferenced_files(spark, scratch_dir):
     files = {
         "kept/audio/a.mp3": "", "kept/json/0.json": {"audio": "kept/audio/a.mp3"},
-        "kept/audio/lost.mp3": "", "kept/json/1.json": {"audio": None, "text": "no audio"},
+        "kept/audio/lost.mp3": "", "kept/audio/27/take.mp3": "", "kept/json/1.json": {"audio": None, "text": "no audio"},
         "kept/json/2.json": '{"audio": "kept/au', "kept/notes.txt": "",
         "x__rev_refs/pr/1/audio/json.mp3": "", "x__rev_refs/pr/1/json/5.json": {"audio": "x__rev_refs/pr/1/audio/json.mp3"},
         "Kept/audio/a.mp3": "", "gone/json/0.json": {"audio": "gone/audio/é +%20.mp3"}, "gone/audio/é +%20.mp3": "",
@@ -26,5 +26,5 @@ def test_unreferenced_files(spark, scratch_dir):
     unfinished = spark.createDataFrame([("running",), (None,)], "storage_name string")
     found = unreferenced_files(list_storage(spark, scratch_dir), read_references(spark, scratch_dir), entries, unfinished)
     assert sorted(tuple(r) for r in found.collect()) == sorted([
-        ("kept/audio/lost.mp3", "kept", "audio", "record"), ("Kept/audio/a.mp3", "Kept", "audio", "dataset"),
+        ("kept/audio/27/take.mp3", "kept", "audio", "record"), ("kept/audio/lost.mp3", "kept", "audio", "record"), ("Kept/audio/a.mp3", "Kept", "audio", "dataset"),
         ("gone/json/0.json", "gone", "metadata", "dataset"), ("gone/audio/é +%20.mp3", "gone", "audio", "dataset")])
