@@ -21,6 +21,8 @@ from audiolake.functions.columns import path_stem
 from audiolake.operators.indexing import CLIP_KEYS, index_rows
 
 AUDIO_KINDS = ("samples", "embedded", "path")
+# This many packed clips are held at a time.
+PACKED_CLIPS = 64
 
 
 def audio_kind(audio: Column) -> Column:
@@ -203,15 +205,17 @@ def quantize_pcm16(clips: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def _pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Samples stay in Arrow's arrays, as Python numbers take 18 times their room; files leave a few at a time.
     for batch in batches:
-        pcm = batch.column("pcm").to_pylist()
-        rates = batch.column("sample_rate").to_pylist()
-        wavs = [None if p is None else codec.pack_wav(np.asarray(p, dtype=np.int16), r or 0)
-                for p, r in zip(pcm, rates)]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("storage_name"), batch.column("row_idx"), pa.array(wavs, pa.binary()),
-             pa.array([None if w is None else len(w) for w in wavs], pa.int64())],
-            names=["storage_name", "row_idx", "wav", "size_bytes"])
+        for start in range(0, batch.num_rows, PACKED_CLIPS):
+            piece = batch.slice(start, PACKED_CLIPS)
+            rates = piece.column("sample_rate").to_pylist()
+            wavs = [codec.pack_wav(p.values.to_numpy(zero_copy_only=False), r or 0) if p.is_valid else None
+                    for p, r in zip(piece.column("pcm"), rates)]
+            yield pa.RecordBatch.from_arrays(
+                [piece.column("storage_name"), piece.column("row_idx"), pa.array(wavs, pa.binary()),
+                 pa.array([None if w is None else len(w) for w in wavs], pa.int64())],
+                names=["storage_name", "row_idx", "wav", "size_bytes"])
 
 
 def pack_wav(clips: DataFrame, index: DataFrame) -> DataFrame:

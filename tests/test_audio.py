@@ -3,9 +3,11 @@
 import io
 import math
 import struct
+import tracemalloc
 import wave
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from audiolake import jobs
@@ -110,3 +112,16 @@ def test_sanitize_matches_python_decoding(spark, data_root):
             assert r.meta_text == f"<{len(b)} bytes of binary data (skipped)>"
         else:
             assert r.meta_text == bytes(b).decode("utf-8", "replace")
+
+
+def test_packing_holds_samples_compactly():
+    """Packing a batch takes a small multiple of its size, not a Python number per sample."""
+    pcm = pa.array([np.arange(20_000, dtype=np.int16), None] * 40, pa.list_(pa.int16()))
+    batch = pa.RecordBatch.from_arrays([pa.array(["a"] * 80), pa.array(range(80)), pcm, pa.array([8000] * 80, pa.int32())],
+                                       names=["storage_name", "row_idx", "pcm", "sample_rate"])
+    tracemalloc.start()
+    wavs = [w for out in audio._pack_batches([batch]) for w in out.column("wav").to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4 * batch.nbytes
+    assert wavs == [codec.pack_wav(np.arange(20_000), 8000), None] * 40
