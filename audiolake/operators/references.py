@@ -2,22 +2,45 @@
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from audiolake.sources.listing import list_storage
+
 # Storage keys can contain "/", and audio files can lie in subfolders.
 RECORD_PATH = r"(?s)\A(.*)/json/[0-9]+\.json\z"
 AUDIO_PATH = r"(?s)\A(.*?)/audio/.+\z"
+# This many metadata records are held at a time.
+READ_FILES = 1000
+
+
+def _reader(root: str):
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, READ_FILES):
+                records = []
+                for path in batch.column("path").slice(start, READ_FILES).to_pylist():
+                    with open(os.path.join(root, path), "rb") as f:
+                        records.append(f.read().decode("utf-8", "replace"))
+                yield pa.RecordBatch.from_arrays([pa.array(records, pa.string())], names=["record"])
+    return read
 
 
 def read_references(spark: SparkSession, root: str) -> DataFrame:
     """The audio file that each metadata record under ``root`` names, null where it names none.
 
-    ``root`` has the file-per-row layout. A record that can't be parsed names no file.
+    ``root`` has the file-per-row layout, on a path every executor can read. A
+    record that can't be parsed names no file. Many small files are read by each
+    task; Spark's own reader takes a task for every few of them.
     """
-    # A pattern of folders would miss keys with "/"; other JSON files name no audio.
-    return (spark.read.schema("audio string").option("multiLine", True).option("recursiveFileLookup", True)
-            .option("pathGlobFilter", "*.json").json(root))
+    files = list_storage(spark, root).filter((F.col("entry_kind") == "file") & F.col("path").endswith(".json"))
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    return (files.select("path").repartition(tasks, "path").mapInArrow(_reader(root.removeprefix("file:")), "record string")
+            .select(F.from_json("record", "audio string")["audio"].alias("audio")))
 
 
 def unreferenced_files(listing: DataFrame, references: DataFrame, manifest_entries: DataFrame,

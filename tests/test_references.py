@@ -28,3 +28,14 @@ def test_unreferenced_files(spark, scratch_dir):
     assert sorted(tuple(r) for r in found.collect()) == sorted([
         ("kept/audio/27/take.mp3", "kept", "audio", "record"), ("kept/audio/lost.mp3", "kept", "audio", "record"), ("Kept/audio/a.mp3", "Kept", "audio", "dataset"),
         ("gone/json/0.json", "gone", "metadata", "dataset"), ("gone/audio/é +%20.mp3", "gone", "audio", "dataset")])
+
+
+def test_many_records_take_few_tasks(spark, scratch_dir):
+    """The number of tasks doesn't grow with the number of small files; the records are made up for the test."""
+    os.makedirs(os.path.join(scratch_dir, "_many/json"))
+    for i in range(1500):
+        with open(os.path.join(scratch_dir, f"_many/json/{i}.json"), "w", encoding="utf-8") as f:
+            json.dump({"audio": f"_many/audio/{i}.mp3"}, f)
+    found = read_references(spark, scratch_dir)
+    assert found.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    assert sorted(r.audio for r in found.collect()) == sorted(f"_many/audio/{i}.mp3" for i in range(1500))
