@@ -15,9 +15,11 @@ once more, with those of the other blocks that their window reaches.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from audiolake.llm.batches import with_text_columns
@@ -27,7 +29,13 @@ from audiolake.session import materialize, store
 
 # A block of a region holds about this many shingles.
 BLOCK_SHINGLES = 400_000
-# Bits of the filter for parts that several documents have, and bits set for each of them.
+# Regions are compared in this many turns.
+TURNS = 4
+# Parts added for each shingle that linked sets may differ in; as many of the smallest are left out.
+SPARE_PARTS = 0.5
+# A task remembers up to this many sets that it has dealt out.
+SEEN_NODES = 500_000
+# Bits of the filter for sets that are in a region, and bits set for each of them.
 FILTER_BITS = 1 << 26
 FILTER_MARKS = 4
 # Up to this many ids of removed documents (8 bytes each) are sent to every task.
@@ -54,9 +62,11 @@ def meeting_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
     In a band with sets of up to ``n`` shingles before growth, linked sets
     differ in at most ``d = (100 - percent) * n / percent`` shingles. Of
-    ``1.25 d + 1`` parts more than a quarter of ``d`` are then identical. Parts with
-    few shingles say little; both sets leave out the smallest ones, fewer
-    than are sure to agree. Empty parts say nothing and are never used. If a set
+    ``d + spare + 1`` parts more than ``spare`` are then identical. Parts with
+    few shingles say little, as passages shared by many texts fill them too. So each
+    set leaves out its first ``spare`` parts in one order for all sets, smallest
+    first: the last of the identical parts has ``spare`` others before it in
+    both sets and stays. Empty parts say nothing and are never used. If a set
     has so many that they might be all that agrees, it also uses its lowest
     shingles by themselves: linked sets share one of those.
     """
@@ -66,17 +76,17 @@ def meeting_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         differ = (100 - percent) * high // percent
         if not differ:
             continue  # only identical sets link
-        spare = differ // 4
+        spare = int(differ * SPARE_PARTS)
         parts = differ + spare + 1
         part = ((spread * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
         sizes = np.bincount(part, minlength=parts)
         sums = np.zeros(parts, np.uint64)
         np.add.at(sums, part, content)
-        least = np.searchsorted(np.cumsum(np.bincount(sizes)), spare, side="right")
-        sparse |= least == 0
-        used = np.flatnonzero(sizes >= max(least, 1))
-        name = used.astype(np.uint64) + (np.uint64(low) << np.uint64(32))
-        out.append(mix(mix(sums[used] + sizes[used].astype(np.uint64)) ^ mix(name)))
+        name = np.arange(parts, dtype=np.uint64) + (np.uint64(low) << np.uint64(32))
+        keys = mix(mix(sums + sizes.astype(np.uint64)) ^ mix(name))
+        used = np.lexsort((keys, sizes))[spare:]
+        sparse |= not sizes[used[0]]
+        out.append(keys[used[sizes[used] > 0]])
     if sparse:
         most = len(shingles) - -(-len(shingles) * percent // 100) + 1
         out.append(mix(~shingles[:most]))
@@ -197,69 +207,67 @@ def _far_links(percent: int):
     return run
 
 
-def _filter_places(part, i: int):
-    """The place of a part's ``i``-th mark; ``part`` is an array, or a column's name for an expression."""
-    if isinstance(part, str):
-        return F.pmod(F.expr(f"({part} & {FILTER_BITS - 1}) + {i} * (shiftrightunsigned({part}, 26) | 1)"),
+def _filter_places(node, i: int):
+    """The place of a node's ``i``-th mark; ``node`` is a number, or a column's name for an expression."""
+    if isinstance(node, str):
+        return F.pmod(F.expr(f"({node} & {FILTER_BITS - 1}) + {i} * (shiftrightunsigned({node}, 26) | 1)"),
                       F.lit(FILTER_BITS))
-    part = part.view(np.uint64)
-    return (((part & np.uint64(FILTER_BITS - 1)) + np.uint64(i) * ((part >> np.uint64(26)) | np.uint64(1)))
-            & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+    node &= (1 << 64) - 1
+    return ((node & (FILTER_BITS - 1)) + i * (node >> 26 | 1)) & (FILTER_BITS - 1)
 
 
-def _part_filter(shared: DataFrame) -> np.ndarray:
-    """A filter of fixed size that lets all parts in ``shared`` pass, and few others."""
+def _node_filter(nodes: DataFrame) -> np.ndarray:
+    """A filter of fixed size that lets every ``node`` pass, and few others."""
     bits = np.zeros(FILTER_BITS // 64, np.uint64)
-    flags = shared.select(F.explode(F.array(*[_filter_places("meet", i) for i in range(FILTER_MARKS)])).alias("bit"))
+    flags = nodes.select(F.explode(F.array(*[_filter_places("node", i) for i in range(FILTER_MARKS)])).alias("bit"))
     words = flags.groupBy(F.expr("bit DIV 64").alias("at")).agg(
         F.expr("bit_or(shiftleft(1L, CAST(bit % 64 AS INT)))").alias("bits"))
-    # At most FILTER_BITS / 64 rows, however many parts there are.
+    # At most FILTER_BITS / 64 rows, however many nodes there are.
     for at, value in zip(*(c.to_numpy() for c in words.toArrow().columns)):
         bits[at] = np.int64(value).view(np.uint64)
     return bits
 
 
-def _shared_parts(docs: DataFrame, words: int, percent: int, text: str) -> DataFrame:
-    """``meet, pivot`` of every part that different sets have in common."""
+def _regions(docs: DataFrame, words: int, percent: int, text: str) -> DataFrame:
+    """``pivot, node`` of every set that has a part in common with others, the smallest of which is the pivot."""
+    seen = set()
+
     def parts(texts):
-        found, seen = [], set()
+        found = []
         for t in texts:
             s = shingle_set(t, words)
             node = set_name(s)
-            # Copies side by side enter once.
+            # Copies in one partition enter once, or a few times if it has very many texts.
             found.append({"node": node, "meets": [] if node in seen else meeting_keys(s, percent)})
+            if len(seen) >= SEEN_NODES:
+                seen.clear()
             seen.add(node)
         return {"_set": found}
 
-    meetings = with_text_columns(docs, text, "_set struct<node:long,meets:array<long>>", parts, []).select(
-        F.col("_set.node").alias("node"), F.explode("_set.meets").alias("meet"))
-    return store(meetings.groupBy("meet").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-                 .filter("pivot != last").select("meet", "pivot"), "shared-parts")
+    met = Window.partitionBy("meet").orderBy("node").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return store(with_text_columns(docs, text, "_set struct<node:long,meets:array<long>>", parts, [])
+                 .select(F.col("_set.node").alias("node"), F.explode("_set.meets").alias("meet"))
+                 .select(F.first("node").over(met).alias("pivot"), "node")
+                 .filter("node != pivot").distinct(), "regions")
 
 
-def _members(docs: DataFrame, words: int, percent: int, text: str, keep: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Every document's set, and the pivots of the parts that different sets have in common.
-
-    ``node, n_shingles`` are known for all documents; ``parts`` and ``shingles``
-    only where a part is shared.
-    """
-    shared = _shared_parts(docs, words, percent, text)
-    wanted = docs.sparkSession.sparkContext.broadcast(_part_filter(shared))
+def _members(docs: DataFrame, regions: DataFrame, words: int, text: str, keep: list[str]) -> DataFrame:
+    """Every document's ``node, n_shingles``, and its ``shingles`` where the set is in a region."""
+    nodes = regions.select("node").unionByName(regions.select(F.col("pivot").alias("node")))
+    wanted = docs.sparkSession.sparkContext.broadcast(_node_filter(nodes))
 
     def describe(texts):
-        out = {"n_shingles": [], "node": [], "parts": [], "shingles": []}
+        out = {"n_shingles": [], "node": [], "shingles": []}
         for t in texts:
             s = shingle_set(t, words)
-            keys = meeting_keys(s, percent)
-            for i in range(FILTER_MARKS):
-                at = _filter_places(keys, i)
-                keys = keys[(wanted.value[at >> 6] >> (at & 63).astype(np.uint64) & np.uint64(1)).astype(bool)]
-            for name, value in zip(out, (len(s), set_name(s), keys if len(keys) else None, _pack(s) if len(keys) else None)):
+            node = set_name(s)
+            places = [_filter_places(node, i) for i in range(FILTER_MARKS)]
+            met = all(int(wanted.value[at >> 6]) >> (at & 63) & 1 for at in places)
+            for name, value in zip(out, (len(s), node, _pack(s) if met else None)):
                 out[name].append(value)
         return out
 
-    return materialize(with_text_columns(
-        docs, text, "n_shingles long, node long, parts array<long>, shingles binary", describe, keep)), shared
+    return materialize(with_text_columns(docs, text, "n_shingles long, node long, shingles binary", describe, keep))
 
 
 def _placed(regions: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -273,21 +281,24 @@ def _placed(regions: DataFrame) -> tuple[DataFrame, DataFrame]:
     return blocks, materialize(inside.unionByName(pivots))
 
 
-def _near_links(placed: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """What :func:`_block_links` finds in all blocks."""
-    return store(placed.join(shingles, "node").groupBy("pivot", "block").applyInArrow(
-        _block_links(percent), LINKS), "region-links")
+def _compare(rows: DataFrame, shingles: DataFrame, groups: list[str], links, schema: str) -> DataFrame:
+    """What ``links`` finds in each of the ``groups`` of ``rows``, given the sets' shingles.
+
+    The regions take turns, as a set travels once for each region it is in: only
+    the sets of one turn lie in shuffle files at a time.
+    """
+    turns = [store(rows.filter(F.pmod(F.xxhash64("pivot"), F.lit(TURNS)) == turn).join(shingles, "node")
+                   .groupBy(*groups).applyInArrow(links, schema), "region-links") for turn in range(TURNS)]
+    return reduce(DataFrame.unionByName, turns)
 
 
-def _links(members: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
+def _links(members: DataFrame, regions: DataFrame, percent: int) -> DataFrame:
     """The links ``a, b`` found inside all regions."""
-    met = members.filter("parts IS NOT NULL")
-    regions = store(met.select("node", "n_shingles", "parts").dropDuplicates(["node"])
-                    .select("node", "n_shingles", F.explode("parts").alias("meet")).join(shared, "meet")
-                    .filter("node != pivot").select("pivot", "node", "n_shingles").distinct(), "regions")
+    met = members.filter("shingles IS NOT NULL")
+    regions = materialize(regions.join(met.select("node", "n_shingles").distinct(), "node"))
     shingles = met.select("node", "shingles").dropDuplicates(["node"])
     blocks, placed = _placed(regions)
-    first = _near_links(placed, shingles, percent)
+    first = _compare(placed, shingles, ["pivot", "block"], _block_links(percent), LINKS)
     far = first.filter("far IS NOT NULL")
     links = first.filter("far IS NULL").select("a", "b")
     if far.isEmpty():
@@ -301,14 +312,15 @@ def _links(members: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
     others = placed.join(groups, "pivot").select(
         "pivot", "node", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group"), "block",
         F.lit(False).alias("is_far"))
-    return links.unionByName(store(waiting.unionByName(others).join(shingles, "node").groupBy(
-        "pivot", "group", "block").applyInArrow(_far_links(percent), "a long, b long"), "far-links"))
+    return links.unionByName(_compare(waiting.unionByName(others), shingles, ["pivot", "group", "block"],
+                                      _far_links(percent), "a long, b long"))
 
 
 def _grouped(docs: DataFrame, words: int, percent: int, text: str, keep: list[str]) -> DataFrame:
     """``keep``, ``n_shingles`` and ``_group``, a number for each group of linked documents."""
-    members, shared = _members(docs, words, percent, text, keep)
-    links = components(_links(members, shared, percent))
+    regions = _regions(docs, words, percent, text)
+    members = _members(docs, regions, words, text, keep)
+    links = components(_links(members, regions, percent))
     return members.select(*keep, "n_shingles", "node").join(
         links.withColumnRenamed("node", "_node"), F.col("node") == F.col("_node"), "left").select(
         *keep, "n_shingles", F.coalesce("component", "node").alias("_group"))

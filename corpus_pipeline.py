@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from audiolake.llm import exact_dedup, jaccard_join, language_id, mixing, packing
 from audiolake.llm.batches import filter_by
-from audiolake.session import scratch_path
+from audiolake.session import store
 from audiolake.sources.tables import read_table
 
 
@@ -57,7 +57,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``, each result stored before the next stage reads it."""
     docs = read_table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        path = scratch_path(spark, f"corpus-stage-{number}")
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = store(stage(spark, docs, sf_dir), f"corpus-stage-{number}")
     return docs

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from audiolake.llm import exact_dedup, graph, jaccard_join
+from audiolake.session import store
 
 SCHEMA = "doc_id long, text string, kept string"
 
@@ -97,8 +98,31 @@ def test_unrelated_short_texts_never_meet(spark):
     rng = np.random.default_rng(4)
     rows = [(i, " ".join(f"w{w}" for w in rng.integers(0, 10 ** 9, rng.integers(1, 45)))) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    members, shared = jaccard_join._members(docs, 5, 80, "text", ["doc_id"])
-    assert members.count() == 4000 and shared.isEmpty()
+    regions = jaccard_join._regions(docs, 5, 80, "text")
+    members = jaccard_join._members(docs, regions, 5, "text", ["doc_id"])
+    assert members.count() == 4000 and regions.isEmpty()
+    assert members.filter("shingles IS NOT NULL").isEmpty()
+
+
+def test_sets_use_no_more_keys_than_needed():
+    """One part more than linked sets can differ in, for each size band."""
+    rng = np.random.default_rng(5)
+    for size in (100, 350, 2000):
+        shingles = np.unique(rng.integers(0, 1 << 63, size, np.int64).view(np.uint64))
+        most = sum(20 * high // 80 + 1 for _, high in jaccard_join._bands(len(shingles), 80))
+        assert 0 < len(jaccard_join.meeting_keys(shingles, 80)) <= most
+
+
+def test_stored_steps_leave_no_shuffle_files(spark):
+    def shuffled():
+        env = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+        names = env.blockManager().diskBlockManager().getAllFiles().mkString(" ").split(" ")
+        return {n for n in names if "/shuffle_" in n}
+
+    before = shuffled()
+    rows = store(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    assert not shuffled() - before
+    assert rows.count() == 7
 
 
 def test_near_copies_are_removed_by_row(spark):
