@@ -218,6 +218,7 @@ def test_audio_is_never_moved(spark, clips, source_audio, scratch_dir):
     done = spark._jsparkSession.sharedState().statusStore()
     earlier = done.executionsCount()
     ingest.write_ingest(spark, clips, source_audio, os.path.join(scratch_dir, "still"), codec="wav")
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()  # plans are recorded in the background
     runs = done.executionsList()
     plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())][earlier - done.executionsCount():]
     nodes = [node for plan in plans for node in plan.split("\n\n")]
