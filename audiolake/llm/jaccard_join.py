@@ -3,9 +3,13 @@
 Documents are sets of word shingles under the Jaccard distance, which is a
 metric. Two sets within the threshold can differ in few shingles only, so when
 all shingles are dealt by hash into more parts than that, some parts of the two
-are identical: identical parts bring documents together, and the first document
-of each such meeting is the pivot of a region. A document on the edge of a size
-band also enters the next band, so that no region border separates a link.
+are identical: identical parts bring documents together. A document on the edge of a
+size band also enters the next band, so that no border separates a link.
+
+In a larger table more parts agree by chance. So documents that meet first
+compare sketches of about a bit a shingle, which tell how many shingles two sets
+differ in at least. What may still link is a region, its first document the
+pivot; only documents in regions send their shingles.
 
 Inside a region, distances to the pivot settle most pairs by the triangle
 inequality. A region too large for one task is cut into blocks that all meet the
@@ -29,6 +33,10 @@ from audiolake.session import materialize, store
 
 # A block of a region holds about this many shingles.
 BLOCK_SHINGLES = 400_000
+# Where more sets than this meet, their sketches are compared in blocks of about this many.
+SKETCH_BLOCK = 8_000
+# Bits of the smallest and the largest sketch.
+SKETCH_BITS = (64, 1 << 15)
 # Regions are compared in this many turns.
 TURNS = 4
 # Parts added for each shingle that linked sets may differ in; as many of the smallest are left out.
@@ -102,6 +110,49 @@ def set_name(shingles: np.ndarray) -> int:
     return int(mix(value[:1] + value[1:2] * np.uint64(3) + value[2:] * np.uint64(7)).view(np.int64)[0])
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """Bits that tell for each bucket of shingles whether it holds an odd number of them.
+
+    There is at least a bit for each shingle, up to the largest sketch. Two sketches differ in
+    no more bits than their sets in shingles. Both halves of one combined by XOR are the sketch of half the size.
+    """
+    smallest, largest = SKETCH_BITS
+    bits = min(max(smallest, 1 << (max(len(shingles), 1) - 1).bit_length()), largest)
+    odd = np.bincount((mix(shingles) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def may_link(sizes: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
+    """A group number for each set; sets in different groups have no link.
+
+    The number is the place of the group's first set. Larger sketches are folded
+    to the size of the smaller ones that they are compared with.
+    """
+    group = np.arange(len(sizes))
+    widths = np.fromiter(map(len, sketches), np.int64, len(sketches))
+    rows, at = np.zeros((0, widths.max() // 8), np.uint64), np.zeros(0, np.int64)
+    for width in np.unique(widths)[::-1]:
+        while rows.shape[1] > width // 8:
+            half = rows.shape[1] // 2
+            rows = rows[:, :half] ^ rows[:, half:]
+        own = np.flatnonzero(widths == width)
+        rows = np.concatenate([np.frombuffer(b"".join(sketches[i] for i in own), "<u8").reshape(len(own), -1), rows])
+        at = np.concatenate([own, at])
+        for i, mine in enumerate(own):
+            # Sets before this one have been compared with it.
+            others = at[i + 1:]
+            room = np.flatnonzero((group[others] != group[mine]) & (
+                100 * np.minimum(sizes[others], sizes[mine]) >= percent * np.maximum(sizes[others], sizes[mine])))
+            if len(room):
+                differ = np.bitwise_count(rows[i + 1 + room] ^ rows[i]).sum(axis=1, dtype=np.int64)
+                others = others[room]
+                hits = others[(100 + percent) * differ <= (100 - percent) * (sizes[others] + sizes[mine])]
+                if len(hits):
+                    joined = np.append(group[hits], group[mine])
+                    group[np.isin(group, joined)] = joined.min()
+    return group
+
+
 class Region:
     """Sets to be compared, the first of which is their pivot."""
 
@@ -228,8 +279,11 @@ def _node_filter(nodes: DataFrame) -> np.ndarray:
     return bits
 
 
-def _regions(docs: DataFrame, words: int, percent: int, text: str) -> DataFrame:
-    """``pivot, node`` of every set that has a part in common with others, the smallest of which is the pivot."""
+def _meetings(docs: DataFrame, words: int, percent: int, text: str) -> DataFrame:
+    """``first, node`` of every set that has a part in common with others, the smallest of which is the first.
+
+    Every set also has a row with its ``n_shingles`` and ``sketch``, which are null in the others.
+    """
     seen = set()
 
     def parts(texts):
@@ -238,17 +292,58 @@ def _regions(docs: DataFrame, words: int, percent: int, text: str) -> DataFrame:
             s = shingle_set(t, words)
             node = set_name(s)
             # Copies in one partition enter once, or a few times if it has very many texts.
-            found.append({"node": node, "meets": [] if node in seen else meeting_keys(s, percent)})
+            known = node in seen
+            found.append({"node": node, "meets": [] if known else meeting_keys(s, percent),
+                          "own": None if known else {"n_shingles": len(s), "sketch": sketch(s)}})
             if len(seen) >= SEEN_NODES:
                 seen.clear()
             seen.add(node)
         return {"_set": found}
 
     met = Window.partitionBy("meet").orderBy("node").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return store(with_text_columns(docs, text, "_set struct<node:long,meets:array<long>>", parts, [])
-                 .select(F.col("_set.node").alias("node"), F.explode("_set.meets").alias("meet"))
-                 .select(F.first("node").over(met).alias("pivot"), "node")
-                 .filter("node != pivot").distinct(), "regions")
+    own = "struct<n_shingles:long,sketch:binary>"
+    # A set's sketch travels with its keys, in a row of its own, so that texts are read once.
+    rows = F.expr(f"""concat(transform(_set.meets, m -> struct(m AS meet, CAST(NULL AS {own}) AS own)),
+                             IF(_set.own IS NULL, array(), array(struct(_set.node AS meet, _set.own AS own))))""")
+    return store(with_text_columns(docs, text, f"_set struct<node:long,meets:array<long>,own:{own}>", parts, [])
+                 .select(F.col("_set.node").alias("node"), F.explode(rows).alias("row"))
+                 .select("node", "row.meet", "row.own.n_shingles", "row.own.sketch")
+                 .select(F.first("node").over(met).alias("first"), "node", "n_shingles", "sketch")
+                 .filter("node != first OR sketch IS NOT NULL").distinct(), "meetings")
+
+
+def _group_sketches(percent: int):
+    """``pivot, node`` of the sets in one task that may link, the pivot being the smallest of them."""
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("node")
+        nodes = table["node"].to_numpy()
+        group = may_link(table["n_shingles"].to_numpy(), table["sketch"].to_pylist(), percent)
+        inside = group != np.arange(len(group))
+        return pa.table({"pivot": nodes[group[inside]], "node": nodes[inside]})
+    return run
+
+
+def _regions(docs: DataFrame, words: int, percent: int, text: str) -> DataFrame:
+    """``pivot, node`` of the sets that met and whose sketches leave room for links; the pivot is the smallest.
+
+    Any two linked, different sets are in one region. Where very many sets met, they
+    are cut into blocks, and each two blocks are compared in a task of their own.
+    """
+    rows = _meetings(docs, words, percent, text)
+    sketches = rows.filter("sketch IS NOT NULL").select("node", "n_shingles", "sketch").dropDuplicates(["node"])
+    met = rows.filter("sketch IS NULL").select("first", "node")
+    met = met.unionByName(met.select("first", F.col("first").alias("node")).distinct())
+    # So many sets meet in few places only.
+    blocks = F.broadcast(met.groupBy("first").agg(
+        F.ceil(F.count(F.lit(1)) / SKETCH_BLOCK).cast("int").alias("blocks")).filter("blocks > 1"))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    placed = met.join(blocks, "first", "left").select(
+        "first", "node", F.coalesce(block, F.lit(0)).alias("block"),
+        F.explode(F.expr("IF(blocks IS NULL, array(0), sequence(0, blocks - 1))")).alias("other"), "blocks").filter(
+        "blocks IS NULL OR block != other").select(
+        "first", "node", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    return store(placed.join(sketches, "node").groupBy("first", "low", "high").applyInArrow(
+        _group_sketches(percent), "pivot long, node long").distinct(), "regions")
 
 
 def _members(docs: DataFrame, regions: DataFrame, words: int, text: str, keep: list[str]) -> DataFrame:

@@ -104,6 +104,44 @@ def test_unrelated_short_texts_never_meet(spark):
     assert members.filter("shingles IS NOT NULL").isEmpty()
 
 
+@pytest.mark.parametrize("percent", [40, 80])
+def test_linked_sets_stay_together_by_their_sketches(percent):
+    """Linked sets of all sizes are in one group, sets without a common shingle are not."""
+    rng = np.random.default_rng(percent)
+    sets = []
+    for size in (1, 2, 5, 63, 64, 65, 130, 500, 1020, 3000, 40000):
+        whole = np.unique(rng.integers(0, 1 << 63, size, np.int64).view(np.uint64))
+        gone = len(whole) * (100 - percent) // 100
+        sets += [whole, whole[gone:], np.append(whole[:len(whole) - gone // 3], np.arange(gone // 3, dtype=np.uint64))]
+    order = rng.permutation(len(sets))
+    group = jaccard_join.may_link(np.array([len(sets[i]) for i in order]),
+                                  [jaccard_join.sketch(sets[i]) for i in order], percent)
+    place = np.argsort(order)
+    for i, j in itertools.combinations(range(len(sets)), 2):
+        both = len(np.intersect1d(sets[i], sets[j]))
+        if 100 * both >= percent * (len(sets[i]) + len(sets[j]) - both):
+            assert group[place[i]] == group[place[j]]
+    if percent == 80:
+        assert len({group[place[i]] for i in range(9, 30, 3)}) == 7
+
+
+@pytest.mark.parametrize("block", [8000, 7])
+def test_a_common_passage_alone_makes_no_region(spark, monkeypatch, block):
+    """Texts that share a passage but don't link send no shingles, however many share it."""
+    monkeypatch.setattr(jaccard_join, "SKETCH_BLOCK", block)
+    rng = np.random.default_rng(6)
+    passage = " ".join(f"p{i}" for i in range(60))
+    texts = [f"{passage} {' '.join(f'w{w}' for w in rng.integers(0, 10 ** 9, 60))}" for _ in range(60)]
+    texts = list(enumerate([*texts, f"{texts[3]} end", f"{texts[40]} end"]))
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    regions = jaccard_join._regions(docs, 5, 80, "text")
+    assert regions.count() == 2
+    members = jaccard_join._members(docs, regions, 5, "text", ["doc_id"])
+    assert {r.doc_id for r in members.filter("shingles IS NOT NULL").collect()} == {3, 40, 60, 61}
+    found = {r.doc_id: r.component_id for r in jaccard_join.similar_groups(docs).collect()}
+    assert found == brute_groups(texts, 5, 80)
+
+
 def test_sets_use_no_more_keys_than_needed():
     """One part more than linked sets can differ in, for each size band."""
     rng = np.random.default_rng(5)
