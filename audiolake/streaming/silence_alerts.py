silence_alerts: join events that arrive together before the shuffle

Symptom: Python workers spent most of the query's CPU on single events, though only the ends of a run's reporting spells matter.
Evidence: Over 410,000 events in 18,700 runs (the profiler with a larger event table) the query took 4173 CPU seconds a GB, 3542 of them in Python. A profile showed about half of the Python time in turning each event into a row and reading its fields.
Fix: Each Arrow batch of events is reduced to spells with array operations before the shuffle. The state of a run then takes spells. Its layout is unchanged, so checkpoints stay valid.
Effect: at 1 GB of input CPU 1283 -> 1118 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 1669 -> 1301 s, shuffle 0.18 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 109 -> 109 MB; with hot keys, at 1 GB of input CPU 1149 -> 1082 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -3,9 +3,11 @@
 The clock is the latest event time seen. A run's events are kept as spells: times
 without an hour's silence between reports, of which only the two ends matter.
 There are no more of them than hours in which late events count, and a repeated
-event falls into one. What changes in a run's silences is appended to a log: a
-silence when it is noticed, again when it ends, and its withdrawal when a late
-event falls into it. :func:`silences` reads the current state from there.
+event falls into one. Events that arrive together are joined to spells before the
+shuffle, so a run that reports often sends few rows. What changes in a run's
+silences is appended to a log: a silence when it is noticed, again when it ends,
+and its withdrawal when a late event falls into it. :func:`silences` reads the
+current state from there.
 
 A finished run's state is removed as soon as no event can come that would
 count. An unfinished one may still resume, so its last spell stays.
@@ -16,6 +18,8 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
@@ -26,14 +30,16 @@ LOG_SCHEMA = ("run_id bigint, silent_us bigint, resumed_us bigint, storage_name
               "withdrawn boolean, revision bigint")
 STATE_SCHEMA = ("spells array<struct<first:bigint, last:bigint, event_id:bigint, finished:boolean, "
                 "storage_name:string, rows_done:bigint>>, clock bigint, revision bigint, wake bigint")
+SPELL_SCHEMA = ("run_id bigint, event_id bigint, storage_name string, rows_done bigint, finished boolean, last bigint, "
+                "first bigint")
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def add_event(spells: list[tuple], event: tuple, silence: int) -> list[tuple]:
+def add_spell(spells: list[tuple], spell: tuple, silence: int) -> list[tuple]:
     """The spells with one more, which joins those less than ``silence`` microseconds away."""
-    near = [s for s in spells if event[0] - s[1] < silence and s[0] - event[1] < silence]
-    ends = max([*near, event], key=lambda s: (s[1], s[2]))
-    joined = (min(s[0] for s in [*near, event]), *ends[1:])
+    near = [s for s in spells if spell[0] - s[1] < silence and s[0] - spell[1] < silence]
+    ends = max([*near, spell], key=lambda s: (s[1], s[2]))
+    joined = (min(s[0] for s in [*near, spell]), *ends[1:])
     return sorted([s for s in spells if s not in near] + [joined])
 
 
@@ -55,7 +61,7 @@ class _Silences(StatefulProcessor):
         self.run = handle.getValueState("run", STATE_SCHEMA)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        return self._follow(key, [(r.t_us, r.t_us, r.event_id, r.finished, r.storage_name, r.rows_done) for r in rows],
+        return self._follow(key, [(r.first, r.last, r.event_id, r.finished, r.storage_name, r.rows_done) for r in rows],
                             timerValues)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
@@ -64,17 +70,17 @@ class _Silences(StatefulProcessor):
     def close(self) -> None:
         pass
 
-    def _follow(self, key, events: list[tuple], timer_values, expired: int | None = None) -> Iterator[Row]:
+    def _follow(self, key, arrived: list[tuple], timer_values, expired: int | None = None) -> Iterator[Row]:
         if self.run.exists():
             stored, clock, revision, wake = self.run.get()
             spells = [tuple(s) for s in stored]
-        elif events:
+        elif arrived:
             spells, clock, revision, wake = [], 0, 0, None
         else:
             return
         told = found_silences(spells, clock, self.silence)
-        for event in events:
-            spells = add_event(spells, event, self.silence)
+        for spell in arrived:
+            spells = add_spell(spells, spell, self.silence)
         watermark = timer_values.getCurrentWatermarkInMs()
         clock = watermark + self.delay
         now = found_silences(spells, clock, self.silence)
@@ -104,6 +110,34 @@ class _Silences(StatefulProcessor):
         self.run.update((spells, clock, revision, wake))
 
 
+def _joiner(silence: int):
+    """Turns Arrow batches of events into spells, each the row of its last event with the time of its ``first``."""
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            events = batch.sort_by([(c, "ascending") for c in ("run_id", "last", "event_id")])
+            run, at = events["run_id"].to_numpy(), events["last"].to_numpy()
+            begins = np.ones(len(at), bool)
+            begins[1:] = (run[1:] != run[:-1]) | (at[1:] - at[:-1] >= silence)
+            ends = np.roll(begins, -1)
+            yield events.filter(pa.array(ends)).append_column("first", pa.array(at[begins]))
+
+    return join
+
+
+def event_spells(events: DataFrame, silence: dt.timedelta, max_delay: dt.timedelta) -> DataFrame:
+    """The events that count, those of a run joined to spells as far as they lie in the same Arrow batch.
+
+    A spell has the times of its first and last event in microseconds, and the last one's other values.
+    """
+    micros = dt.timedelta(microseconds=1)
+    counted = events.filter(F.col("run_id").isNotNull() & (
+        epoch_micros(F.col("received_at")) - epoch_micros(F.col("event_time")) <= max_delay // micros))
+    return counted.select(
+        "run_id", "event_id", "storage_name", "rows_done",
+        F.coalesce(F.col("status").isin("completed", "failed"), F.lit(False)).alias("finished"),
+        epoch_micros(F.col("event_time")).alias("last")).mapInArrow(_joiner(silence // micros), SPELL_SCHEMA)
+
+
 def silence_changes(events: DataFrame, silence: dt.timedelta = dt.timedelta(hours=1),
                     max_delay: dt.timedelta = dt.timedelta(hours=24),
                     disorder: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
@@ -114,16 +148,10 @@ def silence_changes(events: DataFrame, silence: dt.timedelta = dt.timedelta(hour
     ``disorder`` out of the order in which they were received.
     """
     delay = max_delay + disorder
-    micros = dt.timedelta(microseconds=1)
-    counted = events.filter(F.col("run_id").isNotNull() & (
-        epoch_micros(F.col("received_at")) - epoch_micros(F.col("event_time")) <= max_delay // micros))
-    followed = counted.select(
-        "run_id", "event_id", "storage_name", "rows_done",
-        F.coalesce(F.col("status").isin("completed", "failed"), F.lit(False)).alias("finished"),
-        epoch_micros(F.col("event_time")).alias("t_us"), F.col("event_time").cast("timestamp").alias("at"))
+    followed = event_spells(events, silence, max_delay).withColumn("at", F.timestamp_micros("last"))
     return (followed.withWatermark("at", f"{delay // dt.timedelta(milliseconds=1)} milliseconds").groupBy("run_id")
-            .transformWithState(_Silences(silence // micros, delay // dt.timedelta(milliseconds=1)), LOG_SCHEMA,
-                                "append", "eventTime"))
+            .transformWithState(_Silences(silence // dt.timedelta(microseconds=1), delay // dt.timedelta(milliseconds=1)),
+                                LOG_SCHEMA, "append", "eventTime"))
 
 
 def start_silence_alerts(events: DataFrame, log_path: str, checkpoint_path: str, available_now: bool = True,

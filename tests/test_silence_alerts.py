@@ -4,7 +4,7 @@ import datetime as dt
 
 import numpy as np
 
-from audiolake.streaming.silence_alerts import LOG_SCHEMA, silences, start_silence_alerts
+from audiolake.streaming.silence_alerts import LOG_SCHEMA, event_spells, silences, start_silence_alerts
 
 T0, HOUR = dt.datetime(2026, 1, 1), dt.timedelta(hours=1)
 MAX_DELAY = 8 * HOUR
@@ -63,3 +63,26 @@ def test_stream_equals_one_by_one_and_restarts(spark, scratch_dir):
         ends[r[1]] = r[3]
     kept = spark.read.format("statestore").option("stateVarName", "run").load(state).count()
     assert kept == sum(status == "running" for status in ends.values()) + 1
+
+
+def test_events_that_arrive_together_are_joined(spark):
+    """The stream's state gets a row for each spell, not for each event; odd events count as they are."""
+    minutes = lambda n: T0 + dt.timedelta(minutes=n)
+    rows = [(i, 1, "set1", "running", i, minutes(i), minutes(i)) for i in range(100)]  # made-up events
+    rows += rows[::3] + [
+        (200, 1, None, None, None, minutes(159), minutes(160)),  # an hour later, without name, status and rows
+        (201, 1, "set1", "completed", 7, minutes(159), minutes(160)),  # at the same time
+        (300, 2, "set2", "failed", 1, minutes(5), minutes(5)),
+        (301, 2, None, None, None, minutes(65), minutes(65)),
+        (400, None, "set3", "running", 1, minutes(5), minutes(5)),
+        (401, 3, "set3", "running", 1, None, minutes(5)),
+        (402, 3, "set3", "running", 1, minutes(5), None),
+        (403, 3, "set3", "running", 1, minutes(5), minutes(6) + MAX_DELAY)]
+    events = spark.createDataFrame(rows[::-1], SCHEMA).coalesce(1)
+    us = lambda n: (minutes(n) - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+    columns = ["run_id", "first", "last", "event_id", "storage_name", "rows_done", "finished"]
+    spells = event_spells(events, HOUR, MAX_DELAY).select(*columns)
+    assert [tuple(r) for r in spells.orderBy("run_id", "first").collect()] == [
+        (1, us(0), us(99), 99, "set1", 99, False), (1, us(159), us(159), 201, "set1", 7, True),
+        (2, us(5), us(5), 300, "set2", 1, True), (2, us(65), us(65), 301, None, None, False)]
+    assert event_spells(events.limit(0), HOUR, MAX_DELAY).collect() == []
