@@ -173,7 +173,7 @@ def labels_from_staged(staged: DataFrame) -> DataFrame:
                             F.col("name_path").alias("_path"))
               .dropDuplicates(CLIP_KEYS))
     index = index_rows(inputs)
-    named_inputs = inputs.join(index, CLIP_KEYS)
+    named_inputs = materialize(inputs.join(index, CLIP_KEYS))  # narrow, and read three times below
     names = name_audio(named_inputs).select(*CLIP_KEYS, "stem", "file_path")
     return named_inputs.select(*CLIP_KEYS, "row_idx").join(names, CLIP_KEYS, "left")
 

@@ -227,6 +227,23 @@ def test_audio_is_never_moved(spark, clips, source_audio, scratch_dir):
     assert not [e for e in exchanges if re.search(r"\b(audio|audio_bytes|data|content|samples)#", e)]
 
 
+def test_labels_read_stored_clips_once(spark, scratch_dir):
+    """What the labels are made from is kept, so using them doesn't read the clips again; odd rows stay as they are."""
+    rows = [("d", "a", 0, "embedded", None, "x.wav", None), ("d", "a", 0, "embedded", None, "x.wav", None),
+            ("d", "a", 1, "embedded", None, "x.wav", None), ("d", "a", 2, "other", None, None, None),
+            ("d", "b", 0, "samples", None, None, None), ("e", "a", 7, "path", None, None, "p/y.wav"),
+            (None, "a", 1, "path", None, None, "p/z.wav")]
+    staged = _from_file(spark, spark.createDataFrame(
+        rows, "storage_name string, source_file string, file_row int, kind string, audio_filename string, "
+              "name_filename string, name_path string"), scratch_dir)
+    labels = ingest.labels_from_staged(staged)
+    assert not labels.inputFiles()
+    found = {(r.storage_name, r.source_file, r.file_row): (r.row_idx, r.file_path) for r in labels.collect()}
+    assert labels.count() == len(found) == 5 and found == {
+        ("d", "a", 0): (0, "audio/x.mp3"), ("d", "a", 1): (1, "audio/1/x.mp3"), ("d", "a", 2): (2, None),
+        ("d", "b", 0): (3, "audio/3.mp3"), ("e", "a", 7): (0, "audio/y.mp3")}
+
+
 def test_missing_audio_column_fails(clips, source_audio):
     with pytest.raises(ValueError, match="audio"):
         ingest.ingest_frame(clips.withColumnRenamed("audio", "speech_audio"), source_audio)
